@@ -24,8 +24,7 @@ def write_tabs(load: Load, rows: DataFrame, routes: DataFrame, order: list[str])
     the rows in ``order``. A tab without rows gets a file with only the header.
     """
     columns = [name for name in rows.columns if name not in _TAB_KEY]
-    ranges = rows.repartitionByRange(*_TAB_KEY, *order).sortWithinPartitions(*_TAB_KEY, *order)
-    ranges.write.partitionBy(*_TAB_KEY).csv(load / TABS, header=True, **CSV_OPTIONS)
+    in_tab_order(rows, order).write.partitionBy(*_TAB_KEY).csv(load / TABS, header=True, **CSV_OPTIONS)
 
     contents = load.write(_contents(rows, routes), CONTENTS)
     headers = contents.where(F.col("row_count") == 0).select(*_TAB_KEY, *map(_own_name, columns))
@@ -33,6 +32,10 @@ def write_tabs(load: Load, rows: DataFrame, routes: DataFrame, order: list[str])
     return contents
 
 
+def in_tab_order(rows: DataFrame, order: list[str]) -> DataFrame:
+    return rows.repartitionByRange(*_TAB_KEY, *order).sortWithinPartitions(*_TAB_KEY, *order)
+
+
 def _contents(rows: DataFrame, routes: DataFrame) -> DataFrame:
     counts = rows.groupBy(*_TAB_KEY).count()
     return (
