@@ -17,16 +17,18 @@ from stockflow.storage import stage
 def match_to_shipments(return_lines: DataFrame, order_lines: DataFrame) -> DataFrame:
     """Returned beside shipped units per order, SKU and batch, with the first ``verdict`` that applies."""
     key = ["order_id", *BATCH_KEY]
-    lines = order_lines.withColumnRenamed("order_no", "order_id").where(F.col("order_id").isNotNull())
     returned = return_lines.groupBy(*key).agg(
         total("qty").alias("returned_qty"), F.min("return_date").alias("first_return")
     )
-    shipped = (
-        lines.where(all_present(["sku", "ship_date"]))
+    # Few orders have a return, so the others are dropped before anything is grouped.
+    lines = order_lines.withColumnRenamed("order_no", "order_id").where(F.col("order_id").isNotNull())
+    items = stage(
+        join_on(lines, return_lines.select("order_id").distinct(), ["order_id"], "left_semi")
         .groupBy(*key)
-        .agg(F.sum("qty").alias("shipped_qty"), F.min("ship_date").alias("first_shipment"))
+        .agg(total("qty", F.isnotnull("ship_date")).alias("shipped_qty"), F.min("ship_date").alias("first_shipment"))
     )
-    orders = lines.select("order_id").distinct().withColumn("known_order", F.lit(True))
+    shipped = items.where(all_present(["sku", "first_shipment"]))
+    orders = items.select("order_id").distinct().withColumn("known_order", F.lit(True))
     shipped_qty = or_zero("shipped_qty")
     verdict = (
         F.when(F.isnull("known_order"), "unknown_order")

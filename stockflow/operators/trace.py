@@ -37,6 +37,17 @@ def orders_received(order_docs: DataFrame, since: Day, until: Day) -> DataFrame:
     return responses.current_orders(order_docs).where(received_within(F.col("ordered"), since, until))
 
 
+def responses_for(listed: DataFrame, *tables: DataFrame, max_ids: int = 2_000_000) -> Sequence[DataFrame]:
+    """Narrow response tables to a short listing, so that it does not cost decoding the whole history.
+
+    At most ``max_ids`` hashes of eight bytes are broadcast. A longer listing leaves the tables whole.
+    """
+    if listed.count() > max_ids:
+        return tables
+    wanted = F.broadcast(listed.select(F.xxhash64("order_id").alias("wanted")))
+    return [table.join(wanted, F.xxhash64("request_key") == F.col("wanted"), "left_semi") for table in tables]
+
+
 def match_documents(
     listed: DataFrame, order_docs: DataFrame, order_batches: DataFrame, tags: Sequence[str] = ()
 ) -> DataFrame:
@@ -159,7 +170,8 @@ def coverage(
         .groupBy(*line_key, month_start("ship_date").alias("month"))
         .agg(F.count("*").alias("line_count"), total("qty").alias("qty"))
     )
-    documents = documented_orders(order_docs, ["order_id"]).select("order_no", found.alias("has_order")).join(
+    answered = order_docs.where(responses.is_usable_object()).select(F.col("request_key").alias("order_no"))
+    documents = answered.distinct().withColumn("has_order", found).join(
         documented_batches(order_batches).select("order_no", found.alias("has_batches")), "order_no", "left"
     )
     named = documented_lines(order_batches).select(*line_key).distinct().withColumn("in_document", found)

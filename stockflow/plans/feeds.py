@@ -19,7 +19,7 @@ def save_first_reports(feed_responses: DataFrame, report_files: DataFrame, outpu
     objects. The upsert takes ``output`` as its folder of reports.
     """
     with StoredTable(report_files.sparkSession, output).replace() as load:
-        picks = load.write(feeds.first_reports(feed_responses), "picks")
+        picks = load.write_output("picks", feeds.first_reports(feed_responses))
         saved = load.write(feeds.picked_files(picks, report_files.where(is_downloaded())))
     return feeds.pick_outcomes(picks, saved)
 
@@ -27,8 +27,8 @@ def save_first_reports(feed_responses: DataFrame, report_files: DataFrame, outpu
 def save_inbounds(feed_responses: DataFrame, since_id: int, output: str) -> DataFrame:
     """Store the inbound records after a cursor, and the polls that ``failed`` beside them."""
     with StoredTable(feed_responses.sparkSession, output).replace() as load:
-        load.write(feeds.failed_polls(feed_responses, "inbounds"), "failed")
-        return load.write(feeds.inbound_records(feed_responses, since_id))
+        records = feeds.inbound_records(feed_responses, since_id)
+        return load.write(records, failed=feeds.failed_polls(feed_responses, "inbounds"))
 
 
 def fetch_first_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -33,8 +33,8 @@ def scan_report_lines(spark: SparkSession, data_dir: str, output: str | None = N
     """Store the typed lines of the CSV reports, and list unreadable files in the output ``rejected``."""
     files = Warehouse(spark, data_dir).table("report_files")
     with StoredTable(spark, output_folder(spark, output, "report_lines")).replace() as load:
-        load.write(csv_reports.rejected_files(files), "rejected")
-        return load.write(csv_reports.report_lines(files).drop("fetched_at"))
+        lines = csv_reports.report_lines(files).drop("fetched_at")
+        return load.write(lines, rejected=csv_reports.rejected_files(files))
 
 
 def report_file_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -53,5 +53,5 @@ def rejected_responses(spark: SparkSession, data_dir: str, output: str | None =
 def _publish_audit(audit: DataFrame, good: str, output: str) -> DataFrame:
     with StoredTable(audit.sparkSession, output).replace() as load:
         stored = load.write(audit)
-        load.write(stored.where(F.col("outcome") != good), "rejected")
+        load.write_output("rejected", stored.where(F.col("outcome") != good))
     return stored

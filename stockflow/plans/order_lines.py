@@ -23,8 +23,8 @@ def reload_table(
     """
     unpacked = first_sheets(workbook_files(spark, workbooks, "orders"))
     with staged(unpacked) as sheets, StoredTable(spark, target).replace() as load:
-        load.write(rejected_files(sheets), "rejected")
-        return load.write(order_lines.consolidated(sheet_lines(sheets, "orders"), keep_null_keys=keep_null_keys))
+        lines = order_lines.consolidated(sheet_lines(sheets, "orders"), keep_null_keys=keep_null_keys)
+        return load.write(lines, rejected=rejected_files(sheets))
 
 
 def merge_reports(
@@ -51,9 +51,8 @@ def merge_reports(
     ):
         if strict and (competing := merge.conflicts(plan).count()):
             raise merge.MergeConflictError(f"{competing} reported lines compete for stored lines.")
-        load.write(csv_reports.rejected_files(files), "rejected")
-        load.write(merge.conflicts(plan), "conflicts")
-        return load.write(merge.apply_merge(current, plan))
+        merged = merge.apply_merge(current, plan)
+        return load.write(merged, rejected=csv_reports.rejected_files(files), conflicts=merge.conflicts(plan))
 
 
 def refresh_table(
@@ -127,9 +126,10 @@ def validate_order_lines(spark: SparkSession, data_dir: str, output: str | None
     """Store the sound order lines, put the others in the output ``quarantine`` and return those."""
     lines = Warehouse(spark, data_dir).order_lines().select(*ORDER_LINE, "remark", "loaded_at")
     sound, broken = order_lines.validate(lines)
-    with StoredTable(spark, output_folder(spark, output, "validated_order_lines")).replace() as load:
-        load.write(sound)
-        return load.write(broken, "quarantine").select(*ORDER_LINE, "reasons")
+    table = StoredTable(spark, output_folder(spark, output, "validated_order_lines"))
+    with table.replace() as load:
+        load.write(sound, quarantine=broken)
+    return table.read("quarantine").select(*ORDER_LINE, "reasons")
 
 
 def duplicate_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:

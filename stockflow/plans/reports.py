@@ -69,8 +69,8 @@ def _publish(
     routes = routes.where(F.col("report") == report)
     unpacked = first_sheets(workbook_files(spark, workbooks, report))
     with staged(unpacked) as sheets, StoredTable(spark, output).replace() as load:
-        load.write(rejected_files(sheets), "rejected")
-        rows = load.write(reports.route(reports.for_report(report, groups(sheet_lines(sheets, report))), routes))
+        routed = reports.route(reports.for_report(report, groups(sheet_lines(sheets, report))), routes)
+        rows = load.write(routed, rejected=rejected_files(sheets))
         write_tabs(load, rows, routes, order)
     return rows.drop("report")
 

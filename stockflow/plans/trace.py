@@ -26,9 +26,9 @@ def save_order_ids(
 ) -> DataFrame:
     """Store the ids of every listing run, with their ``counts`` and the pages that ``failed``."""
     with StoredTable(order_pages.sparkSession, output).replace() as load:
-        load.write(listing.failed_pages(order_pages), "failed")
-        ids = load.write(listing.order_ids(order_pages, page_size, max_orders))
-        load.write(listing.id_counts(order_pages, ids), "counts")
+        listed = listing.order_ids(order_pages, page_size, max_orders)
+        ids = load.write(listed, failed=listing.failed_pages(order_pages))
+        load.write_output("counts", listing.id_counts(order_pages, ids))
     return ids
 
 
@@ -66,9 +66,9 @@ def load_new_runs(
         order_pages = join_on(order_pages, table.read("runs"), ["run_id"], "left_anti")
         if order_pages.isEmpty():
             return False
-    with table.append() as load:
-        load.write(order_pages.select("run_id", F.lit(sitting).alias("sitting")).distinct(), "runs")
-        _write_trace(load, listing.order_ids(order_pages), order_docs, order_batches, products, tags=["run_id"])
+    with staged(listing.order_ids(order_pages).select("run_id", "order_id")) as ids, table.append() as load:
+        load.write_output("runs", order_pages.select("run_id", F.lit(sitting).alias("sitting")).distinct())
+        _write_trace(load, ids, *trace.responses_for(ids, order_docs, order_batches), products, tags=["run_id"])
     return True
 
 
@@ -95,9 +95,8 @@ def _write_trace(
     until: Day | None = None,
 ) -> DataFrame:
     with staged(trace.match_documents(ids, order_docs, order_batches, tags)) as matched:
-        load.write(trace.skipped_orders(matched), "skipped")
         wanted = matched.where(trace.received_within(F.col("order.ordered"), since, until))
-        return load.write(trace.trace_rows(wanted, products, tags))
+        return load.write(trace.trace_rows(wanted, products, tags), skipped=trace.skipped_orders(matched))
 
 
 def collect_order_ids(

@@ -35,6 +35,9 @@ TABLES = {
     ),
 }
 
+# The tables whose rows hold whole files or JSON bodies.
+ENCODED_TABLES = {"workbooks", "report_files", "order_pages", "order_docs", "order_batches", "feed_responses"}
+
 ORDER_LINE = [
     "order_no", "order_date", "ship_date", "sku", "description", "qty", "batch", "best_before", "status",
 ]

@@ -15,8 +15,10 @@ busy with them; :meth:`StoredTable.superseded` lists them for the storage's rete
 from __future__ import annotations
 
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.storage import Folder, NewFolder
@@ -27,10 +29,22 @@ ROWS = "rows"
 class Load(NewFolder):
     """The outputs of one run."""
 
-    def write(self, rows: DataFrame, output: str = ROWS) -> DataFrame:
+    def write(self, rows: DataFrame, **side_outputs: DataFrame) -> DataFrame:
+        """Store the rows and return them as stored. Side outputs are written at the same time."""
+        with ThreadPoolExecutor() as pool:
+            writes = [
+                pool.submit(inheritable_thread_target(self.spark)(self.write_output), name, output)
+                for name, output in side_outputs.items()
+            ]
+            stored = self.write_output(ROWS, rows)
+        for finished in writes:
+            finished.result()
+        return stored
+
+    def write_output(self, name: str, rows: DataFrame) -> DataFrame:
         """Store one output and return it as stored."""
-        rows.write.parquet(self / output)
-        return self.spark.read.schema(rows.schema).parquet(self / output)
+        rows.write.parquet(self / name)
+        return self.spark.read.schema(rows.schema).parquet(self / name)
 
 
 class Loads:

@@ -17,16 +17,24 @@ CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingW
 _TAB_KEY = ["report", "tab"]
 
 
-def write_tabs(load: Load, rows: DataFrame, routes: DataFrame, order: list[str]) -> DataFrame:
+def write_tabs(
+    load: Load, rows: DataFrame, routes: DataFrame, order: list[str], rows_per_file: int = 1_000_000
+) -> DataFrame:
     """Write ``tabs/report=<report>/tab=<tab>/`` for every route, and return the contents page.
 
-    A large tab is cut into ranges that are written side by side. Its files, taken by name, hold
-    the rows in ``order``. A tab without rows gets a file with only the header.
+    Each tab is one file, with only the header if it has no rows. If a tab has more than
+    ``rows_per_file``, the report is cut into ranges that are written side by side instead. Either
+    way a tab's files, taken by name, hold its rows in ``order``.
     """
-    columns = [name for name in rows.columns if name not in _TAB_KEY]
-    in_tab_order(rows, order).write.partitionBy(*_TAB_KEY).csv(load / TABS, header=True, **CSV_OPTIONS)
+    contents = load.write_output(CONTENTS, _contents(rows, routes))
+    if contents.where(F.col("row_count") > rows_per_file).isEmpty():
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        ordered = rows.repartition(cores, *_TAB_KEY).sortWithinPartitions(*_TAB_KEY, *order)
+    else:
+        ordered = in_tab_order(rows, order)
+    ordered.write.partitionBy(*_TAB_KEY).csv(load / TABS, header=True, **CSV_OPTIONS)
 
-    contents = load.write(_contents(rows, routes), CONTENTS)
+    columns = [name for name in rows.columns if name not in _TAB_KEY]
     headers = contents.where(F.col("row_count") == 0).select(*_TAB_KEY, *map(_own_name, columns))
     headers.write.partitionBy(*_TAB_KEY).csv(load / TABS, mode="append", **CSV_OPTIONS)
     return contents

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from stockflow.sinks.tables import StoredTable
 from stockflow.sources import exports
-from stockflow.sources.warehouse import spread
 
 READABLE = "readable"
 
@@ -19,8 +18,10 @@ READABLE = "readable"
 # backtracking, so a field of any length is matched in one pass.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+[^,\r\n]*+'
-_RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
-_EMPTY_RECORD = r'(?:"")?+(?:,(?:"")?+)*+(?:[\r\n]++|\z)'
+_UNQUOTED_RECORD = r'[^"\r\n]*+(?!")'
+_RECORD = rf"{_UNQUOTED_RECORD}|{_FIELD}(?:,{_FIELD})*+"
+_EMPTY_FIELD = r'(?:""|"\z)?+'
+_EMPTY_RECORD = rf"{_EMPTY_FIELD}(?:,{_EMPTY_FIELD})*+(?:[\r\n]++|\z)"
 
 _HEADER = rf"\A\uFEFF?+({_RECORD})"
 # The header, and then each record with a filled cell; the empty ones after it are passed over.
@@ -68,7 +69,7 @@ def rejected_files(files: DataFrame) -> DataFrame:
 def report_texts(files: DataFrame) -> DataFrame:
     """The data rows of the readable reports, numbered from 1, as text under the shared names."""
     readable = (
-        _with_header(spread(files.where(is_downloaded())))
+        _with_header(files.where(is_downloaded()))
         .where(exports.has_headers("header", exports.ORDER_CSV))
         .withColumn("positions", exports.header_positions("header", exports.ORDER_CSV))
     )
@@ -100,9 +101,11 @@ def _with_header(files: DataFrame) -> DataFrame:
 def _cells_once(record: Column) -> Column:
     """A record's cells. As a generator, the split is not repeated for every later filter on them."""
     fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_NEXT_FIELD))
-    return F.explode(F.array(F.transform(fields, _cell)))
+    cells = F.when(record.contains('"'), F.transform(fields, _unquoted)).otherwise(F.split(record, ","))
+    return F.explode(F.array(cells))
 
 
-def _cell(field: Column) -> Column:
-    unquoted = F.replace(F.regexp_replace(field, _QUOTED_FIELD, "$1"), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '"', '""'), None).when(field.startswith('"'), unquoted).otherwise(field)
+def _unquoted(field: Column) -> Column:
+    inside = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
+    after = F.regexp_replace(field, _QUOTED_FIELD, "")
+    return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)

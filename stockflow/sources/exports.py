@@ -74,10 +74,9 @@ def has_headers(header: Column | str, layout: Layout) -> Column:
 
 
 def name_cells(rows: DataFrame, layout: Layout, keep: Sequence[str]) -> DataFrame:
-    """Pick the layout's columns, as text, from each row's ``cells`` by its header ``positions``."""
-    cells, positions = F.col("cells"), F.col("positions")
-    picked = (F.get(cells, positions[place] - 1).alias(name) for place, name in enumerate(layout))
-    return rows.select(*keep, *picked)
+    """Pick the layout's columns from each row's ``cells`` by its header ``positions``; empty is null."""
+    picked = (f"nullif(get(cells, positions[{place}] - 1), '') AS {name}" for place, name in enumerate(layout))
+    return rows.selectExpr(*keep, *picked)
 
 
 def typed(lines: DataFrame) -> DataFrame:

@@ -6,11 +6,14 @@ whichever its endpoint returns, that is not empty.
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.functions import json
-from stockflow.sources.warehouse import spread
 
 # Column name -> the API's name for that field of a delivery address.
 ADDRESS_FIELDS = {
@@ -34,17 +37,20 @@ _ORDER_PATHS = {
     "shipped": "Shipped",
 }
 ORDER = list(_ORDER_PATHS)
+
+# Column name -> its path in a batch line.
+_LINE_PATHS = {
+    "sku": "Sku",
+    "quantity": "Quantity",
+    "signed_quantity": "Quantity",
+    "batch_title": "BatchContent.Title",
+    "batch_bestbeforedate": "BatchContent.BestBefore",
+}
 BATCH_LINE = ["sku", "quantity", "batch_title", "batch_bestbeforedate"]
 
-_ADDRESS_SCHEMA = ", ".join(f"{field}: string" for field in ADDRESS_FIELDS.values())
-_ORDER_SCHEMA = (
-    "WebshopOrderId: string, Received: string, Shipped: string, "
-    f"ConsumerDetails: struct<DeliveryAddress: struct<{_ADDRESS_SCHEMA}>>"
-)
-_BATCHES_SCHEMA = (
-    "BatchLines: array<struct<Sku: string, Quantity: bigint, "
-    "BatchContent: struct<Title: string, BestBefore: string>>>"
-)
+# Every other field of the two documents is text.
+_FIELD_TYPES = {"Quantity": "bigint"}
+
 _LISTED_ORDER_SCHEMA = "WebshopOrderId string"
 _LISTED_REPORT_SCHEMA = "Id string, Created string"
 _INBOUND_SCHEMA = "Id bigint, Sku string, Quantity bigint, Batch string, Created string"
@@ -73,37 +79,42 @@ def rejected(responses: DataFrame, usable: Column) -> DataFrame:
     return responses.where(~usable).withColumn("reason", reason)
 
 
+def _schema(paths: Iterable[str]) -> str:
+    """The struct fields that hold just these dotted paths, so that the parser skips all others."""
+    below: dict[str, list[str]] = {}
+    for path in paths:
+        field, _, rest = path.partition(".")
+        below.setdefault(field, []).append(rest)
+    return ", ".join(
+        f"{field}: struct<{_schema(rests)}>" if all(rests) else f"{field}: {_FIELD_TYPES.get(field, 'string')}"
+        for field, rests in below.items()
+    )
+
+
 def _documents(responses: DataFrame, schema: str) -> DataFrame:
     """Every response with its ``document``, which is null if the response is not usable."""
     document = F.when(F.col("status") == 200, json.filled_object(F.col("body"), schema))
     keyed = responses.where(F.col("request_key").isNotNull())
-    return spread(keyed.select("request_key", "response_id", "status", "body")).select(
-        "request_key", "response_id", "status", document.alias("document")
-    )
+    return keyed.select("request_key", "response_id", "status", document.alias("document"))
 
 
-def order_responses(order_docs: DataFrame, columns: list[str] = ORDER) -> DataFrame:
+def order_responses(order_docs: DataFrame, columns: Sequence[str] = ORDER) -> DataFrame:
     """Every order response, with the chosen flat ``columns`` in ``payload`` if it is usable."""
     flat = F.struct(*(F.col(f"document.{_ORDER_PATHS[name]}").alias(name) for name in columns))
-    return _with_payload(_documents(order_docs, _ORDER_SCHEMA), flat)
+    return _with_payload(_documents(order_docs, _schema(map(_ORDER_PATHS.get, columns))), flat)
 
 
-def batch_responses(order_batches: DataFrame, columns: list[str] = BATCH_LINE) -> DataFrame:
+def batch_responses(order_batches: DataFrame, columns: Sequence[str] = BATCH_LINE) -> DataFrame:
     """Every batch response, with the chosen ``columns`` in ``payload.lines`` if it is usable."""
 
-    def flat(line: Column) -> Column:
-        values = {
-            "sku": line["Sku"],
-            # The API counts goods that leave as negative.
-            "quantity": F.abs(line["Quantity"]),
-            "signed_quantity": line["Quantity"],
-            "batch_title": line["BatchContent"]["Title"],
-            "batch_bestbeforedate": line["BatchContent"]["BestBefore"],
-        }
-        return F.struct(*(values[name].alias(name) for name in columns))
+    def value(line: Column, name: str) -> Column:
+        field = reduce(operator.getitem, _LINE_PATHS[name].split("."), line)
+        # The API counts goods that leave as negative.
+        return (F.abs(field) if name == "quantity" else field).alias(name)
 
-    lines = F.transform("document.BatchLines", flat)
-    return _with_payload(_documents(order_batches, _BATCHES_SCHEMA), F.struct(lines.alias("lines")))
+    schema = f"BatchLines: array<struct<{_schema(map(_LINE_PATHS.get, columns))}>>"
+    lines = F.transform("document.BatchLines", lambda line: F.struct(*(value(line, name) for name in columns)))
+    return _with_payload(_documents(order_batches, schema), F.struct(lines.alias("lines")))
 
 
 def _with_payload(documents: DataFrame, payload: Column) -> DataFrame:
@@ -127,12 +138,12 @@ def _current(responses: DataFrame) -> DataFrame:
     return per_request(responses).where(F.col("payload").isNotNull()).select("request_key", "payload.*")
 
 
-def current_orders(order_docs: DataFrame, columns: list[str] = ORDER) -> DataFrame:
+def current_orders(order_docs: DataFrame, columns: Sequence[str] = ORDER) -> DataFrame:
     """request_key and the chosen ``columns`` of each order's current document."""
     return _current(order_responses(order_docs, columns))
 
 
-def current_batches(order_batches: DataFrame, columns: list[str] = BATCH_LINE) -> DataFrame:
+def current_batches(order_batches: DataFrame, columns: Sequence[str] = BATCH_LINE) -> DataFrame:
     """request_key and the array of ``lines`` of each order's current batch document."""
     return _current(batch_responses(order_batches, columns))
 

@@ -9,7 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.functions.dates import Period, serial_to_date, serial_within
-from stockflow.schemas import TABLES
+from stockflow.schemas import ENCODED_TABLES, TABLES
+
+_BYTES_WORTH_A_TASK = 96 << 10
+_BYTES_SPLIT_BY_SPARK = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -24,7 +27,8 @@ class Warehouse:
     folder: str
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
+        rows = self.spark.read.schema(TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
+        return spread(rows) if name in ENCODED_TABLES else rows
 
     def order_lines(self, shipped: Period | None = None) -> DataFrame:
         return _with_dates(
@@ -76,15 +80,15 @@ class WarehouseStreams(Warehouse):
         return reader.parquet(f"{folder}/{{{name}.parquet}}")
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of rows that are costly to decode.
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal out over the cores a scan that is costly to decode but too small for Spark to split.
 
-    Input that already has a split for every other core, as any large table does, is not shuffled.
+    Any input of more than a few megabytes per core is left as it is.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or 2 * rows.rdd.getNumPartitions() > cores:
-        return rows
-    return rows.repartition(cores)
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    size = int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+    return scan.repartition(tasks) if tasks > 1 and size < cores * _BYTES_SPLIT_BY_SPARK else scan
 
 
 def _with_dates(lines: DataFrame, **serials: str) -> DataFrame:

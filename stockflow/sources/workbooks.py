@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.dates import date_in_path
 from stockflow.sources import exports, xlsx
-from stockflow.sources.warehouse import spread
 
 # The unpacker travels with the task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(xlsx)
@@ -41,8 +40,7 @@ def first_sheets(workbooks: DataFrame) -> DataFrame:
 
     Every file has a piece 0, also one that does not open, so a bad file never stops a job.
     """
-    files = spread(workbooks.select("file_path", "kind", "file_bytes"))
-    sheets = files.mapInArrow(xlsx.unpack_workbooks, xlsx.SHEET_SCHEMA)
+    sheets = workbooks.select("file_path", "kind", "file_bytes").mapInArrow(xlsx.unpack_workbooks, xlsx.SHEET_SCHEMA)
     return sheets.select("file_path", "kind", "piece", _outcome().alias("outcome"), "header", "rows")
 
 

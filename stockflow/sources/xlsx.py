@@ -6,6 +6,7 @@ and dates stay serials. Judging the file and typing its cells is left to Spark.
 
 from __future__ import annotations
 
+import functools
 import io
 import lzma
 import posixpath
@@ -36,6 +37,7 @@ _ARROW_SCHEMA = pa.schema({
 
 _CELLS_PER_PIECE = 2_000
 _PIECES_PER_BATCH = 256
+_BYTES_PARSED_WHOLE = 1 << 20
 _LAST_COLUMN = 16_384
 
 # What the standard library raises on damaged archives and XML.
@@ -96,7 +98,8 @@ def _open_first_sheet(archive: zipfile.ZipFile) -> tuple[str, list[str], bool]:
     link = [value for name, value in first_sheet.items() if name.endswith("}id")][0]
     strings = []
     if parts.get("sharedStrings") in archive.namelist():
-        strings = [_text(item) for item in _elements(archive, parts["sharedStrings"], "si")]
+        items = _elements(archive, parts["sharedStrings"], "si")
+        strings = [_text(item, item.tag.removesuffix("si")) for item in items]
     epoch_1904 = any(item.get("date1904") in ("1", "true") for item in book.findall("{*}workbookPr"))
     return parts[link], strings, epoch_1904
 
@@ -115,56 +118,52 @@ def _related_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
 
 def _rows(archive: zipfile.ZipFile, sheet: str, strings: list[str]) -> Iterator[tuple[int, list]]:
     """Each row that holds text, with None in the place of empty and skipped cells."""
+    column_of = functools.cache(_column_no)
     row_no = 0
     for row in _elements(archive, sheet, "row"):
         row_no = int(row.get("r") or row_no + 1)
+        namespace = row.tag.removesuffix("row")
+        value_tag, inline_tag = f"{namespace}v", f"{namespace}is"
         filled, column_no = {}, 0
         for cell in row:
             address = cell.get("r")
-            column_no = _column_no(address) if address else column_no + 1
-            if text := _cell_text(cell, strings):
+            column_no = column_of(address.rstrip(string.digits)) if address else column_no + 1
+            text = cell.findtext(value_tag)
+            if text and cell.get("t") == "s":
+                text = strings[int(text)]
+            elif not text and (inline := cell.find(inline_tag)) is not None:
+                text = _text(inline, namespace)
+            if text:
                 filled[column_no] = text
         if filled:
-            yield row_no, [filled.get(place) for place in range(1, max(filled) + 1)]
+            yield row_no, list(map(filled.get, range(1, max(filled) + 1)))
 
 
-def _column_no(address: str) -> int:
+def _column_no(letters: str) -> int:
     number = 0
-    for letter in address.rstrip(string.digits).upper():
+    for letter in letters.upper():
         number = number * 26 + string.ascii_uppercase.index(letter) + 1
     if not 0 < number <= _LAST_COLUMN:
-        raise ValueError(f"no such cell: {address}")
+        raise ValueError(f"no such column: {letters}")
     return number
 
 
-def _cell_text(cell: ElementTree.Element, strings: list[str]) -> str | None:
-    for child in cell:
-        name = _name(child)
-        if name == "v" and child.text:
-            return strings[int(child.text)] if cell.get("t") == "s" else child.text
-        if name == "is":
-            return _text(child)
-    return None
-
-
-def _text(item: ElementTree.Element) -> str:
+def _text(item: ElementTree.Element, namespace: str) -> str:
     """Plain text and rich-text runs joined, without phonetic hints."""
-    return "".join(
-        (child.text or "") if _name(child) == "t" else _text(child)
-        for child in item
-        if _name(child) in ("t", "r")
-    )
+    text = item.findtext(f"{namespace}t", "")
+    for run in item.findall(f"{namespace}r"):
+        text += run.findtext(f"{namespace}t", "")
+    return text
 
 
 def _elements(archive: zipfile.ZipFile, part: str, name: str) -> Iterator[ElementTree.Element]:
-    """Stream the elements of one name from a part, emptying each after use."""
-    qualified = "}" + name
+    """The elements of one name in a part. A large part is streamed, and each is emptied after use."""
+    if archive.getinfo(part).file_size <= _BYTES_PARSED_WHOLE:
+        root = ElementTree.fromstring(archive.read(part))
+        yield from root.iter(root.tag[: root.tag.find("}") + 1] + name)
+        return
     with archive.open(part) as xml:
         for _, element in ElementTree.iterparse(xml):
-            if element.tag.endswith(qualified) or element.tag == name:
+            if element.tag.rpartition("}")[2] == name:
                 yield element
                 element.clear()
-
-
-def _name(element: ElementTree.Element) -> str:
-    return element.tag.rpartition("}")[2]

@@ -15,6 +15,7 @@ from stockflow.operators.order_lines import FILE_ORDER
 from stockflow.schemas import BATCH_KEY, MERGE_KEY, ORDER_LINE, STOCK_KEY
 from stockflow.sinks.tables import Load
 from stockflow.sources import csv_reports, responses, workbooks
+from stockflow.sources.warehouse import spread
 from stockflow.storage import staged
 from stockflow.streaming.live_table import LiveTable
 
@@ -29,15 +30,14 @@ class OrderLines(LiveTable):
     _KEPT = ["order_date", "description"]
 
     def store(self, load: Load, arrivals: DataFrame) -> None:
-        load.write(csv_reports.rejected_files(arrivals), "rejected")
-        super().store(load, arrivals)
+        load.write(self.fold(self.digest(arrivals)), rejected=csv_reports.rejected_files(arrivals))
 
     def digest(self, arrivals: DataFrame) -> DataFrame:
         def values(names: list[str]):
             return (F.sum(name).alias(name) if name == "qty" else F.max(name).alias(name) for name in names)
 
         return (
-            csv_reports.report_lines(arrivals)
+            csv_reports.report_lines(spread(arrivals))
             .groupBy(*MERGE_KEY, *FILE_ORDER)
             .agg(
                 F.struct(*FILE_ORDER, *values(self._KEPT)).alias("earliest"),
@@ -61,8 +61,7 @@ class SalesReport(LiveTable):
 
     def store(self, load: Load, arrivals: DataFrame) -> None:
         with staged(self._sheets(arrivals)) as sheets:
-            load.write(workbooks.rejected_files(sheets), "rejected")
-            load.write(self._report(sheets))
+            load.write(self._report(sheets), rejected=workbooks.rejected_files(sheets))
 
     def digest(self, arrivals: DataFrame) -> DataFrame:
         return self._report(self._sheets(arrivals))
@@ -73,7 +72,7 @@ class SalesReport(LiveTable):
         return rows.groupBy("tab", *reports.SALES_GROUP).agg(*sums)
 
     def _sheets(self, arrivals: DataFrame) -> DataFrame:
-        return workbooks.first_sheets(workbooks.workbook_files(self.spark, arrivals, "sales"))
+        return workbooks.first_sheets(workbooks.workbook_files(self.spark, spread(arrivals), "sales"))
 
     def _report(self, sheets: DataFrame) -> DataFrame:
         groups = (
@@ -100,7 +99,7 @@ class OrderTrace(LiveTable):
 
     def digest(self, arrivals: DataFrame) -> DataFrame:
         return stack(*(
-            decode(arrivals.where(F.col("side") == side)).select(
+            decode(spread(arrivals).where(F.col("side") == side)).select(
                 "request_key", F.when(F.isnotnull("payload"), F.struct("response_id", "payload")).alias(side)
             )
             for side, decode in self._SIDES.items()
@@ -127,7 +126,7 @@ class InboundRecords(LiveTable):
     def store(self, load: Load, arrivals: DataFrame) -> None:
         records = load.write(self.fold(arrivals))
         highest = F.greatest(F.max("inbound_id"), F.lit(self.cursor()))
-        load.write(records.agg(highest.alias("since_id")), "cursor")
+        load.write_output("cursor", records.agg(highest.alias("since_id")))
 
     def fold(self, rows: DataFrame) -> DataFrame:
         return feeds.newest_records(rows)
