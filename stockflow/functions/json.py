@@ -6,6 +6,8 @@ as the first of two array elements, so anything that is cut off or trails it bre
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,7 +29,7 @@ def _only_value(values: Column) -> Column:
     return F.when(F.size(values) == 2, values[0])
 
 
-def _once(value: Column, use) -> Column:
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with the value computed once however often ``use`` mentions it."""
     return F.transform(F.array(value), use)[0]
 
@@ -52,8 +54,8 @@ def array_elements(body: Column) -> Column:
     return _once(F.from_json(_enclosed(body), "array<array<string>>", _STRICT), _only_value)
 
 
-def filled_object(body: Column, fields: str) -> Column:
-    """A well-formed, non-empty object as a struct of ``fields``; null for any other body.
+def filled_object(body: Column, fields: str, shape: Callable[[Column], Column] = lambda struct: struct) -> Column:
+    """The ``shape`` of a well-formed, non-empty object, read as a struct of ``fields``; otherwise null.
 
     A field that is absent or of another type is null. Only a body that does not fit the schema
     is parsed a second time, to tell a wrong type from broken syntax.
@@ -61,7 +63,7 @@ def filled_object(body: Column, fields: str) -> Column:
 
     def checked(parsed: Column) -> Column:
         sound = parsed["misfit"].isNull() | is_well_formed(body)
-        return F.when(sound, _only_value(parsed["values"]))
+        return F.when(sound & (F.size(parsed["values"]) == 2), shape(parsed["values"][0]))
 
     envelope = F.concat(F.lit('{"values":'), _enclosed(body), F.lit("}"))
     parsed = F.from_json(envelope, f"values array<struct<{fields}>>, misfit string", _STRICT)

@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from stockflow.functions.quantities import total
 from stockflow.functions.text import is_blank
 from stockflow.operators.catalog import with_product
-from stockflow.operators.cleaning import all_present
-from stockflow.operators.joins import join_on, stack
+from stockflow.operators.cleaning import all_present, repeat_rows
+from stockflow.operators.joins import join_on, salted_join, stack
 from stockflow.operators.stock import dated
 from stockflow.operators.trace import documented_lines
 from stockflow.storage import stage
@@ -50,13 +50,13 @@ def infer_batches(
     shipments = order_lines.where(F.col("ship_date").isNotNull()).withColumnRenamed("ship_date", "move_date")
     returns = return_lines.withColumnsRenamed({"order_id": "order_no", "return_date": "move_date"})
     lines = stack(_from("shipment", shipments), _from("return", returns)).where(lacks_batch)
-    lines = stage(with_product(lines.select("source", *_ORDER_ITEM, "move_date", "best_before", "qty"), products))
+    counted = lines.groupBy("source", *_ORDER_ITEM, "move_date", "best_before", "qty").count()
+    lines = stage(with_product(counted, products))
 
-    def of_these_orders(rows: DataFrame) -> DataFrame:
-        return join_on(rows.select(*_ORDER_ITEM, "batch", "qty"), lines.select(_ORDER_ITEM), _ORDER_ITEM, "left_semi")
-
-    documented = of_these_orders(documented_lines(order_batches).withColumnRenamed("quantity", "qty"))
-    exported = of_these_orders(shipments)
+    items, columns = lines.select(_ORDER_ITEM), [*_ORDER_ITEM, "batch", "qty"]
+    documented = documented_lines(order_batches).withColumnRenamed("quantity", "qty")
+    documented = join_on(documented, items, _ORDER_ITEM, "left_semi")
+    exported = stage(salted_join(shipments.where(~lacks_batch).select(columns), items, _ORDER_ITEM, "left_semi"))
     unaccounted = stack(documented, exported.withColumn("qty", -F.col("qty")))
     evidence = {
         "batch_document": (
@@ -74,7 +74,7 @@ def infer_batches(
 
     choice = F.coalesce(*evidence)
     untracked = F.col("sku").isNotNull() & F.isnull("tracked")
-    return judged.select(
+    verdicts = judged.select(
         "source",
         "order_no",
         "move_date",
@@ -83,7 +83,9 @@ def infer_batches(
         choice["batch"].alias("inferred_batch"),
         F.coalesce(choice["kind"], F.when(untracked, "not_batch_tracked"), F.lit("no_evidence")).alias("evidence"),
         choice["confidence"].alias("confidence"),
+        "count",
     )
+    return repeat_rows(stage(verdicts), "count")
 
 
 def _from(source: str, rows: DataFrame) -> DataFrame:

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.functions.dates import Day, as_date
-from stockflow.functions.quantities import or_zero, total
+from stockflow.functions.quantities import total
 from stockflow.functions.text import is_restocked, main_cause
-from stockflow.operators.joins import join_on
+from stockflow.operators.joins import join_on, salted_join
+from stockflow.storage import stage
 
 # Each step's keys, and the number of lines at which it counts as much as the step before.
 _STEPS = [(["cause"], 4), (["cause", "sku"], 100)]
@@ -23,15 +24,16 @@ def predict_restocking(return_lines: DataFrame, split: Day) -> DataFrame:
     """Learn from the inspected returns before ``split``, and give every later one a ``probability``."""
     lines = return_lines.withColumns({"cause": main_cause("return_cause"), "restocked": is_restocked()})
     is_past = F.col("return_date") < F.lit(as_date(split))
-    tally = (
-        lines.where(is_past)
-        .groupBy("cause", "sku")
-        .agg(F.count("restocked").alias("inspected"), F.count_if("restocked").alias("passed"))
+    label = F.when(is_past, F.col("restocked"))
+    # One row per kind of return, also for kinds that only occur later and so have no labels.
+    kinds = stage(
+        lines.groupBy("cause", "sku").agg(F.count(label).alias("inspected"), F.count_if(label).alias("passed"))
     )
-    probability = F.lit(tally.agg((total("passed") + 1) / (total("inspected") + 2)).first()[0])
-    scored = lines.where(~is_past).withColumn("probability", probability)
+    overall = kinds.agg((total("passed") + 1) / (total("inspected") + 2)).first()[0]
+    model = kinds.select("cause", "sku", F.lit(overall).alias("probability"))
     for keys, prior_lines in _STEPS:
-        counts = tally.groupBy(*keys).agg(F.sum("inspected").alias("inspected"), F.sum("passed").alias("passed"))
-        refined = (or_zero("passed") + prior_lines * F.col("probability")) / (or_zero("inspected") + prior_lines)
-        scored = join_on(scored, counts, keys, "left").withColumn("probability", refined).drop("inspected", "passed")
+        counts = kinds.groupBy(*keys).agg(F.sum("inspected").alias("inspected"), F.sum("passed").alias("passed"))
+        refined = (F.col("passed") + prior_lines * F.col("probability")) / (F.col("inspected") + prior_lines)
+        model = join_on(model, counts, keys).select("cause", "sku", refined.alias("probability"))
+    scored = salted_join(lines.where(~is_past), stage(model), ["cause", "sku"])
     return scored.select("order_id", "return_date", "sku", "batch", "qty", "return_cause", "restocked", "probability")

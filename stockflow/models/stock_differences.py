@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.quantities import or_zero, total
 from stockflow.functions.text import is_blank
-from stockflow.operators.joins import join_on, stack
+from stockflow.operators.joins import join_on, salted_join, stack
 from stockflow.operators.reconciliation import INTERVAL, in_intervals, interval_differences
 from stockflow.operators.stock import snapshot_date
 from stockflow.schemas import BATCH_KEY, STOCK_KEY
@@ -62,7 +62,7 @@ def explain_differences(
     """
     cases = stage(interval_differences(snapshots, ledger))
     lines = stage(
-        join_on(in_intervals(ledger, snapshots), cases.select(_CASE), _CASE, "left_semi")
+        salted_join(in_intervals(ledger, snapshots), cases.select(_CASE), _CASE, "left_semi")
         .groupBy(*_CASE, "movement", "move_date", "order_no", "sku", "signed_qty")
         .agg(F.count("*").alias("copies"))
     )

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.functions.quantities import total
-from stockflow.operators.joins import join_on
+from stockflow.operators.joins import salted_join
+from stockflow.sizes import shuffle_partitions
 
 COPIES_PER_TASK = 10_000
 
@@ -41,7 +42,7 @@ def duplicate_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     Counting and joining back, unlike a window, never gathers the copies of a key in one task.
     """
     repeated = rows.groupBy(*keys).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
-    return join_on(rows, repeated, keys)
+    return salted_join(rows, repeated, keys)
 
 
 def singleton_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -58,11 +59,10 @@ def repeat_rows(rows: DataFrame, copies: str, per_task: int = COPIES_PER_TASK) -
     lots that are dealt out over all tasks; the other rows are not shuffled.
     """
     count = F.col(copies)
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     lots = (
         rows.where(count > per_task)
         .withColumn("_done", F.explode(F.sequence(F.lit(0), count - 1, F.lit(per_task))))
-        .repartition(tasks)
+        .repartition(shuffle_partitions(rows.sparkSession))
         .withColumn(copies, F.least(count - F.col("_done"), F.lit(per_task)))
         .drop("_done")
     )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.functions.quantities import or_zero
-from stockflow.operators.joins import join_on, stack
+from stockflow.operators.joins import join_on, salted_join, stack
 from stockflow.storage import stage
 
 EDGES_PER_TASK = 250_000
@@ -31,7 +31,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     passes = []
     while edges.count() > edges_per_task:
         merged = stage(_lowest_neighbours(edges, seed=len(passes)))
-        edges = stage(_simple(_relabel(_relabel(edges, "a", merged), "b", merged)))
+        edges = stage(_relabel(edges, "a", merged).distinct())
+        edges = stage(_simple(_relabel(edges, "b", merged)))
         passes.append(merged)
     labels = stage(_label_in_one_task(edges))
     for merged in reversed(passes):
@@ -52,7 +53,7 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    known = join_on(rows, labels.toDF(column, "_label"), [column], "left")
+    known = salted_join(rows, labels.toDF(column, "_label"), [column], "left")
     return known.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 

@@ -8,19 +8,51 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockflow.sizes import max_group_rows, shuffle_partitions, will_be_broadcast
+
+# A key beyond the hundred largest holds under 1 percent of the rows; adaptive execution splits those.
+_SALTED_KEYS = 100
+_SIGHTINGS_OF_A_HOT_KEY = 40
+
 
 def join_on(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on ``keys`` in which null matches null.
 
-    This is also the join to use where ``rows`` can have a hot key. Adaptive execution only splits
-    a skewed partition if both sides come straight from a shuffle. A plain join to an aggregate on
-    the same keys reuses the aggregate's partitioning and so is never split; a null-safe one is.
+    Adaptive execution can split a hot key of this join, because both sides come straight from a
+    shuffle. A plain join to an aggregate on the same keys reuses the aggregate's partitioning and
+    is never split.
     """
     renamed = {key: f"_other_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in renamed.items()]
+    matches = F.expr(" AND ".join(f"`{key}` <=> `{twin}`" for key, twin in renamed.items()))
     return rows.join(other.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """:func:`join_on` for ``rows`` that come straight from a table and may be mostly copies.
+
+    Copies compress so well that adaptive execution, which goes by bytes, can overlook them. Unless
+    ``other`` is broadcast, the hot keys are therefore found from a sample first. Their rows are
+    divided by input split, and their partners are repeated for every part. The sample only steers
+    where rows are joined: all of them are. The keys must have the same types on both sides.
+    """
+    hot_keys = [] if will_be_broadcast(other) else _hot_keys(rows, keys)
+    if not hot_keys:
+        return join_on(rows, other, keys, how)
+    parts = F.when(F.xxhash64(*keys).isin(hot_keys), shuffle_partitions(rows.sparkSession)).otherwise(1)
+    divided = rows.withColumn("_salt", F.spark_partition_id() % parts)
+    repeated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return join_on(divided, repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The hashes of the largest keys among those with too many rows for one task."""
+    limit = max(max_group_rows(rows.sparkSession), 1)
+    fraction = min(1.0, _SIGHTINGS_OF_A_HOT_KEY / limit)
+    sightings = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys)).count()
+    hot = sightings.where(F.col("count") > limit * fraction).orderBy(F.desc("count"))
+    return [key_hash for key_hash, _ in hot.take(_SALTED_KEYS)]
+
+
 def stack(*frames: DataFrame) -> DataFrame:
     """All rows of all frames, repeats kept and columns aligned by name; missing columns are null.
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.functions.quantities import or_zero
-from stockflow.operators.joins import join_on
+from stockflow.operators.joins import salted_join
 from stockflow.sources import responses
 
 PAGE_SIZE = 30
@@ -54,7 +54,7 @@ def taken_pages(order_pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame
     """The stored pages that count."""
     last_page = F.col("stop_page") - (F.col("stop_reason") != "short").cast("int")
     ends = run_stops(order_pages, page_size).select("run_id", last_page.alias("last_page"))
-    pages = join_on(order_pages, ends, ["run_id"])
+    pages = salted_join(order_pages, ends, ["run_id"])
     return pages.where(F.col("page").between(0, F.col("last_page"))).drop("last_page")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.operators.cleaning import all_present
-from stockflow.operators.joins import join_on, stack
+from stockflow.operators.joins import join_on, salted_join, stack
 from stockflow.operators.order_lines import FILE_ORDER, consolidated
 from stockflow.schemas import MERGE_KEY, ORDER_LINE
 
@@ -96,7 +96,7 @@ def _target_rows(target: DataFrame, source: DataFrame, null_safe: bool) -> DataF
     keys = target.select(MERGE_KEY)
     if not null_safe:
         keys = keys.where(all_present(["order_no", "sku", "batch"]))
-    wanted = join_on(keys, source.select(MERGE_KEY), MERGE_KEY, "left_semi")
+    wanted = salted_join(keys, source.select(MERGE_KEY), MERGE_KEY, "left_semi")
     return wanted.groupBy(*MERGE_KEY).agg(F.count("*").alias("target_rows"))
 
 
@@ -110,4 +110,4 @@ def _new_values(plan: DataFrame) -> DataFrame:
 
 def _beside_updates(target: DataFrame, plan: DataFrame, how: str) -> DataFrame:
     updates = _new_values(plan).where(F.col("action") == "update")
-    return join_on(target.select(ORDER_LINE), updates, MERGE_KEY, how)
+    return salted_join(target.select(ORDER_LINE), updates, MERGE_KEY, how)

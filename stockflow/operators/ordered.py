@@ -14,12 +14,9 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.quantities import or_zero
 from stockflow.operators.joins import join_on
+from stockflow.sizes import max_group_rows
 from stockflow.storage import stage
 
-# Session setting: the most rows of one group that a single task may sort.
-MAX_GROUP_ROWS = "spark.stockflow.maxGroupRows"
-_DEFAULT_MAX_GROUP_ROWS = "200000"
-
 _SLICE = "_slice"
 _CARRY = "_carry"
 
@@ -39,7 +36,7 @@ class OrderedGroups:
 
     @classmethod
     def of(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> OrderedGroups:
-        limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, _DEFAULT_MAX_GROUP_ROWS))
+        limit = max_group_rows(rows.sparkSession)
         rows = stage(rows)
         # Counting by hash keeps the shuffle narrow; a collision can only overstate a group.
         if rows.groupBy(F.xxhash64(*group)).count().where(F.col("count") > limit).isEmpty():

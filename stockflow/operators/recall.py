@@ -14,7 +14,7 @@ from stockflow.functions.quantities import total
 from stockflow.functions.text import address_key, recipient
 from stockflow.operators.cleaning import all_present
 from stockflow.operators.graph import connected_components
-from stockflow.operators.joins import join_on
+from stockflow.operators.joins import join_on, salted_join
 from stockflow.operators.trace import documented_batches, documented_lines, documented_orders
 from stockflow.schemas import BATCH_KEY
 from stockflow.sources.responses import ADDRESS
@@ -82,7 +82,7 @@ def recipient_reach(order_lines: DataFrame, order_docs: DataFrame) -> DataFrame:
         "order_no", "sku", month_start("ship_date").alias("month")
     )
     monthly = (
-        join_on(shipped, recipients, ["order_no"])
+        salted_join(shipped, recipients, ["order_no"])
         .groupBy("sku", "month")
         .agg(F.count("*").alias("line_count"), F.hll_sketch_agg("recipient", _SKETCH_BITS).alias("sketch"))
     )
@@ -104,16 +104,14 @@ def recipient_groups(order_docs: DataFrame) -> DataFrame:
             "order_no", recipient("email").alias("email"), address_key(*address).alias("address")
         )
     )
-    contacts = orders.where(all_present(["email", "address"])).select("email", "address").distinct()
-    homes = contacts.groupBy("email").agg(F.min("address").alias("home"))
-    households = connected_components(join_on(contacts, homes, ["email"]).select("address", "home"))
-
-    placed = join_on(orders, homes, ["email"], "left").withColumn("node", F.coalesce("address", "home"))
+    homes = orders.where(all_present(["email", "address"])).groupBy("email").agg(F.min("address").alias("home"))
+    placed = stage(salted_join(orders, homes, ["email"], "left").withColumn("node", F.coalesce("address", "home")))
+    households = connected_components(placed.select("node", "home"))
     group = F.coalesce(
         F.concat(F.lit("address "), F.coalesce("component", "node")),
         F.concat(F.lit("email "), "email"),
         F.concat(F.lit("order "), "order_no"),
     )
-    members = stage(join_on(placed, households, ["node"], "left").select("order_no", group.alias("group")))
+    members = stage(salted_join(placed, households, ["node"], "left").select("order_no", group.alias("group")))
     groups = members.groupBy("group").agg(F.min("order_no").alias("group_id"), F.count("*").alias("group_orders"))
-    return join_on(members, groups, ["group"]).drop("group")
+    return salted_join(members, groups, ["group"]).drop("group")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stockflow.functions.quantities import or_zero, share, total
 from stockflow.functions.text import is_restocked, main_cause
 from stockflow.operators.cleaning import all_present
-from stockflow.operators.joins import join_on, stack
+from stockflow.operators.joins import join_on, salted_join, stack
 from stockflow.operators.ordered import OrderedGroups
 from stockflow.schemas import BATCH_KEY
 from stockflow.storage import stage
@@ -23,7 +23,7 @@ def match_to_shipments(return_lines: DataFrame, order_lines: DataFrame) -> DataF
     # Few orders have a return, so the others are dropped before anything is grouped.
     lines = order_lines.withColumnRenamed("order_no", "order_id").where(F.col("order_id").isNotNull())
     items = stage(
-        join_on(lines, return_lines.select("order_id").distinct(), ["order_id"], "left_semi")
+        salted_join(lines, return_lines.select("order_id").distinct(), ["order_id"], "left_semi")
         .groupBy(*key)
         .agg(total("qty", F.isnotnull("ship_date")).alias("shipped_qty"), F.min("ship_date").alias("first_shipment"))
     )
@@ -64,7 +64,7 @@ def batch_rates(order_lines: DataFrame, return_lines: DataFrame) -> DataFrame:
     counted = OrderedGroups.of(rates, ["sku"], ["descending"]).running_sum("at_least", "count").to_frame()
     rank = (F.col("at_least") - F.col("count") + 1).cast("int")
     ranks = join_on(counted, skus, ["sku"]).select("sku", "return_rate", "sku_rate", rank.alias("rate_rank"))
-    return join_on(batches, ranks, ["sku", "return_rate"])
+    return salted_join(batches, ranks, ["sku", "return_rate"])
 
 
 def top_causes(return_lines: DataFrame, places: int = 3) -> DataFrame:

@@ -56,15 +56,15 @@ def match_documents(
     ``order`` or ``batches`` is null where there is no usable response.
     """
 
-    def side(decoded: DataFrame, name: str) -> DataFrame:
+    def side(name: str, table: DataFrame, payload: Column) -> DataFrame:
         names = {"payload": name, "last_status": f"{name}_status"}
-        return responses.per_request(decoded).withColumnsRenamed(names)
+        return responses.per_request(responses.decoded(table, payload)).withColumnsRenamed(names)
 
     return (
         listed.groupBy(*tags, F.col("order_id").alias("request_key"))
         .agg(F.count("*").alias("times_listed"))
-        .join(side(responses.order_responses(order_docs), "order"), "request_key", "left")
-        .join(side(responses.batch_responses(order_batches), "batches"), "request_key", "left")
+        .join(side("order", order_docs, responses.order_payload()), "request_key", "left")
+        .join(side("batches", order_batches, responses.batches_payload()), "request_key", "left")
     )
 
 

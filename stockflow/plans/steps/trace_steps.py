@@ -43,7 +43,7 @@ def filter_ok_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_order_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every order response; the fields of one that is not usable are null."""
-    decoded = responses.order_responses(Warehouse(spark, data_dir).table("order_docs"))
+    decoded = responses.decoded(Warehouse(spark, data_dir).table("order_docs"), responses.order_payload())
     return decoded.select("response_id", "request_key", "status", "payload.*")
 
 
@@ -62,7 +62,7 @@ def filter_created_range(
 
 def scan_order_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every batch response, and give its number of lines; null if it holds no list."""
-    decoded = responses.batch_responses(Warehouse(spark, data_dir).table("order_batches"), ["sku"])
+    decoded = responses.decoded(Warehouse(spark, data_dir).table("order_batches"), responses.batches_payload(["sku"]))
     return decoded.select("response_id", "request_key", "status", F.array_size("payload.lines").alias("line_count"))
 
 

@@ -11,7 +11,7 @@ from stockflow.functions.dates import Day, as_date
 from stockflow.functions.quantities import or_zero
 from stockflow.operators import listing, trace
 from stockflow.operators.catalog import with_product_name
-from stockflow.operators.joins import join_on
+from stockflow.operators.joins import salted_join
 from stockflow.plans import defaults
 from stockflow.sinks.tables import Load, StoredTable
 from stockflow.sources import responses
@@ -62,13 +62,14 @@ def load_new_runs(
     """
     table = StoredTable(order_pages.sparkSession, target)
     sitting = len(table.published()) + 1
-    if sitting > 1:
-        order_pages = join_on(order_pages, table.read("runs"), ["run_id"], "left_anti")
-        if order_pages.isEmpty():
+    if table.exists():
+        order_pages = salted_join(order_pages, table.read("runs"), ["run_id"], "left_anti")
+    with staged(order_pages) as pending:
+        if table.exists() and pending.isEmpty():
             return False
-    with staged(listing.order_ids(order_pages).select("run_id", "order_id")) as ids, table.append() as load:
-        load.write_output("runs", order_pages.select("run_id", F.lit(sitting).alias("sitting")).distinct())
-        _write_trace(load, ids, *trace.responses_for(ids, order_docs, order_batches), products, tags=["run_id"])
+        with staged(listing.order_ids(pending).select("run_id", "order_id")) as ids, table.append() as load:
+            load.write_output("runs", pending.select("run_id", F.lit(sitting).alias("sitting")).distinct())
+            _write_trace(load, ids, *trace.responses_for(ids, order_docs, order_batches), products, tags=["run_id"])
     return True
 
 
@@ -144,7 +145,7 @@ def resume_order_trace(
     pages, *others = map(Warehouse(spark, data_dir).table, _TRACE_INPUTS)
     target = output_folder(spark, output, "order_trace_by_run")
     later_runs = pages.where(F.col("created_until") > F.lit(as_date(backlog_until))).select("run_id").distinct()
-    load_new_runs(join_on(pages, later_runs, ["run_id"], "left_anti"), *others, target)
+    load_new_runs(salted_join(pages, later_runs, ["run_id"], "left_anti"), *others, target)
     load_new_runs(pages, *others, target)
     return loaded_runs(spark, target)
 

@@ -26,7 +26,7 @@ _EMPTY_RECORD = rf"{_EMPTY_FIELD}(?:,{_EMPTY_FIELD})*+(?:[\r\n]++|\z)"
 _HEADER = rf"\A\uFEFF?+({_RECORD})"
 # The header, and then each record with a filled cell; the empty ones after it are passed over.
 _NEXT_RECORD = rf"\G(?!\z)(?:\A\uFEFF)?+({_RECORD})(?:{_EMPTY_RECORD})*+"
-_NEXT_FIELD = rf"\G({_FIELD}),"
+_NEXT_FIELD = rf"\G,({_FIELD})"
 _QUOTED_FIELD = rf'\A"({_QUOTED_TEXT})"?+'
 
 
@@ -100,7 +100,7 @@ def _with_header(files: DataFrame) -> DataFrame:
 
 def _cells_once(record: Column) -> Column:
     """A record's cells. As a generator, the split is not repeated for every later filter on them."""
-    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_NEXT_FIELD))
+    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_NEXT_FIELD))
     cells = F.when(record.contains('"'), F.transform(fields, _unquoted)).otherwise(F.split(record, ","))
     return F.explode(F.array(cells))
 

@@ -7,7 +7,7 @@ whichever its endpoint returns, that is not empty.
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -91,34 +91,40 @@ def _schema(paths: Iterable[str]) -> str:
     )
 
 
-def _documents(responses: DataFrame, schema: str) -> DataFrame:
-    """Every response with its ``document``, which is null if the response is not usable."""
-    document = F.when(F.col("status") == 200, json.filled_object(F.col("body"), schema))
-    keyed = responses.where(F.col("request_key").isNotNull())
-    return keyed.select("request_key", "response_id", "status", document.alias("document"))
+def _payload(schema: str, shape: Callable[[Column], Column]) -> Column:
+    return F.when(F.col("status") == 200, json.filled_object(F.col("body"), schema, shape))
+
+
+def _at(struct: Column, path: str) -> Column:
+    return reduce(operator.getitem, path.split("."), struct)
 
 
-def order_responses(order_docs: DataFrame, columns: Sequence[str] = ORDER) -> DataFrame:
-    """Every order response, with the chosen flat ``columns`` in ``payload`` if it is usable."""
-    flat = F.struct(*(F.col(f"document.{_ORDER_PATHS[name]}").alias(name) for name in columns))
-    return _with_payload(_documents(order_docs, _schema(map(_ORDER_PATHS.get, columns))), flat)
+def order_payload(columns: Sequence[str] = ORDER) -> Column:
+    """A usable order response as a flat struct of the chosen ``columns``; null for any other."""
+    return _payload(
+        _schema(map(_ORDER_PATHS.get, columns)),
+        lambda order: F.struct(*(_at(order, _ORDER_PATHS[name]).alias(name) for name in columns)),
+    )
 
 
-def batch_responses(order_batches: DataFrame, columns: Sequence[str] = BATCH_LINE) -> DataFrame:
-    """Every batch response, with the chosen ``columns`` in ``payload.lines`` if it is usable."""
+def batches_payload(columns: Sequence[str] = BATCH_LINE) -> Column:
+    """A usable batch response as a struct whose ``lines`` have the chosen ``columns``; null for any other."""
 
-    def value(line: Column, name: str) -> Column:
-        field = reduce(operator.getitem, _LINE_PATHS[name].split("."), line)
+    def flat(line: Column) -> Column:
+        values = {name: _at(line, _LINE_PATHS[name]) for name in columns}
         # The API counts goods that leave as negative.
-        return (F.abs(field) if name == "quantity" else field).alias(name)
+        return F.struct(*((F.abs(value) if name == "quantity" else value).alias(name) for name, value in values.items()))
 
-    schema = f"BatchLines: array<struct<{_schema(map(_LINE_PATHS.get, columns))}>>"
-    lines = F.transform("document.BatchLines", lambda line: F.struct(*(value(line, name) for name in columns)))
-    return _with_payload(_documents(order_batches, schema), F.struct(lines.alias("lines")))
+    return _payload(
+        f"BatchLines: array<struct<{_schema(map(_LINE_PATHS.get, columns))}>>",
+        lambda document: F.struct(F.transform(document["BatchLines"], flat).alias("lines")),
+    )
 
 
-def _with_payload(documents: DataFrame, payload: Column) -> DataFrame:
-    return documents.withColumn("payload", F.when(F.col("document").isNotNull(), payload)).drop("document")
+def decoded(responses: DataFrame, payload: Column) -> DataFrame:
+    """Every response with its ``payload`` in place of its body."""
+    keyed = responses.where(F.col("request_key").isNotNull())
+    return keyed.select("response_id", "request_key", "status", payload.alias("payload"))
 
 
 def per_request(responses: DataFrame) -> DataFrame:
@@ -140,12 +146,12 @@ def _current(responses: DataFrame) -> DataFrame:
 
 def current_orders(order_docs: DataFrame, columns: Sequence[str] = ORDER) -> DataFrame:
     """request_key and the chosen ``columns`` of each order's current document."""
-    return _current(order_responses(order_docs, columns))
+    return _current(decoded(order_docs, order_payload(columns)))
 
 
 def current_batches(order_batches: DataFrame, columns: Sequence[str] = BATCH_LINE) -> DataFrame:
     """request_key and the array of ``lines`` of each order's current batch document."""
-    return _current(batch_responses(order_batches, columns))
+    return _current(decoded(order_batches, batches_payload(columns)))
 
 
 def explode_lines(documents: DataFrame) -> DataFrame:

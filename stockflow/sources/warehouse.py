@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.dates import Period, serial_to_date, serial_within
 from stockflow.schemas import ENCODED_TABLES, TABLES
+from stockflow.sizes import estimated_bytes
 
 _BYTES_WORTH_A_TASK = 96 << 10
 _BYTES_SPLIT_BY_SPARK = 4 << 20
@@ -86,7 +87,7 @@ def spread(scan: DataFrame) -> DataFrame:
     Any input of more than a few megabytes per core is left as it is.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    size = int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    size = estimated_bytes(scan)
     tasks = min(cores, size // _BYTES_WORTH_A_TASK)
     return scan.repartition(tasks) if tasks > 1 and size < cores * _BYTES_SPLIT_BY_SPARK else scan
 

@@ -91,19 +91,18 @@ class OrderTrace(LiveTable):
     however long that takes, and a newer one replaces all rows of the old.
     """
 
-    _SIDES = {"order": responses.order_responses, "batches": responses.batch_responses}
+    _SIDES = {"order": responses.order_payload, "batches": responses.batches_payload}
 
     def __init__(self, path: str, products: DataFrame):
         super().__init__(products.sparkSession, path)
         self.products = products
 
     def digest(self, arrivals: DataFrame) -> DataFrame:
-        return stack(*(
-            decode(spread(arrivals).where(F.col("side") == side)).select(
-                "request_key", F.when(F.isnotnull("payload"), F.struct("response_id", "payload")).alias(side)
-            )
-            for side, decode in self._SIDES.items()
-        ))
+        payloads = {side: F.when(F.col("side") == side, payload()) for side, payload in self._SIDES.items()}
+        versions = {
+            side: F.when(F.isnotnull(side), F.struct("response_id", F.col(side).alias("payload"))) for side in payloads
+        }
+        return spread(arrivals).withColumns(payloads).withColumns(versions)
 
     def fold(self, rows: DataFrame) -> DataFrame:
         newest = (F.max_by(side, f"{side}.response_id").alias(side) for side in self._SIDES)

@@ -6,8 +6,9 @@ import pytest
 
 from stockflow.operators.batch_codes import nearest_codes
 from stockflow.operators.cleaning import repeat_rows
-from stockflow.operators.ordered import MAX_GROUP_ROWS, OrderedGroups
+from stockflow.operators.ordered import OrderedGroups
 from stockflow.operators.supply import allocate
+from stockflow.sizes import MAX_GROUP_ROWS
 from tests.support.tables import bag
 
 

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockflow.cli import jobs
-from stockflow.operators import cleaning, merge
+from stockflow.operators import merge
+from stockflow.operators.joins import join_on, salted_join
 from stockflow.sources import csv_reports
 from stockflow.sources.warehouse import Warehouse
 
@@ -70,15 +71,17 @@ def test_ranks_are_cut_before_the_shuffle(spark, sample_dir):
         assert re.search(r"WindowGroupLimit .* Partial", plan(rows))
 
 
-def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(spark, configure):
+@pytest.mark.parametrize(("join", "qty", "skewed_bytes"), [(join_on, "hash(id)", "64k"), (salted_join, "1", "256m")])
+def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(spark, configure, join, qty, skewed_bytes):
     configure({
         "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.shuffle.partitions": "32",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": skewed_bytes,
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     })
-    rows = spark.range(300_000, numPartitions=8).selectExpr("if(id % 3 = 0, NULL, id % 9999) AS key", "hash(id) AS qty")
-    tasks = cleaning.duplicate_rows(rows, ["key"]).groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("qty"))
+    rows = spark.range(300_000, numPartitions=16).selectExpr("if(id % 3 = 0, NULL, id % 9999) AS key", f"{qty} AS qty")
+    joined = join(rows, rows.groupBy("key").agg(F.count("*").alias("copies")), ["key"])
+    tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("qty"), F.max("copies"))
     sizes = [row[1] for row in tasks.collect()]
     assert sum(sizes) == 300_000 and max(sizes) < 30_000

@@ -3,7 +3,7 @@
 import pytest
 
 from stockflow.cli import jobs
-from stockflow.operators.ordered import MAX_GROUP_ROWS
+from stockflow.sizes import MAX_GROUP_ROWS
 from stockflow.statements import statements
 from tests.support.tables import bag, run_sql
 
@@ -29,10 +29,21 @@ def test_on_sample_tables(spark, sample_dir, name):
     assert_matches_statement(spark, name, sample_dir)
 
 
-@pytest.mark.parametrize(
-    "name",
-    ["history_reports", "order_line_history", "allocate_open_orders", "batch_return_rates", "expiry_waste_projection"],
-)
-def test_with_groups_cut_into_slices(spark, configure, awkward_dir, name):
-    configure({MAX_GROUP_ROWS: "0", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+@pytest.mark.parametrize("name", [
+    "history_reports",
+    "order_line_history",
+    "allocate_open_orders",
+    "batch_return_rates",
+    "expiry_waste_projection",
+    "upsert_order_lines",
+    "duplicate_order_lines",
+    "collect_order_ids",
+    "returns_matched_to_orders",
+])
+def test_with_every_group_taken_to_be_hot(spark, configure, awkward_dir, name):
+    configure({
+        MAX_GROUP_ROWS: "0",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    })
     assert_matches_statement(spark, name, awkward_dir)
