@@ -9,6 +9,7 @@ from __future__ import annotations
 import argparse
 import importlib
 import inspect
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 
@@ -33,6 +34,8 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
     job, save, show = (options.pop(name) for name in ("job", "save", "show"))
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("stockflow").setLevel(logging.INFO)
     result = job(get_session(), **options)
     if save:
         result.write.parquet(save)

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +16,7 @@ COPIES_PER_TASK = 10_000
 
 def all_present(columns: Sequence[str]) -> Column:
     """Whether none of the columns is null. Unlike ``dropna``, this reaches the Parquet scan."""
-    return reduce(operator.and_, (F.col(name).isNotNull() for name in columns))
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
 
 
 def fill_blanks(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

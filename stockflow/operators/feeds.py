@@ -33,6 +33,13 @@ def picked_files(picks: DataFrame, report_files: DataFrame) -> DataFrame:
     return report_files.join(picks.select("report_id").distinct(), "report_id", "left_semi")
 
 
+def failed_downloads(picks: DataFrame, report_files: DataFrame) -> DataFrame:
+    """The picked reports whose file is not there, with the status of the download if there was one."""
+    downloads = report_files.select("report_id", "status", is_downloaded().alias("downloaded"))
+    wanted = picks.select("report_id").dropna().distinct().join(downloads, "report_id", "left")
+    return wanted.where(~F.col("downloaded").eqNullSafe(True)).drop("downloaded")
+
+
 def pick_outcomes(picks: DataFrame, saved_files: DataFrame) -> DataFrame:
     """Per poll, whether its report was saved, with the size and digest of the saved bytes."""
     digests = saved_files.select(

@@ -15,19 +15,24 @@ _SALTED_KEYS = 100
 _SIGHTINGS_OF_A_HOT_KEY = 40
 
 
-def join_on(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner, left, semi or anti join on ``keys`` in which null matches null.
+def join_on(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", where: str = "true"
+) -> DataFrame:
+    """An inner, left, semi or anti join on ``keys``, in which null matches null, and on ``where``.
 
     Adaptive execution can split a hot key of this join, because both sides come straight from a
     shuffle. A plain join to an aggregate on the same keys reuses the aggregate's partitioning and
     is never split.
     """
     renamed = {key: f"_other_{key}" for key in keys}
-    matches = F.expr(" AND ".join(f"`{key}` <=> `{twin}`" for key, twin in renamed.items()))
-    return rows.join(other.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+    matches = [f"`{key}` <=> `{twin}`" for key, twin in renamed.items()]
+    condition = F.expr(" AND ".join([*matches, f"({where})"]))
+    return rows.join(other.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", where: str = "true"
+) -> DataFrame:
     """:func:`join_on` for ``rows`` that come straight from a table and may be mostly copies.
 
     Copies compress so well that adaptive execution, which goes by bytes, can overlook them. Unless
@@ -37,11 +42,11 @@ def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str
     """
     hot_keys = [] if will_be_broadcast(other) else _hot_keys(rows, keys)
     if not hot_keys:
-        return join_on(rows, other, keys, how)
+        return join_on(rows, other, keys, how, where)
     parts = F.when(F.xxhash64(*keys).isin(hot_keys), shuffle_partitions(rows.sparkSession)).otherwise(1)
     divided = rows.withColumn("_salt", F.spark_partition_id() % parts)
     repeated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
-    return join_on(divided, repeated, [*keys, "_salt"], how).drop("_salt")
+    return join_on(divided, repeated, [*keys, "_salt"], how, where).drop("_salt")
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:

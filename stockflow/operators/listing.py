@@ -54,8 +54,7 @@ def taken_pages(order_pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame
     """The stored pages that count."""
     last_page = F.col("stop_page") - (F.col("stop_reason") != "short").cast("int")
     ends = run_stops(order_pages, page_size).select("run_id", last_page.alias("last_page"))
-    pages = salted_join(order_pages, ends, ["run_id"])
-    return pages.where(F.col("page").between(0, F.col("last_page"))).drop("last_page")
+    return salted_join(order_pages, ends, ["run_id"], "left_semi", where="page BETWEEN 0 AND last_page")
 
 
 def order_ids(order_pages: DataFrame, page_size: int = PAGE_SIZE, max_orders: int | None = None) -> DataFrame:

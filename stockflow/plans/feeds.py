@@ -16,11 +16,13 @@ def save_first_reports(feed_responses: DataFrame, report_files: DataFrame, outpu
     """Save the first report of every poll once, and return each poll's outcome.
 
     The files are kept byte for byte as rows of a table, which spares the storage millions of small
-    objects. The upsert takes ``output`` as its folder of reports.
+    objects. The upsert takes ``output`` as its folder of reports. Picked reports without a file are
+    listed in the output ``failed``.
     """
     with StoredTable(report_files.sparkSession, output).replace() as load:
         picks = load.write_output("picks", feeds.first_reports(feed_responses))
-        saved = load.write(feeds.picked_files(picks, report_files.where(is_downloaded())))
+        files = feeds.picked_files(picks, report_files.where(is_downloaded()))
+        saved = load.write(files, failed=feeds.failed_downloads(picks, report_files))
     return feeds.pick_outcomes(picks, saved)
 
 

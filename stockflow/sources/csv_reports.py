@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stockflow.sinks.tables import StoredTable
 from stockflow.sources import exports
+from stockflow.sources.folders import read_files
 
 READABLE = "readable"
 
@@ -30,20 +31,18 @@ _NEXT_FIELD = rf"\G,({_FIELD})"
 _QUOTED_FIELD = rf'\A"({_QUOTED_TEXT})"?+'
 
 
-def report_files(spark: SparkSession, source: DataFrame | str) -> DataFrame:
-    """Reports from a table, from the folder of a stored table, or from a folder of CSV files."""
+def report_files(spark: SparkSession, source: DataFrame | str, stream: bool = False) -> DataFrame:
+    """Reports from a table, from the folder of a stored table, or from a folder of CSV files.
+
+    With ``stream``, a folder of CSV files is watched for new ones.
+    """
     if isinstance(source, DataFrame):
         return source
     stored = StoredTable(spark, source)
     if stored.exists():
         return stored.read()
-    files = spark.read.load(str(source), "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.csv")
-    return files.select(
-        F.col("path").alias("report_id"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("fetched_at"),
-        F.lit(200).alias("status"),
-        F.col("content").alias("body"),
-    )
+    files = read_files(spark, source, "*.csv", stream)
+    return files.toDF("report_id", "fetched_at", "body").withColumn("status", F.lit(200))
 
 
 def is_downloaded() -> Column:
@@ -56,7 +55,7 @@ def file_outcomes(files: DataFrame) -> DataFrame:
     outcome = (
         F.when(~F.col("status").eqNullSafe(200), "failed")
         .when(F.col("body").isNull() | (F.length("body") == 0), "empty")
-        .when(~exports.has_headers("header", exports.ORDER_CSV), "missing_header")
+        .when(~exports.has_headers(exports.ORDER_CSV), "missing_header")
         .otherwise(READABLE)
     )
     return _with_header(files).select("report_id", "status", outcome.alias("outcome"))
@@ -70,8 +69,8 @@ def report_texts(files: DataFrame) -> DataFrame:
     """The data rows of the readable reports, numbered from 1, as text under the shared names."""
     readable = (
         _with_header(files.where(is_downloaded()))
-        .where(exports.has_headers("header", exports.ORDER_CSV))
-        .withColumn("positions", exports.header_positions("header", exports.ORDER_CSV))
+        .where(exports.has_headers(exports.ORDER_CSV))
+        .withColumn("positions", exports.header_positions(exports.ORDER_CSV))
     )
     records = readable.select(
         "report_id",

@@ -64,13 +64,14 @@ _READERS = {
 }
 
 
-def header_positions(header: Column | str, layout: Layout) -> Column:
-    """Where each header of the layout first stands, from 1; 0 for one that is missing."""
-    return F.array(*(F.array_position(header, text) for text in layout.values())).cast("array<int>")
+def header_positions(layout: Layout) -> Column:
+    """Where each of the layout's headers first stands in ``header``, from 1; 0 for one that is missing."""
+    positions = ", ".join(f"int(array_position(header, {text!r}))" for text in layout.values())
+    return F.expr(f"array({positions})")
 
 
-def has_headers(header: Column | str, layout: Layout) -> Column:
-    return F.coalesce(F.array_min(header_positions(header, layout)) > 0, F.lit(False))
+def has_headers(layout: Layout) -> Column:
+    return F.array_min(header_positions(layout)) > 0
 
 
 def name_cells(rows: DataFrame, layout: Layout, keep: Sequence[str]) -> DataFrame:

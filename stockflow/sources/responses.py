@@ -112,8 +112,10 @@ def batches_payload(columns: Sequence[str] = BATCH_LINE) -> Column:
 
     def flat(line: Column) -> Column:
         values = {name: _at(line, _LINE_PATHS[name]) for name in columns}
-        # The API counts goods that leave as negative.
-        return F.struct(*((F.abs(value) if name == "quantity" else value).alias(name) for name, value in values.items()))
+        if "quantity" in values:
+            # The API counts goods that leave as negative.
+            values["quantity"] = F.abs(values["quantity"])
+        return F.struct(*(value.alias(name) for name, value in values.items()))
 
     return _payload(
         f"BatchLines: array<struct<{_schema(map(_LINE_PATHS.get, columns))}>>",

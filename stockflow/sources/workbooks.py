@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.dates import date_in_path
 from stockflow.sources import exports, xlsx
+from stockflow.sources.folders import read_files
 
 # The unpacker travels with the task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(xlsx)
@@ -22,17 +23,17 @@ LAYOUTS = {
 }
 
 
-def workbook_files(spark: SparkSession, source: DataFrame | str, kind: str | None = None) -> DataFrame:
-    """Workbooks from a table, narrowed to ``kind``, or from a folder, all taken to be of ``kind``."""
+def workbook_files(
+    spark: SparkSession, source: DataFrame | str, kind: str | None = None, stream: bool = False
+) -> DataFrame:
+    """Workbooks from a table, narrowed to ``kind``, or from a folder, all taken to be of ``kind``.
+
+    With ``stream``, a folder is watched for new files.
+    """
     if isinstance(source, DataFrame):
         return source.where(F.col("kind") == kind) if kind else source
-    files = spark.read.load(str(source), "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.xlsx")
-    return files.select(
-        F.col("path").alias("file_path"),
-        F.lit(kind or "other").alias("kind"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        F.col("content").alias("file_bytes"),
-    )
+    files = read_files(spark, source, "*.xlsx", stream)
+    return files.toDF("file_path", "modified_at", "file_bytes").withColumn("kind", F.lit(kind or "other"))
 
 
 def first_sheets(workbooks: DataFrame) -> DataFrame:
@@ -51,7 +52,7 @@ def _outcome() -> Column:
         .when(F.col("epoch_1904"), "epoch_1904")
     )
     for kind, layout in LAYOUTS.items():
-        incomplete = (F.col("kind") == kind) & ~exports.has_headers("header", layout)
+        incomplete = (F.col("kind") == kind) & ~exports.has_headers(layout)
         outcome = outcome.when(incomplete, "missing_header")
     return outcome.otherwise(ACCEPTED)
 
@@ -85,7 +86,7 @@ def sheet_texts(sheets: DataFrame, kind: str) -> DataFrame:
     layout = LAYOUTS[kind]
     rows = (
         sheets.where((F.col("outcome") == ACCEPTED) & (F.col("kind") == kind))
-        .withColumn("positions", exports.header_positions("header", layout))
+        .withColumn("positions", exports.header_positions(layout))
         .select("file_path", "positions", F.inline("rows"))
     )
     return exports.name_cells(rows, layout, keep=["file_path", "row_no"])

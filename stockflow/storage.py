@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -65,7 +66,10 @@ def shared_root(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
     """The caller's output folder, or else a new one for this run on the shared storage."""
-    return output or NewFolder(spark, shared_root(spark), job).path
+    if not output:
+        output = NewFolder(spark, shared_root(spark), job).path
+        logging.getLogger(__name__).info("No output folder was given; writing to %s", output)
+    return output
 
 
 def stage(rows: DataFrame) -> DataFrame:

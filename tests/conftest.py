@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -14,6 +15,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.ui.retainedExecutions": "10",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.driver.memory": "3g",
     }
     session = get_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -35,6 +38,29 @@ def configure(spark):
         spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+@pytest.fixture(scope="session")
+def finished_cases():
+    return {}
+
+
+@pytest.fixture
+def side_by_side(request, finished_cases):
+    """Give ``run(name)`` for this case, having run it for all selected cases of the test at once.
+
+    On small tables a job mostly waits, so several at a time take little longer than one.
+    """
+
+    def result(run):
+        test = request.function
+        if test not in finished_cases:
+            names = [item.callspec.params["name"] for item in request.session.items if item.function is test]
+            with ThreadPoolExecutor(4) as pool:
+                finished_cases[test] = {name: pool.submit(run, name) for name in names}
+        return finished_cases[test][request.getfixturevalue("name")].result()
+
+    return result
+
+
 @pytest.fixture(scope="session")
 def data_root():
     return Path(os.environ["TEST_DATA_DIR"])

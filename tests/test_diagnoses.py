@@ -39,8 +39,9 @@ def test_planted_faults_are_told_apart(spark, land):
         "scrapped": [50, 50, 50, None, None],
         "found": [50, 50, 51, 51, 51],
     }
+    snapshots = [row for batch, days in counted.items() for row in levels(batch, *days)]
     folder = land(
-        stock_snapshots=[row for batch, days in [*counted.items(), ("doubled", [None, 50])] for row in levels(batch, *days)],
+        stock_snapshots=snapshots + levels("doubled", None, 50),
         inbound_lines=[{"sku": "007", "batch": batch} for batch in counted],
         order_lines=[
             shipment("sound", 1, 5),
@@ -119,5 +120,5 @@ def test_hidden_batches_are_found_again(spark, sample_dir):
     documents = data.table("order_batches")
     for evidence, accuracy in ((documents, 0.95), (documents.limit(0), 0.85)):
         inferred = infer_batches(inbound, masked, returned, data.snapshots(), evidence, data.products()).collect()
-        hits = [row.inferred_batch in truth[row.order_no, row.sku] for row in inferred if (row.order_no, row.sku) in truth]
+        hits = [row.inferred_batch in truth[item] for row in inferred if (item := (row.order_no, row.sku)) in truth]
         assert len(hits) > 500 and sum(hits) / len(hits) > accuracy

@@ -68,8 +68,8 @@ def test_forecast_actuals_and_baseline(spark, folder):
 
 def test_forecast_beats_the_baseline_without_seeing_the_future(spark, large_dir):
     rows = orders.demand_forecast(spark, large_dir).collect()
-    model, baseline = (sum(abs(row[name] - row.actual_qty) for row in rows) for name in ("forecast_qty", "baseline_qty"))
-    assert model < baseline
+    error = sum(abs(row.forecast_qty - row.actual_qty) for row in rows)
+    assert error < sum(abs(row.baseline_qty - row.actual_qty) for row in rows)
 
     training = Period(date(2024, 1, 1), date(2024, 6, 2))
     blind = forecast(Warehouse(spark, large_dir).order_lines().where(F.col("order_date") <= training.end), training)
@@ -83,7 +83,7 @@ def test_forecast_learns_a_weekly_pattern(spark, land):
         for day in range(182)
         for _ in range(lines_per_weekday[day % 7])
     ])
-    rows = orders.demand_forecast(spark, folder, first_day="2024-01-03", last_day="2024-05-30", horizon_days=10).collect()
+    rows = orders.demand_forecast(spark, folder, "2024-01-03", "2024-05-30", horizon_days=10).collect()
     assert len(rows) == 10
     assert [row.forecast_qty for row in rows] == pytest.approx([row.actual_qty for row in rows])
 

@@ -40,11 +40,12 @@ def test_chains_that_are_long_interleaved_and_joining(spark, configure, rows_per
 
 
 def test_recipient_groups_match_a_search_over_all_orders(spark, data_dir):
-    contacts = "SELECT request_key, email, country, postal_code, house_number, house_number_addition FROM current_orders"
+    columns = "request_key, email, country, postal_code, house_number, house_number_addition"
     edges = []
-    for order_no, email, *parts in run_sql(data_dir, contacts)[1]:
+    for order_no, email, *parts in run_sql(data_dir, f"SELECT {columns} FROM current_orders")[1]:
         email, address = (email or "").strip(" ").lower(), [(part or "").replace(" ", "").upper() for part in parts]
-        edges += [(order_no, (email,) if email else order_no), (order_no, tuple(address) if all(address[:3]) else order_no)]
+        edges.append((order_no, (email,) if email else order_no))
+        edges.append((order_no, tuple(address) if all(address[:3]) else order_no))
     groups = [[node for node in members if isinstance(node, str)] for members in by_hand.components(edges)]
     expected = [(order_no, min(group), len(group)) for group in groups for order_no in group]
     assert bag(recipient_groups(spark, data_dir)) == bag(expected)

@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 from datetime import date
+from itertools import zip_longest
 
 import pytest
 
@@ -61,7 +62,10 @@ def test_allocation_matches_handing_out_single_units(spark, sliced):
     wanted = {"short": 60, "ample": 20, "absent": 3}
     demand, supply = queue("order ", wanted), queue("batch ", {"short": 30, "ample": 50, "unwanted": 3})
     handed_out = Counter(
-        (product, *pair) for product in wanted for pair in zip(units(demand, product), units(supply, product) + [None] * 999)
+        (product, order_no, batch)
+        for product in wanted
+        for order_no, batch in zip_longest(units(demand, product), units(supply, product))
+        if order_no
     )
     allocations = allocate(
         spark.createDataFrame(demand, "product string, order_no string, qty bigint, order_date date"),

@@ -24,8 +24,9 @@ def whole_plans(configure):
 
 
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if ".steps." not in job.__module__])
-def test_empty_tables_give_an_empty_result(spark, land, name):
-    rows = JOBS[name](spark, land()).collect()
+def test_empty_tables_give_an_empty_result(spark, land, side_by_side, name):
+    folder = land()
+    rows = side_by_side(lambda name: JOBS[name](spark, folder).collect())
     assert rows == ([("total", None, None, 0, 0, 0, 0)] if name == "movement_rollup" else [])
 
 

@@ -96,7 +96,8 @@ def test_tabs_are_sorted_and_a_rerun_leaves_no_old_rows(spark, land, output, tmp
 
 def test_sales_without_a_batch_can_be_kept(spark, land):
     folder = land(workbooks=[workbook("a", "sales", [order_line(batch=None)])], report_routes=ROUTES)
-    assert reports.sales_report(spark, folder, keep_null_keys=True).collect() == [("Tonic 50/50", "007", "Tonic", None, 1)]
+    rows = reports.sales_report(spark, folder, keep_null_keys=True)
+    assert rows.collect() == [("Tonic 50/50", "007", "Tonic", None, 1)]
 
 
 def test_a_large_tab_is_written_in_ordered_parts(spark, configure, land, output):

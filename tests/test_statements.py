@@ -20,13 +20,13 @@ def assert_matches_statement(spark, name, folder):
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    assert_matches_statement(spark, name, awkward_dir)
+def test_on_awkward_tables(spark, awkward_dir, side_by_side, name):
+    side_by_side(lambda name: assert_matches_statement(spark, name, awkward_dir))
 
 
 @pytest.mark.parametrize("name", [name for name in STATEMENTS if ".steps." not in JOBS[name].__module__])
-def test_on_sample_tables(spark, sample_dir, name):
-    assert_matches_statement(spark, name, sample_dir)
+def test_on_sample_tables(spark, sample_dir, side_by_side, name):
+    side_by_side(lambda name: assert_matches_statement(spark, name, sample_dir))
 
 
 @pytest.mark.parametrize("name", [

@@ -16,8 +16,10 @@ def counts(moment, *rows):
 @pytest.fixture
 def week(land):
     return land(stock_snapshots=[
-        *counts(MONDAY, ("A", "1", 10), ("A", "2", 5), ("B", None, 4), ("D", "1", None), ("E", "1", 10), ("E", "1", 12)),
-        *counts(SUNDAY, ("A", "1", 7), ("B", None, 6), ("C", "1", 3), ("D", "1", 2), ("E", "1", 7), ("E", "1", 7)),
+        *counts(MONDAY, ("A", "1", 10), ("A", "2", 5), ("B", None, 4), ("D", "1", None)),
+        *counts(SUNDAY, ("A", "1", 7), ("B", None, 6), ("C", "1", 3), ("D", "1", 2)),
+        *counts(MONDAY, ("E", "1", 10), ("E", "1", 12)),
+        *counts(SUNDAY, ("E", "1", 7), ("E", "1", 7)),
         *counts(datetime(2024, 6, 24), ("A", "1", 99)),
         *counts(None, ("A", "1", 99)),
     ])

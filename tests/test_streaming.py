@@ -4,8 +4,9 @@ from pathlib import Path
 import pytest
 
 from stockflow.operators.feeds import inbound_records
-from stockflow.streaming import jobs, tables
+from stockflow.sources.csv_reports import report_files
 from stockflow.sources.warehouse import WarehouseStreams
+from stockflow.streaming import jobs, tables
 from stockflow.streaming.live_table import LiveTable
 from tests.support.files import order_line, report, response
 from tests.support.tables import bag, read_table
@@ -69,6 +70,14 @@ def test_unreadable_files_are_set_aside_once(spark, land, output):
     assert tables.OrderLines(spark, output).side_output("rejected").collect() == [("R2", 500, "failed")]
 
 
+def test_a_watched_folder_of_reports(spark, output, tmp_path):
+    drop, table = tmp_path / "drop", tables.OrderLines(spark, output)
+    drop.mkdir()
+    for qty in (1, 2):
+        (drop / f"report {qty}.csv").write_bytes(report("", [order_line(qty=qty)])["body"])
+        assert table.catch_up(report_files(spark, str(drop), stream=True)).select("qty").collect() == [(qty,)]
+
+
 def test_a_table_in_which_nothing_has_landed_yet(spark, tmp_path):
     (tmp_path / "stock_snapshots.parquet").mkdir()
     assert jobs.stream_latest_stock(spark, str(tmp_path)).isEmpty()

@@ -48,7 +48,8 @@ def test_where_a_listing_stops(spark, listings, output):
 
 def test_the_cap_can_cut_a_page(spark, listings):
     ids = trace.collect_order_ids(spark, listings, page_size=3, max_orders=4).where("run_id IN (0, 6)")
-    assert bag(ids.drop("order_id")) == bag([(0, 0, 0), (0, 0, 1), (0, 0, 2), (0, 1, 0), *((6, 0, n) for n in range(4))])
+    over_two_pages = [(0, 0, 0), (0, 0, 1), (0, 0, 2), (0, 1, 0)]
+    assert bag(ids.drop("order_id")) == bag(over_two_pages + [(6, 0, pos) for pos in range(4)])
 
 
 @pytest.fixture
@@ -124,6 +125,7 @@ def test_a_picked_report_is_saved_once_and_unchanged(spark, land, output):
     assert [poll.outcome for poll in polls] == ["saved", "saved", "download_failed", "no_report", "no_report"]
     assert (polls[0].byte_count, polls[0].sha256) == (len(body), hashlib.sha256(body).hexdigest())
     assert StoredTable(spark, output).read().select("report_id", "body").collect() == [("R1", body)]
+    assert StoredTable(spark, output).read("failed").collect() == [("R2", 200)]
 
 
 def test_inbound_ids_must_be_integers_after_the_cursor(spark, land, output):

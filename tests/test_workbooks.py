@@ -110,7 +110,9 @@ def test_audit_matches_a_second_reader(spark, data_dir):
     for file, outcome, _, rows in by_hand.judged_workbooks(data_dir):
         path, day = file["file_path"], re.search(r"\d{4}-\d\d-\d\d", file["file_path"])
         counts = len(rows), sum(line["bad_cells"] for line in lines if line["file_path"] == path)
-        expected.append((path, file["kind"], day and day[0], outcome, *(counts if outcome == "accepted" else [None] * 2)))
+        if outcome != "accepted":
+            counts = None, None
+        expected.append((path, file["kind"], day and day[0], outcome, *counts))
     assert bag(intake.workbook_intake_audit(spark, data_dir)) == bag(expected)
 
 
