@@ -57,14 +57,16 @@ def array_elements(body: Column) -> Column:
 def filled_object(body: Column, fields: str, shape: Callable[[Column], Column] = lambda struct: struct) -> Column:
     """The ``shape`` of a well-formed, non-empty object, read as a struct of ``fields``; otherwise null.
 
-    A field that is absent or of another type is null. Only a body that does not fit the schema
-    is parsed a second time, to tell a wrong type from broken syntax.
+    A body that fits the schema is parsed once. Only the others are checked for their syntax and
+    then read value by value, so that one value of the wrong type does not void those around it.
     """
 
-    def checked(parsed: Column) -> Column:
-        sound = parsed["misfit"].isNull() | is_well_formed(body)
-        return F.when(sound & (F.size(parsed["values"]) == 2), shape(parsed["values"][0]))
+    def read(parsed: Column) -> Column:
+        value = _only_value(parsed["values"])
+        salvaged = F.coalesce(F.try_variant_get(F.try_parse_json(body), "$", f"struct<{fields}>"), value)
+        return F.when(parsed["misfit"].isNull(), value).when(is_well_formed(body), salvaged)
 
     envelope = F.concat(F.lit('{"values":'), _enclosed(body), F.lit("}"))
     parsed = F.from_json(envelope, f"values array<struct<{fields}>>, misfit string", _STRICT)
-    return F.when(body.rlike(_OPENS_FILLED_OBJECT), _once(parsed, checked))
+    document = F.when(body.rlike(_OPENS_FILLED_OBJECT), _once(parsed, read))
+    return _once(document, lambda struct: F.when(struct.isNotNull(), shape(struct)))

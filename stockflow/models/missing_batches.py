@@ -68,13 +68,13 @@ def infer_batches(
         "stock_on_hand": (dated(snapshots).withColumnRenamed("snapshot_date", "move_date"), ["product", "move_date"]),
     }
     tracked = inbound_lines.where(~lacks_batch).select("sku", F.lit(True).alias("tracked")).distinct()
-    judged = join_on(lines, tracked, ["sku"], "left")
+    weighed = join_on(lines, tracked, ["sku"], "left")
     for kind, (candidates, keys) in evidence.items():
-        judged = join_on(judged, _heaviest(kind, candidates.where(~lacks_batch), keys), keys, "left")
+        weighed = join_on(weighed, _heaviest(kind, candidates.where(~lacks_batch), keys), keys, "left")
 
     choice = F.coalesce(*evidence)
     untracked = F.col("sku").isNotNull() & F.isnull("tracked")
-    verdicts = judged.select(
+    verdicts = weighed.select(
         "source",
         "order_no",
         "move_date",

@@ -53,9 +53,9 @@ def _rules() -> dict[str, Column]:
 def validate(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The sound lines, and the other lines with the ``reasons`` why they are not."""
     reasons = F.concat_ws(",", *(F.when(broken, name) for name, broken in _rules().items()))
-    judged = lines.withColumn("reasons", reasons)
+    checked = lines.withColumn("reasons", reasons)
     sound = F.col("reasons") == ""
-    return judged.where(sound).drop("reasons"), judged.where(~sound)
+    return checked.where(sound).drop("reasons"), checked.where(~sound)
 
 
 def line_history(report_lines: DataFrame) -> DataFrame:

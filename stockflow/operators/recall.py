@@ -15,7 +15,7 @@ from stockflow.functions.text import address_key, recipient
 from stockflow.operators.cleaning import all_present
 from stockflow.operators.graph import connected_components
 from stockflow.operators.joins import join_on, salted_join
-from stockflow.operators.trace import documented_batches, documented_lines, documented_orders
+from stockflow.operators.trace import documented_batches, documented_lines, documented_orders, responses_for
 from stockflow.schemas import BATCH_KEY
 from stockflow.sources.responses import ADDRESS
 from stockflow.storage import stage
@@ -45,8 +45,9 @@ def recall_list(recalled: DataFrame, order_batches: DataFrame, order_docs: DataF
     received = (
         documented_lines(order_batches).groupBy("order_no", *BATCH_KEY).agg(total("quantity").alias("quantity"))
     )
-    affected = join_on(received, recalled, BATCH_KEY)
-    contacts = affected.join(documented_orders(order_docs, ADDRESS), "order_no", "left")
+    affected = stage(join_on(received, recalled, BATCH_KEY))
+    (their_docs,) = responses_for(affected.select("order_no"), order_docs)
+    contacts = affected.join(documented_orders(their_docs, ADDRESS), "order_no", "left")
     return contacts.select(*BATCH_KEY, "order_no", *notes, "quantity", *ADDRESS)
 
 

@@ -33,18 +33,25 @@ def received_within(received: Column, since: Day | None, until: Day | None) -> C
 
 
 def orders_received(order_docs: DataFrame, since: Day, until: Day) -> DataFrame:
-    """The flat current documents of the orders received in a period."""
-    return responses.current_orders(order_docs).where(received_within(F.col("ordered"), since, until))
+    """The flat current documents of the orders received in a period.
+
+    A response from outside the period can still outdate one from inside, so it is not dropped
+    early. It crosses the shuffle without its fields.
+    """
+    inside = F.when(received_within(F.col("payload.ordered"), since, until), F.col("payload")).alias("order")
+    decoded = responses.decoded(order_docs, responses.order_payload())
+    current = responses.per_request(decoded.withColumn("payload", F.when(F.isnotnull("payload"), F.struct(inside))))
+    return current.where(F.isnotnull("payload.order")).select("request_key", "payload.order.*")
 
 
-def responses_for(listed: DataFrame, *tables: DataFrame, max_ids: int = 2_000_000) -> Sequence[DataFrame]:
-    """Narrow response tables to a short listing, so that it does not cost decoding the whole history.
+def responses_for(ids: DataFrame, *tables: DataFrame, max_ids: int = 2_000_000) -> Sequence[DataFrame]:
+    """Narrow response tables to a short column of order ids, to spare decoding the whole history.
 
-    At most ``max_ids`` hashes of eight bytes are broadcast. A longer listing leaves the tables whole.
+    At most ``max_ids`` hashes of eight bytes are broadcast. More ids leave the tables whole.
     """
-    if listed.count() > max_ids:
+    if ids.count() > max_ids:
         return tables
-    wanted = F.broadcast(listed.select(F.xxhash64("order_id").alias("wanted")))
+    wanted = F.broadcast(ids.select(F.xxhash64(*ids.columns).alias("wanted")))
     return [table.join(wanted, F.xxhash64("request_key") == F.col("wanted"), "left_semi") for table in tables]
 
 

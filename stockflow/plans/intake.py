@@ -23,22 +23,22 @@ def scan_workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def workbook_intake_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Judge every workbook, and list the ones that cannot be used in the output ``rejected``."""
+    """Check every workbook, and list the ones that cannot be used in the output ``rejected``."""
     with staged(workbooks.first_sheets(Warehouse(spark, data_dir).table("workbooks"))) as sheets:
         audit = intake.workbook_audit(sheets)
         return _publish_audit(audit, workbooks.ACCEPTED, output_folder(spark, output, "workbook_audit"))
 
 
 def scan_report_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the typed lines of the CSV reports, and list unreadable files in the output ``rejected``."""
+    """Give the typed lines of the CSV reports, and list unreadable files in the output ``rejected``."""
     files = Warehouse(spark, data_dir).table("report_files")
     with StoredTable(spark, output_folder(spark, output, "report_lines")).replace() as load:
-        lines = csv_reports.report_lines(files).drop("fetched_at")
-        return load.write(lines, rejected=csv_reports.rejected_files(files))
+        load.write_output("rejected", csv_reports.rejected_files(files))
+    return csv_reports.report_lines(files).drop("fetched_at")
 
 
 def report_file_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Judge every CSV report, and list the ones that cannot be read in the output ``rejected``."""
+    """Check every CSV report, and list the ones that cannot be read in the output ``rejected``."""
     audit = intake.report_audit(Warehouse(spark, data_dir).table("report_files"))
     return _publish_audit(audit, csv_reports.READABLE, output_folder(spark, output, "report_audit"))
 

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH outcomes AS (
     SELECT date_trunc('month', ship_date)::DATE AS month, sku, qty, CASE
         WHEN NOT EXISTS (SELECT 1 FROM current_orders WHERE request_key = order_no) THEN 'no_order'
         WHEN NOT EXISTS (SELECT 1 FROM current_batches WHERE request_key = order_no) THEN 'no_batches'
@@ -10,4 +10,4 @@ WITH judged AS (
         ELSE 'traced' END AS outcome
     FROM plain_order_lines l WHERE ship_date IS NOT NULL
 )
-SELECT month, sku, outcome, count(*) AS line_count, coalesce(sum(qty), 0)::BIGINT AS qty FROM judged GROUP BY 1, 2, 3
+SELECT month, sku, outcome, count(*) AS line_count, coalesce(sum(qty), 0)::BIGINT AS qty FROM outcomes GROUP BY 1, 2, 3

@@ -73,7 +73,8 @@ def sink_report_tabs(spark: SparkSession, data_dir: str, output: str | None = No
     """Write the routed sales totals as tabs, and give the contents page."""
     routes = Warehouse(spark, data_dir).routes().where(F.col("report") == "sales")
     with StoredTable(spark, output_folder(spark, output, "sales_tabs")).replace() as load:
-        return write_tabs(load, load.write(route_products(spark, data_dir)), routes, reports.SALES_GROUP)
+        contents = write_tabs(load, load.write(route_products(spark, data_dir)), routes, reports.SALES_GROUP)
+    return contents.drop("folder")
 
 
 def _returns(data: Warehouse) -> DataFrame:

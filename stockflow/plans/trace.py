@@ -69,7 +69,8 @@ def load_new_runs(
             return False
         with staged(listing.order_ids(pending).select("run_id", "order_id")) as ids, table.append() as load:
             load.write_output("runs", pending.select("run_id", F.lit(sitting).alias("sitting")).distinct())
-            _write_trace(load, ids, *trace.responses_for(ids, order_docs, order_batches), products, tags=["run_id"])
+            documents = trace.responses_for(ids.select("order_id"), order_docs, order_batches)
+            _write_trace(load, ids, *documents, products, tags=["run_id"])
     return True
 
 

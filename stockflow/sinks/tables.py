@@ -21,7 +21,7 @@ from contextlib import AbstractContextManager, contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from stockflow.storage import Folder, NewFolder
+from stockflow.storage import Folder, NewFolder, literal, store
 
 ROWS = "rows"
 
@@ -43,8 +43,7 @@ class Load(NewFolder):
 
     def write_output(self, name: str, rows: DataFrame) -> DataFrame:
         """Store one output and return it as stored."""
-        rows.write.parquet(self / name)
-        return self.spark.read.schema(rows.schema).parquet(self / name)
+        return store(rows, self / name)
 
 
 class Loads:
@@ -75,7 +74,7 @@ class Loads:
     def read_loads(self, names: list[str], output: str) -> DataFrame:
         if not names:
             raise FileNotFoundError(f"Nothing has been published in {self.path}")
-        return self.spark.read.parquet(*(f"{self.path}/{name}/{output}" for name in names))
+        return self.spark.read.parquet(*(literal(f"{self.path}/{name}/{output}") for name in names))
 
 
 class StoredTable(Loads):

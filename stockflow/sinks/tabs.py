@@ -20,13 +20,17 @@ _TAB_KEY = ["report", "tab"]
 def write_tabs(
     load: Load, rows: DataFrame, routes: DataFrame, order: list[str], rows_per_file: int = 1_000_000
 ) -> DataFrame:
-    """Write ``tabs/report=<report>/tab=<tab>/`` for every route, and return the contents page.
+    """Write a folder under ``tabs`` for every route, and return the contents page that names them.
 
     Each tab is one file, with only the header if it has no rows. If a tab has more than
     ``rows_per_file``, the report is cut into ranges that are written side by side instead. Either
     way a tab's files, taken by name, hold its rows in ``order``.
     """
-    contents = load.write_output(CONTENTS, _contents(rows, routes))
+    folders = {name: _folder_name(name) for name in _TAB_KEY}
+    path = F.format_string("report=%s/tab=%s", *folders.values())
+    contents = load.write_output(CONTENTS, _contents(rows, routes).withColumn("folder", path))
+
+    rows = rows.withColumns(folders)
     if contents.where(F.col("row_count") > rows_per_file).isEmpty():
         cores = rows.sparkSession.sparkContext.defaultParallelism
         ordered = rows.repartition(cores, *_TAB_KEY).sortWithinPartitions(*_TAB_KEY, *order)
@@ -34,9 +38,9 @@ def write_tabs(
         ordered = in_tab_order(rows, order)
     ordered.write.partitionBy(*_TAB_KEY).csv(load / TABS, header=True, **CSV_OPTIONS)
 
-    columns = [name for name in rows.columns if name not in _TAB_KEY]
-    headers = contents.where(F.col("row_count") == 0).select(*_TAB_KEY, *map(_own_name, columns))
-    headers.write.partitionBy(*_TAB_KEY).csv(load / TABS, mode="append", **CSV_OPTIONS)
+    header = {name: F.lit(name) for name in rows.columns if name not in _TAB_KEY}
+    empty_tabs = contents.where(F.col("row_count") == 0).select(_TAB_KEY).withColumns(folders | header)
+    empty_tabs.write.partitionBy(*_TAB_KEY).csv(load / TABS, mode="append", **CSV_OPTIONS)
     return contents
 
 
@@ -54,5 +58,9 @@ def _contents(rows: DataFrame, routes: DataFrame) -> DataFrame:
     )
 
 
-def _own_name(column: str) -> Column:
-    return F.lit(column).alias(column)
+def _folder_name(column: str) -> Column:
+    """A name in ASCII, since a JVM without a UTF-8 locale cannot create any other.
+
+    This is URL encoding with ``~`` for ``%``, which Spark would escape a second time.
+    """
+    return F.replace(F.translate(F.url_encode(column), "%+", "~ "), F.lit("*"), F.lit("~2A"))

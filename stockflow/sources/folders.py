@@ -5,11 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockflow.storage import literal
+
+# By default a stream passes over files stamped a week before the newest one, such as late copies.
+ANY_AGE = "36500d"
+
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def read_files(spark: SparkSession, folder: str, pattern: str, stream: bool = False) -> DataFrame:
     """``path``, ``modified_at`` and ``content`` of the matching files in and below a folder."""
     reader = (spark.readStream if stream else spark.read).format("binaryFile").schema(_FILE_SCHEMA)
-    files = reader.load(str(folder), recursiveFileLookup=True, pathGlobFilter=pattern)
+    files = reader.load(literal(folder), recursiveFileLookup=True, pathGlobFilter=pattern, maxFileAge=ANY_AGE)
     return files.select("path", F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"), "content")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +10,8 @@ from pyspark.sql import functions as F
 from stockflow.functions.dates import Period, serial_to_date, serial_within
 from stockflow.schemas import ENCODED_TABLES, TABLES
 from stockflow.sizes import estimated_bytes
+from stockflow.sources.folders import ANY_AGE
+from stockflow.storage import Folder, literal
 
 _BYTES_WORTH_A_TASK = 96 << 10
 _BYTES_SPLIT_BY_SPARK = 4 << 20
@@ -28,7 +29,7 @@ class Warehouse:
     folder: str
 
     def table(self, name: str) -> DataFrame:
-        rows = self.spark.read.schema(TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
+        rows = self.spark.read.schema(TABLES[name]).parquet(literal(f"{self.folder}/{name}.parquet"))
         return spread(rows) if name in ENCODED_TABLES else rows
 
     def order_lines(self, shipped: Period | None = None) -> DataFrame:
@@ -75,10 +76,11 @@ class WarehouseStreams(Warehouse):
     files_per_batch: int = 10_000
 
     def table(self, name: str) -> DataFrame:
-        # A file stream takes a folder or a pattern. Braces make a pattern that fits a single file too.
-        folder = re.sub(r"[*?\[\]{}]", r"\\\g<0>", str(self.folder))
+        if not Folder(self.spark, f"{self.folder}/{name}.parquet").exists():
+            raise FileNotFoundError(f"There is no table {name} in {self.folder}")
         reader = self.spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(f"{folder}/{{{name}.parquet}}")
+        # A file stream takes a folder or a pattern. Braces make a pattern that fits a single file too.
+        return reader.option("maxFileAge", ANY_AGE).parquet(f"{literal(self.folder)}/{{{name}.parquet}}")
 
 
 def spread(scan: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Unpack workbooks inside Spark tasks. Spark has no reader for this format.
 
 Only the text of the first sheet is taken out. Styles are never opened, so broken ones do no harm
-and dates stay serials. Judging the file and typing its cells is left to Spark.
+and dates stay serials. Checking the file and typing its cells is left to Spark.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ import io
 import lzma
 import posixpath
 import string
+import struct
 import zipfile
 import zlib
 from collections.abc import Iterator
@@ -42,7 +43,7 @@ _LAST_COLUMN = 16_384
 
 # What the standard library raises on damaged archives and XML.
 _DAMAGE = (
-    zipfile.BadZipFile, zlib.error, lzma.LZMAError, ElementTree.ParseError,
+    zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, ElementTree.ParseError,
     EOFError, LookupError, OSError, OverflowError, RuntimeError, ValueError,
 )
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -24,9 +25,12 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def exists(self) -> bool:
+        return self._fs.exists(self._location)
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""
-        if not self._fs.exists(self._location):
+        if not self.exists():
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._location))
 
@@ -49,6 +53,17 @@ class NewFolder(Folder):
         self._fs.deleteOnExit(self._location)
 
 
+def literal(path: str) -> str:
+    """Escape a path for Spark's readers, which take it as a pattern."""
+    return re.sub(r"[*?\[\]{}]", r"\\\g<0>", str(path))
+
+
+def store(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows to a Parquet folder that does not exist yet, and return them as stored."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal(path))
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -79,7 +94,7 @@ def stage(rows: DataFrame) -> DataFrame:
     """
     folder = NewFolder(rows.sparkSession, shared_root(rows.sparkSession), "stage")
     try:
-        return _stored(rows, folder)
+        return store(rows, folder.path)
     finally:
         folder.remove_on_exit()
 
@@ -89,11 +104,6 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`stage`, but the copy is removed when the block ends, however it ends."""
     folder = NewFolder(rows.sparkSession, shared_root(rows.sparkSession), "stage")
     try:
-        yield _stored(rows, folder)
+        yield store(rows, folder.path)
     finally:
         folder.remove()
-
-
-def _stored(rows: DataFrame, folder: Folder) -> DataFrame:
-    rows.write.parquet(folder.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.functions.quantities import total
@@ -33,8 +33,8 @@ class OrderLines(LiveTable):
         load.write(self.fold(self.digest(arrivals)), rejected=csv_reports.rejected_files(arrivals))
 
     def digest(self, arrivals: DataFrame) -> DataFrame:
-        def values(names: list[str]):
-            return (F.sum(name).alias(name) if name == "qty" else F.max(name).alias(name) for name in names)
+        def values(names: list[str]) -> list[Column]:
+            return [(F.sum(name) if name == "qty" else F.max(name)).alias(name) for name in names]
 
         return (
             csv_reports.report_lines(spread(arrivals))
@@ -153,7 +153,7 @@ class LatestStock(LiveTable):
         return levels.withColumn("age", age).where(F.col("age") <= 2)
 
     def present(self, rows: DataFrame) -> DataFrame:
-        def at_age(age: int, column: str):
+        def at_age(age: int, column: str) -> Column:
             return F.max(F.when(F.col("age") == age, F.col(column)))
 
         levels = rows.groupBy(*STOCK_KEY).agg(

@@ -40,10 +40,10 @@ def open_workbook(content):
 
 
 @cache
-def judged_workbooks(folder):
+def opened_workbooks(folder):
     """(file, outcome, header, rows) for every workbook in a data folder."""
 
-    def judge(file):
+    def inspect(file):
         if not re.search(r"\d{4}-\d\d-\d\d", file["file_path"]):
             return "no_date", {}, {}
         try:
@@ -57,7 +57,7 @@ def judged_workbooks(folder):
             return "missing_header", {}, {}
         return "accepted", header, rows
 
-    return [(file, *judge(file)) for file in read_table(folder, "workbooks")]
+    return [(file, *inspect(file)) for file in read_table(folder, "workbooks")]
 
 
 def read_cell(name, text):
@@ -83,7 +83,7 @@ def read_line(layout, header, cells):
 def workbook_lines(folder, kind):
     return [
         read_line(LAYOUTS[kind], header, cells) | {"file_path": file["file_path"], "row_no": row_no}
-        for file, _, header, rows in judged_workbooks(folder)
+        for file, _, header, rows in opened_workbooks(folder)
         if file["kind"] == kind
         for row_no, cells in rows.items()
     ]

@@ -104,19 +104,20 @@ def test_json_checks_agree_with_a_strict_parser(spark):
         return True, filled, filled, len(value) if isinstance(value, list) else None
 
     body = F.col("body")
-    judged = spark.createDataFrame([(text,) for text in bodies], "body string").select(
+    checked = spark.createDataFrame([(text,) for text in bodies], "body string").select(
         body,
         strict_json.is_well_formed(body),
         strict_json.is_filled_object(body),
         strict_json.filled_object(body, "a: struct<b: string>, n: bigint").isNotNull(),
         F.array_size(strict_json.array_elements(body)),
     )
-    assert [row for row in map(tuple, judged.collect()) if row[1:] != verdicts(row[0])] == []
+    assert [row for row in map(tuple, checked.collect()) if row[1:] != verdicts(row[0])] == []
 
 
-def test_a_field_of_the_wrong_type_leaves_the_others(spark):
-    check(spark, lambda body: strict_json.filled_object(body, "a: struct<b: string>, n: bigint"), "string", [
-        ('{"a":[],"n":2}', (None, 2)),
-        ('{"n":"x","a":{"b":"y"}}', (("y",), None)),
+def test_a_value_of_the_wrong_type_leaves_the_others(spark):
+    check(spark, lambda body: strict_json.filled_object(body, "a: array<struct<b: string>>, n: bigint"), "string", [
+        ('{"a":{},"n":2}', (None, 2)),
+        ('{"n":"x","a":[{"b":"y"}]}', ([("y",)], None)),
+        ('{"a":[{"b":"x"},5,{"b":"y"}],"n":-2.0}', ([("x",), None, ("y",)], -2)),
         ('{"other":1}', (None, None)),
     ])

@@ -1,6 +1,5 @@
 import csv
 from pathlib import Path
-from urllib.parse import unquote
 
 from stockflow.functions.text import RESTOCK_MARKER
 from stockflow.operators.reports import INBOUND_GROUP, RETURNS_GROUP, SALES_GROUP
@@ -23,12 +22,15 @@ HEADER = ["sku", "description", "batch", "qty"]
 
 def read_tabs(spark, output, report="sales"):
     """Tab name -> its header and then the rows of its files, taken by name."""
-    (location,) = StoredTable(spark, output).locations("tabs")
+    published = StoredTable(spark, output)
+    (location,) = published.locations("tabs")
     tabs = {}
-    for file in sorted(Path(location).glob(f"report={report}/tab=*/*.csv")):
-        with file.open(encoding="utf-8", newline="") as text:
-            header, *rows = csv.reader(text)
-        tabs.setdefault(unquote(file.parent.name.removeprefix("tab=")), [header]).extend(rows)
+    for entry in published.read("contents").where(f"report = '{report}'").collect():
+        assert entry.folder.isascii()
+        for file in sorted(Path(location, entry.folder).glob("*.csv")):
+            with file.open(encoding="utf-8", newline="") as text:
+                header, *rows = csv.reader(text)
+            tabs.setdefault(entry.tab, [header]).extend(rows)
     return tabs
 
 
@@ -90,7 +92,10 @@ def test_tabs_are_sorted_and_a_rerun_leaves_no_old_rows(spark, land, output, tmp
     (drop / "Sales 2024-06-24.xlsx").write_bytes(workbook("c", "sales", [order_line()])["file_bytes"])
     reports.publish_sales_report(str(drop), Warehouse(spark, folder).routes(), output)
     assert read_tabs(spark, output) == {"Tonic 50/50": [HEADER, ["007", "Tonic", "L1", "1"]], "By SKU": [HEADER]}
-    assert published.read("contents").collect() == [("sales", 1, "Tonic 50/50", 1), ("sales", 2, "By SKU", 0)]
+    assert published.read("contents").collect() == [
+        ("sales", 1, "Tonic 50/50", 1, "report=sales/tab=Tonic 50~2F50"),
+        ("sales", 2, "By SKU", 0, "report=sales/tab=By SKU"),
+    ]
     assert published.read("rejected").isEmpty()
 
 

@@ -12,7 +12,7 @@ def ids(rows):
 
 
 def test_appending_and_replacing(spark, output):
-    table = StoredTable(spark, output)
+    table = StoredTable(spark, f"{output}/week [25]")
     with pytest.raises(FileNotFoundError):
         table.read()
     for _ in range(2):

@@ -1,3 +1,4 @@
+import os
 import random
 from pathlib import Path
 
@@ -77,7 +78,14 @@ def test_a_watched_folder_of_reports(spark, output, tmp_path):
         (drop / f"report {qty}.csv").write_bytes(report("", [order_line(qty=qty)])["body"])
         assert table.catch_up(report_files(spark, str(drop), stream=True)).select("qty").collect() == [(qty,)]
 
+    late = drop / "found years later.csv"
+    late.write_bytes(report("", [order_line(qty=7), order_line(order_no="B", qty=8)])["body"])
+    os.utime(late, (10**9, 10**9))
+    assert bag(table.catch_up(report_files(spark, str(drop), stream=True)).select("qty")) == bag([(2,), (8,)])
+
 
 def test_a_table_in_which_nothing_has_landed_yet(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        jobs.stream_latest_stock(spark, str(tmp_path))
     (tmp_path / "stock_snapshots.parquet").mkdir()
     assert jobs.stream_latest_stock(spark, str(tmp_path)).isEmpty()

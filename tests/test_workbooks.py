@@ -98,7 +98,7 @@ def test_cells_from_a_folder(spark, tmp_path):
 def test_cells_match_a_second_reader(spark, data_dir):
     assert bag(intake.scan_workbook_cells(spark, data_dir)) == bag([
         (file["file_path"], row_no, column_no, header.get(column_no), text)
-        for file, _, header, rows in by_hand.judged_workbooks(data_dir)
+        for file, _, header, rows in by_hand.opened_workbooks(data_dir)
         for row_no, cells in rows.items()
         for column_no, text in cells.items()
     ])
@@ -107,7 +107,7 @@ def test_cells_match_a_second_reader(spark, data_dir):
 def test_audit_matches_a_second_reader(spark, data_dir):
     lines = [line for kind in by_hand.LAYOUTS for line in by_hand.workbook_lines(data_dir, kind)]
     expected = []
-    for file, outcome, _, rows in by_hand.judged_workbooks(data_dir):
+    for file, outcome, _, rows in by_hand.opened_workbooks(data_dir):
         path, day = file["file_path"], re.search(r"\d{4}-\d\d-\d\d", file["file_path"])
         counts = len(rows), sum(line["bad_cells"] for line in lines if line["file_path"] == path)
         if outcome != "accepted":
