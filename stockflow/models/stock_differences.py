@@ -8,7 +8,8 @@ The causes are tried in turn, and each takes the part of a difference that it ca
     Lines were booked under a code that was never received. That shows as a surplus on the wrong
     code and as a shortage on the code that was probably meant.
 ``missing_batch``
-    Lines without a batch, where no stock is counted without one.
+    Lines were booked without a batch. That shows on the blank code, and on a batch of the product
+    that is off by just such a line.
 ``repeated_line``
     The same line was booked more than once.
 ``missing_count``
@@ -18,8 +19,12 @@ The causes are tried in turn, and each takes the part of a difference that it ca
     booked that could belong to the other.
 ``miscount``
     The next snapshot undoes the difference, or this one undoes the last.
+``wrong_quantity``
+    A line was booked without a quantity, or with one below 1.
 ``write_off``
     What was left of a batch is gone.
+``unbooked_receipt``
+    A batch turns up with more than was booked in.
 
 What remains is an ``unexplained_loss`` or an ``unexplained_surplus``.
 """
@@ -32,6 +37,7 @@ from pyspark.sql import functions as F
 from stockflow.functions.quantities import or_zero, total
 from stockflow.functions.text import is_blank
 from stockflow.operators.joins import join_on, salted_join, stack
+from stockflow.operators.movements import is_movement
 from stockflow.operators.reconciliation import INTERVAL, in_intervals, interval_differences
 from stockflow.operators.stock import snapshot_date
 from stockflow.schemas import BATCH_KEY, STOCK_KEY
@@ -45,7 +51,9 @@ CAUSES = [
     "missing_count",
     "misdated_line",
     "miscount",
+    "wrong_quantity",
     "write_off",
+    "unbooked_receipt",
     "unexplained_loss",
     "unexplained_surplus",
 ]
@@ -63,10 +71,11 @@ def explain_differences(
     cases = stage(interval_differences(snapshots, ledger))
     lines = stage(
         salted_join(in_intervals(ledger, snapshots), cases.select(_CASE), _CASE, "left_semi")
-        .groupBy(*_CASE, "movement", "move_date", "order_no", "sku", "signed_qty")
+        .groupBy(*_CASE, "movement", "move_date", "order_no", "sku", "qty", "signed_qty")
         .agg(F.count("*").alias("copies"))
     )
-    clues = _with_surplus_rows(join_on(cases, _line_clues(lines, orphans), _CASE, "left"), snapshots)
+    clues = join_on(cases, _line_clues(lines, orphans), _CASE, "left")
+    clues = _with_surplus_rows(_with_unbatched_lines(clues, lines), snapshots)
     shares = _attribute(clues.withColumn("rest", F.col("difference")), misdating_days)
     return (
         shares.unpivot([*_CASE, "difference"], CAUSES, "cause", "cause_qty")
@@ -76,9 +85,10 @@ def explain_differences(
 
 
 def _line_clues(lines: DataFrame, orphans: DataFrame) -> DataFrame:
-    """Per case, the units booked in and out, and the differences that repeats and typos would cause."""
+    """Per case: units booked in and out, doubtful lines, and what repeats and typos would cause."""
     signed = F.col("signed_qty")
     booked = signed * F.col("copies")
+    doubtful, outgoing = or_zero("qty") < 1, is_movement("shipment")
     corrections = orphans.where(F.col("suggestion").isNotNull()).select(*BATCH_KEY, "suggestion")
     mistyped = join_on(lines, corrections, BATCH_KEY)
     both_codes = F.array(
@@ -91,12 +101,21 @@ def _line_clues(lines: DataFrame, orphans: DataFrame) -> DataFrame:
         .agg(
             total(booked, signed > 0).alias("booked_in"),
             total(-booked, signed < 0).alias("booked_out"),
+            F.bool_or(doubtful & ~outgoing).alias("doubtful_in"),
+            F.bool_or(doubtful & outgoing).alias("doubtful_out"),
             total(signed - booked).alias("from_repeats"),
             total("from_typos").alias("from_typos"),
         )
     )
 
 
+def _with_unbatched_lines(cases: DataFrame, lines: DataFrame) -> DataFrame:
+    """Mark the cases that one line without a batch, of the same product and days, would settle."""
+    keys = [*INTERVAL, "product", "difference"]
+    unbatched = lines.where(is_blank("batch")).withColumnRenamed("signed_qty", "difference").select(keys).distinct()
+    return join_on(cases, unbatched.withColumn("fits_unbatched", F.lit(True)), keys, "left")
+
+
 def _with_surplus_rows(cases: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Add the units that exact copies of snapshot rows add to each case's two levels."""
     surplus = (
@@ -116,6 +135,9 @@ def _attribute(cases: DataFrame, misdating_days: int) -> DataFrame:
     in_time = Window.partitionBy(*STOCK_KEY).orderBy("day_no")
     rest = F.col("rest")
     uncounted_before, uncounted_after = F.isnull("opening_qty"), F.isnull("closing_qty")
+    never_counted = uncounted_before & uncounted_after
+    has_unbatched_line = F.when(is_blank("batch"), never_counted).otherwise(F.col("fits_unbatched"))
+    has_doubtful_line = F.when(rest > 0, F.col("doubtful_in")).otherwise(F.col("doubtful_out"))
 
     undoes_last = F.when(F.lag("to_date").over(in_time) == F.col("from_date"), -F.lag(rest).over(in_time))
     undone_next = F.when(F.lead("from_date").over(in_time) == F.col("to_date"), -F.lead(rest).over(in_time))
@@ -134,12 +156,14 @@ def _attribute(cases: DataFrame, misdating_days: int) -> DataFrame:
     for cause, claim in seen.items():
         cases = _settle(cases, cause, F.when(F.abs(rest - claim) < F.abs(rest), claim).otherwise(_clip(claim)))
     suspected = {
-        "missing_batch": F.when(is_blank("batch") & uncounted_before & uncounted_after, rest),
+        "missing_batch": F.when(has_unbatched_line, rest),
         "repeated_line": F.col("from_repeats"),
         "missing_count": _clip(F.when(uncounted_before, undoes_last)) + _clip(F.when(uncounted_after, undone_next)),
         "misdated_line": F.when(has_counterpart, rest),
         "miscount": _clip(undoes_last) + _clip(undone_next),
+        "wrong_quantity": F.when(has_doubtful_line, rest),
         "write_off": F.when((or_zero("closing_qty") == 0) & (F.col("opening_qty") > 0) & (rest < 0), rest),
+        "unbooked_receipt": F.when(uncounted_before & (F.col("closing_qty") > 0) & (rest > 0), rest),
         "unexplained_loss": F.least(rest, F.lit(0)),
         "unexplained_surplus": rest,
     }

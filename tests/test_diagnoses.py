@@ -38,6 +38,9 @@ def test_planted_faults_are_told_apart(spark, land):
         "tenfold": [50, 500, 50, 50, 50],
         "scrapped": [50, 50, 50, None, None],
         "found": [50, 50, 51, 51, 51],
+        "unnamed": [50, 50, 41, 41, 41],
+        "unweighed": [50, 50, 50, 48, 48],
+        "unannounced": [None, None, 30, 30, 30],
     }
     snapshots = [row for batch, days in counted.items() for row in levels(batch, *days)]
     folder = land(
@@ -49,6 +52,7 @@ def test_planted_faults_are_told_apart(spark, land):
             *[shipment("rebooked", 1, 3)] * 2,
             shipment("misdated", 1, 7),
             shipment(None, 2, 9),
+            shipment("unweighed", 3, None),
         ],
     )
     causes = explain_stock_differences(spark, folder).select("batch", F.day("from_date"), "cause", "cause_qty")
@@ -59,6 +63,9 @@ def test_planted_faults_are_told_apart(spark, land):
         ("typo", 1, "mistyped_batch", -4),
         ("typo", 1, "unexplained_loss", -2),
         (None, 2, "missing_batch", 9),
+        ("unnamed", 2, "missing_batch", -9),
+        ("unweighed", 3, "wrong_quantity", -2),
+        ("unannounced", 2, "unbooked_receipt", 30),
         ("rebooked", 1, "repeated_line", 3),
         ("skipped", 2, "missing_count", -50),
         ("skipped", 3, "missing_count", 50),
