@@ -42,10 +42,8 @@ def complained_batches(
 def recall_list(recalled: DataFrame, order_batches: DataFrame, order_docs: DataFrame) -> DataFrame:
     """Every order that received one of the ``recalled`` batches, with its address where known."""
     notes = [name for name in recalled.columns if name not in BATCH_KEY]
-    received = (
-        documented_lines(order_batches).groupBy("order_no", *BATCH_KEY).agg(total("quantity").alias("quantity"))
-    )
-    affected = stage(join_on(received, recalled, BATCH_KEY))
+    received = join_on(documented_lines(order_batches), recalled, BATCH_KEY)
+    affected = stage(received.groupBy("order_no", *recalled.columns).agg(total("quantity").alias("quantity")))
     (their_docs,) = responses_for(affected.select("order_no"), order_docs)
     contacts = affected.join(documented_orders(their_docs, ADDRESS), "order_no", "left")
     return contacts.select(*BATCH_KEY, "order_no", *notes, "quantity", *ADDRESS)
