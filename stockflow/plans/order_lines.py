@@ -15,15 +15,16 @@ from stockflow.storage import output_folder, stage, staged
 
 
 def reload_table(
-    spark: SparkSession, workbooks: DataFrame | str, target: str, keep_null_keys: bool = False
+    spark: SparkSession, workbooks: DataFrame | str, target: str, keep_null_keys: bool = False, strict: bool = False
 ) -> DataFrame:
     """Replace the table at ``target`` with the consolidated lines of a table or folder of workbooks.
 
-    Files that are not accepted are listed in the output ``rejected``.
+    Files that are not accepted are listed in the output ``rejected``. With ``strict``, a date or
+    quantity that cannot be read refuses the whole reload.
     """
     unpacked = first_sheets(workbook_files(spark, workbooks, "orders"))
     with staged(unpacked) as sheets, StoredTable(spark, target).replace() as load:
-        lines = order_lines.consolidated(sheet_lines(sheets, "orders"), keep_null_keys=keep_null_keys)
+        lines = order_lines.consolidated(sheet_lines(sheets, "orders", strict), keep_null_keys=keep_null_keys)
         return load.write(lines, rejected=rejected_files(sheets))
 
 
@@ -43,16 +44,14 @@ def merge_reports(
     ``strict`` a single conflict refuses the whole merge. A run that fails changes nothing.
     """
     table, files = StoredTable(spark, target), csv_reports.report_files(spark, reports)
-    current = table.read() if base is None else base
-    with (
-        staged(merge.latest_lines(csv_reports.report_lines(files), keep_null_keys)) as source,
-        staged(merge.plan_merge(current, source, null_safe)) as plan,
-        table.replace() as load,
-    ):
-        if strict and (competing := merge.conflicts(plan).count()):
-            raise merge.MergeConflictError(f"{competing} reported lines compete for stored lines.")
-        merged = merge.apply_merge(current, plan)
-        return load.write(merged, rejected=csv_reports.rejected_files(files), conflicts=merge.conflicts(plan))
+    reported = merge.latest_lines(csv_reports.report_lines(files), keep_null_keys)
+    with table.replace() as load:
+        current = table.read() if base is None else base
+        with staged(reported) as source, staged(merge.plan_merge(current, source, null_safe)) as plan:
+            if strict and (competing := merge.conflicts(plan).count()):
+                raise merge.MergeConflictError(f"{competing} reported lines compete for stored lines.")
+            merged = merge.apply_merge(current, plan)
+            return load.write(merged, rejected=csv_reports.rejected_files(files), conflicts=merge.conflicts(plan))
 
 
 def refresh_table(
@@ -81,11 +80,11 @@ def refresh_table(
 
 
 def reload_order_lines(
-    spark: SparkSession, data_dir: str, output: str | None = None, keep_null_keys: bool = False
+    spark: SparkSession, data_dir: str, output: str | None = None, keep_null_keys: bool = False, strict: bool = False
 ) -> DataFrame:
     """Build the order-line table anew from the order workbooks."""
     workbooks = Warehouse(spark, data_dir).table("workbooks")
-    return reload_table(spark, workbooks, output_folder(spark, output, "order_lines"), keep_null_keys)
+    return reload_table(spark, workbooks, output_folder(spark, output, "order_lines"), keep_null_keys, strict)
 
 
 def upsert_order_lines(

@@ -9,14 +9,12 @@ from stockflow.functions.dates import iso_date_text
 from stockflow.operators import cleaning, feeds, merge, order_lines
 from stockflow.operators.joins import stack
 from stockflow.plans.order_lines import merge_reports
-from stockflow.schemas import ORDER_LINE
+from stockflow.schemas import ORDER_LINE, ORDER_SERIALS
 from stockflow.sinks.tables import StoredTable
 from stockflow.sources import csv_reports, workbooks
 from stockflow.sources.warehouse import Warehouse
 from stockflow.storage import output_folder, stage
 
-_DATES = ["order_date", "ship_date", "best_before"]
-
 
 def scan_csv_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the rows of the readable CSV reports as text, before dates and quantities are read."""
@@ -39,9 +37,9 @@ def harmonize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def serial_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each order line's three serials beside the dates that are read from them."""
-    lines = Warehouse(spark, data_dir).order_lines()
-    return lines.select("order_no", "order_serial", "ship_serial", "best_before_serial", *_DATES)
+    """Give the dates read from each order line's serials, and how many of its serials gave none."""
+    lost = sum((F.isnotnull(serial) & F.isnull(day)).cast("int") for day, serial in ORDER_SERIALS.items())
+    return Warehouse(spark, data_dir).order_lines().select("order_no", *ORDER_SERIALS, lost.alias("bad_serials"))
 
 
 def select_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +49,7 @@ def select_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def format_iso_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the order lines with dates as text and a blank for no best-before, for tools that need that."""
-    lines = select_columns(spark, data_dir).withColumns({name: iso_date_text(name) for name in _DATES})
+    lines = select_columns(spark, data_dir).withColumns({name: iso_date_text(name) for name in ORDER_SERIALS})
     return cleaning.fill_blanks(lines, ["best_before"])
 
 

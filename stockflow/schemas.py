@@ -42,6 +42,9 @@ ORDER_LINE = [
     "order_no", "order_date", "ship_date", "sku", "description", "qty", "batch", "best_before", "status",
 ]
 
+# An order line's date -> the landed column that holds it as a serial.
+ORDER_SERIALS = {"order_date": "order_serial", "ship_date": "ship_serial", "best_before": "best_before_serial"}
+
 # Order lines that agree in the line key are picks of one line.
 LINE_KEY = [name for name in ORDER_LINE if name != "qty"]
 

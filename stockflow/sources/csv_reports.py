@@ -84,9 +84,9 @@ def report_texts(files: DataFrame) -> DataFrame:
     return exports.name_cells(rows, exports.ORDER_CSV, keep=["report_id", "fetched_at", "row_no"])
 
 
-def report_lines(files: DataFrame) -> DataFrame:
-    """As :func:`report_texts`, with dates and quantities read."""
-    return exports.typed(report_texts(files))
+def report_lines(files: DataFrame, strict: bool = False) -> DataFrame:
+    """As :func:`report_texts`, with dates and quantities read; ``strict`` refuses unreadable ones."""
+    return exports.typed(report_texts(files), strict)
 
 
 def _text() -> Column:

@@ -80,16 +80,25 @@ def name_cells(rows: DataFrame, layout: Layout, keep: Sequence[str]) -> DataFram
     return rows.selectExpr(*keep, *picked)
 
 
-def typed(lines: DataFrame) -> DataFrame:
-    """Read the date and quantity columns from their text; what cannot be read becomes null."""
-    readable = [name for name in lines.columns if name in _READERS]
-    return lines.withColumns({name: _READERS[name](F.col(name)) for name in readable})
+def typed(lines: DataFrame, strict: bool = False) -> DataFrame:
+    """Read the date and quantity columns from their text.
+
+    A cell that cannot be read becomes null or, with ``strict``, fails the job.
+    """
+    values = {name: _READERS[name](F.col(name)) for name in lines.columns if name in _READERS}
+    if strict:
+        values = {name: F.when(_is_bad(name), _complaint(name)).otherwise(value) for name, value in values.items()}
+    return lines.withColumns(values)
 
 
 def bad_cell_count(layout: Layout) -> Column:
     """How many of a text row's date and quantity cells are filled but cannot be read."""
-    return sum(
-        (F.col(name).isNotNull() & _READERS[name](F.col(name)).isNull()).cast("int")
-        for name in layout
-        if name in _READERS
-    )
+    return sum(_is_bad(name).cast("int") for name in layout if name in _READERS)
+
+
+def _is_bad(name: str) -> Column:
+    return F.col(name).isNotNull() & _READERS[name](F.col(name)).isNull()
+
+
+def _complaint(name: str) -> Column:
+    return F.raise_error(F.format_string(f"Cannot read '%s' as {name}.", name))

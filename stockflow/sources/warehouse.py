@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.functions.dates import Period, serial_to_date, serial_within
-from stockflow.schemas import ENCODED_TABLES, TABLES
+from stockflow.schemas import ENCODED_TABLES, ORDER_SERIALS, TABLES
 from stockflow.sizes import estimated_bytes
 from stockflow.sources.folders import ANY_AGE
 from stockflow.storage import Folder, literal
@@ -33,12 +33,7 @@ class Warehouse:
         return spread(rows) if name in ENCODED_TABLES else rows
 
     def order_lines(self, shipped: Period | None = None) -> DataFrame:
-        return _with_dates(
-            self._within("order_lines", "ship_serial", shipped),
-            order_date="order_serial",
-            ship_date="ship_serial",
-            best_before="best_before_serial",
-        )
+        return _with_dates(self._within("order_lines", "ship_serial", shipped), **ORDER_SERIALS)
 
     def inbound_lines(self, received: Period | None = None) -> DataFrame:
         return _with_dates(

@@ -92,6 +92,6 @@ def sheet_texts(sheets: DataFrame, kind: str) -> DataFrame:
     return exports.name_cells(rows, layout, keep=["file_path", "row_no"])
 
 
-def sheet_lines(sheets: DataFrame, kind: str) -> DataFrame:
-    """As :func:`sheet_texts`, with dates and quantities read."""
-    return exports.typed(sheet_texts(sheets, kind))
+def sheet_lines(sheets: DataFrame, kind: str, strict: bool = False) -> DataFrame:
+    """As :func:`sheet_texts`, with dates and quantities read; ``strict`` refuses unreadable ones."""
+    return exports.typed(sheet_texts(sheets, kind), strict)

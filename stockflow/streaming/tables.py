@@ -122,10 +122,12 @@ def document_responses(order_docs: DataFrame, order_batches: DataFrame) -> DataF
 class InboundRecords(LiveTable):
     """The newest version of each inbound record, from a stream of their sightings."""
 
+    _highest_id: int | None = None
+
     def store(self, load: Load, arrivals: DataFrame) -> None:
         records = load.write(self.fold(arrivals))
-        highest = F.greatest(F.max("inbound_id"), F.lit(self.cursor()))
-        load.write_output("cursor", records.agg(highest.alias("since_id")))
+        highest = F.greatest(F.max("inbound_id"), F.lit(self._highest_id or self.cursor()))
+        self._highest_id = load.write_output("cursor", records.agg(highest.alias("since_id"))).first()[0]
 
     def fold(self, rows: DataFrame) -> DataFrame:
         return feeds.newest_records(rows)

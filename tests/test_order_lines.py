@@ -53,6 +53,15 @@ def test_reload_adds_up_repeats_and_drops_those_with_a_null_key(spark, land, out
     assert bag(kept) == expected + stored(order_line(batch=None, qty=2))
 
 
+def test_a_strict_reload_refuses_an_unreadable_cell(spark, land, output):
+    folder = land(workbooks=[workbook("a", "orders", [order_line(ship_date=None)])])
+    order_lines.reload_order_lines(spark, folder, output, strict=True)
+    land(workbooks=[workbook("b", "orders", [order_line(ship_date="soon")])])
+    with pytest.raises(Exception, match="Cannot read 'soon' as ship_date"):
+        order_lines.reload_order_lines(spark, folder, output, strict=True)
+    assert bag(StoredTable(spark, output).read()) == stored(order_line(ship_date=None))
+
+
 @pytest.fixture
 def upsert(spark, land, output):
     """Store the target lines and land a report with the source lines; return the job to run."""
