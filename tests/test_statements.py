@@ -10,6 +10,13 @@ from tests.support.tables import bag, run_sql
 JOBS = jobs()
 STATEMENTS = statements()
 
+# Settings under which small tables take the paths meant for hot keys and large groups.
+ALL_HOT = {
+    MAX_GROUP_ROWS: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def assert_matches_statement(spark, name, folder):
     columns, expected = run_sql(folder, STATEMENTS[name], add_views=False)
@@ -41,9 +48,12 @@ def test_on_sample_tables(spark, sample_dir, side_by_side, name):
     "returns_matched_to_orders",
 ])
 def test_with_every_group_taken_to_be_hot(spark, configure, awkward_dir, name):
-    configure({
-        MAX_GROUP_ROWS: "0",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    })
+    configure(ALL_HOT)
     assert_matches_statement(spark, name, awkward_dir)
+
+
+@pytest.mark.parametrize("name", ["recipient_groups", "restock_prediction", "infer_missing_batches"])
+def test_salting_does_not_change_jobs_without_a_statement(spark, configure, awkward_dir, name):
+    unsalted = bag(JOBS[name](spark, awkward_dir))
+    configure(ALL_HOT)
+    assert unsalted and bag(JOBS[name](spark, awkward_dir)) == unsalted
