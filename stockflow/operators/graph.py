@@ -9,35 +9,39 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.functions.quantities import or_zero
-from stockflow.operators.joins import join_on, salted_join, stack
-from stockflow.storage import stage
+from stockflow.operators.joins import join_on, stack
+from stockflow.storage import scratch, stage
 
-EDGES_PER_TASK = 250_000
 
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node`` and ``component`` for every node that is linked to another by two columns of one type.
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """``node`` and ``component`` for every node that is linked to another by two text columns.
-
-    Each pass merges every node into the neighbour that hashes lowest, which is expected to remove
-    a fixed share of the nodes whatever the graph's shape (Bögeholz, Brand and Todor, "In-database
-    connected component analysis", 2020). A hub is only ever aggregated or looked up. Once the
-    contracted rest is counted to fit one task, it is labelled there.
+    A component is named after one of its nodes. Each pass points every node at the neighbour that
+    hashes lowest, and merges it into that neighbour or into the one that it points at in turn. This
+    is expected to remove a fixed share of the nodes whatever the graph's shape (Bögeholz, Brand and
+    Todor, "In-database connected component analysis", 2020), and it ends a star or a clique at once.
+    A hub is only ever aggregated or looked up.
     """
-    edges = stage(_simple(edges.toDF("a", "b")))
-    passes = []
-    while edges.count() > edges_per_task:
-        merged = stage(_lowest_neighbours(edges, seed=len(passes)))
-        edges = stage(_relabel(edges, "a", merged).distinct())
-        edges = stage(_simple(_relabel(edges, "b", merged)))
-        passes.append(merged)
-    labels = stage(_label_in_one_task(edges))
-    for merged in reversed(passes):
-        labels = stage(_relabel(merged, "component", labels))
-    return labels
+    with scratch() as keep:
+        edges = keep(_simple(edges.toDF("a", "b")))
+        passes = []
+        while not edges.isEmpty():
+            passes.append(merged := keep(_merge_targets(edges, seed=len(passes))))
+            edges = keep(_simple(relabel(relabel(edges, "a", merged).distinct(), "b", merged)))
+        labels = passes.pop() if passes else edges.toDF("node", "component")
+        for merged in reversed(passes):
+            labels = relabel(merged, "component", labels)
+        return stage(labels)
+
+
+def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+    """Replace the nodes in ``column`` by their components; a node without one stands for itself."""
+    known = join_on(rows, labels.toDF(column, "_label"), [column], "left")
+    return known.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -46,29 +50,15 @@ def _simple(edges: DataFrame) -> DataFrame:
     return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ends = (F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("name")) for end in "ab")
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("lower_end"))
-    return offers.groupBy("node").agg(F.min("lower_end")["name"].alias("component"))
-
-
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    known = salted_join(rows, labels.toDF(column, "_label"), [column], "left")
-    return known.withColumn(column, F.coalesce("_label", column)).drop("_label")
-
-
-def _label_in_one_task(edges: DataFrame) -> DataFrame:
-    def label(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ends, names = pd.factorize(np.concatenate([[], *(frame.to_numpy().ravel() for frame in frames)]))
-        root = np.arange(len(names))
-        while ((a := root[ends[0::2]]) != (b := root[ends[1::2]])).any():
-            np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-            while (root != root[root]).any():
-                root = root[root]
-        if len(names):
-            yield pd.DataFrame({"node": names, "component": names[root]})
+def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+    def rank(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
 
-    return edges.coalesce(1).mapInPandas(label, "node string, component string")
+    both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+    pointers = both_ways.groupBy("node").agg(F.min_by("neighbour", rank("neighbour")).alias("near"))
+    two_steps = join_on(pointers, pointers.toDF("near", "far"), ["near"])
+    lower = F.when(rank("near") < rank("far"), F.col("near")).otherwise(F.col("far"))
+    return two_steps.select("node", lower.alias("component"))
 
 
 def follow_chains(steps: DataFrame) -> DataFrame:
@@ -78,24 +68,25 @@ def follow_chains(steps: DataFrame) -> DataFrame:
     put together, so that each task can skip through the stretch it holds. Only chain starts and
     the entries to those stretches go on to the next pass, where every hop is doubled by a join.
     """
-    steps = stage(steps.toDF("source", "target"))
-    entered = join_on(steps, _targets(steps), ["source"], "left")
-    hops = entered.select(
-        "source", "target", F.lit(1).cast("bigint").alias("length"), F.isnull("entered").alias("is_start")
-    )
-    while True:
-        hops = stage(_skip_ahead(hops))
-        onward = hops.drop("is_start").toDF("target", "next_target", "next_length")
-        starts = hops.where("is_start")
-        if join_on(starts, onward, ["target"], "left_semi").isEmpty():
-            return starts.drop("is_start")
-        needed = stack(starts, join_on(hops, _targets(hops), ["source"], "left_semi"))
-        hops = join_on(needed, onward, ["target"], "left").select(
-            "source",
-            F.coalesce("next_target", "target").alias("target"),
-            (F.col("length") + or_zero("next_length")).alias("length"),
-            "is_start",
+    with scratch() as keep:
+        steps = keep(steps.toDF("source", "target"))
+        entered = join_on(steps, _targets(steps), ["source"], "left")
+        hops = entered.select(
+            "source", "target", F.lit(1).cast("bigint").alias("length"), F.isnull("entered").alias("is_start")
         )
+        while True:
+            hops = keep(_skip_ahead(hops))
+            onward = hops.drop("is_start").toDF("target", "next_target", "next_length")
+            starts = hops.where("is_start")
+            if join_on(starts, onward, ["target"], "left_semi").isEmpty():
+                return stage(starts.drop("is_start"))
+            needed = stack(starts, join_on(hops, _targets(hops), ["source"], "left_semi"))
+            hops = join_on(needed, onward, ["target"], "left").select(
+                "source",
+                F.coalesce("next_target", "target").alias("target"),
+                (F.col("length") + or_zero("next_length")).alias("length"),
+                "is_start",
+            )
 
 
 def _targets(hops: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ import logging
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -107,3 +107,10 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         yield store(rows, folder.path)
     finally:
         folder.remove()
+
+
+@contextmanager
+def scratch() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function like :func:`stage` whose copies are all removed when the block ends."""
+    with ExitStack() as copies:
+        yield lambda rows: copies.enter_context(staged(rows))

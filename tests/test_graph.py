@@ -8,8 +8,7 @@ from tests.support import by_hand
 from tests.support.tables import bag, run_sql
 
 
-@pytest.mark.parametrize("edges_per_task", [0, 100, 10_000])
-def test_components_of_a_long_path_a_hub_and_scattered_pairs(spark, edges_per_task):
+def test_components_of_a_long_path_a_hub_and_scattered_pairs(spark):
     chance = random.Random(2)
     edges = [
         *((f"path {n:03d}", f"path {n + 1:03d}") for n in range(200)),
@@ -17,7 +16,7 @@ def test_components_of_a_long_path_a_hub_and_scattered_pairs(spark, edges_per_ta
         *((f"node {chance.randrange(0, 300, 2)}", f"node {chance.randrange(1, 300, 2)}") for _ in range(120)),
     ]
     graph = spark.createDataFrame([*edges, *edges[:9], ("loop", "loop")], "a string, b string")
-    labels = connected_components(graph, edges_per_task).collect()
+    labels = connected_components(graph).collect()
     found = {frozenset(row.node for row in rows) for rows in by_hand.grouped(labels, ["component"]).values()}
     assert found == by_hand.components(edges)
     assert len(labels) == sum(map(len, found))
