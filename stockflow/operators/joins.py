@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from stockflow.sizes import max_group_rows, shuffle_partitions, will_be_broadcast
 
-# A key beyond the hundred largest holds under 1 percent of the rows; adaptive execution splits those.
-_SALTED_KEYS = 100
+# A key beyond these holds under a ten-thousandth of the rows; adaptive execution splits those.
+_SALTED_KEYS = 10_000
+# Parts are hashed to tasks, so a task's share evens out only if it gets several.
+_PARTS_PER_TASK = 4
 _SIGHTINGS_OF_A_HOT_KEY = 40
 
 
@@ -33,18 +35,23 @@ def join_on(
 def salted_join(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", where: str = "true"
 ) -> DataFrame:
-    """:func:`join_on` for ``rows`` that come straight from a table and may be mostly copies.
+    """:func:`join_on` for ``rows`` that may be mostly copies.
 
     Copies compress so well that adaptive execution, which goes by bytes, can overlook them. Unless
     ``other`` is broadcast, the hot keys are therefore found from a sample first. Their rows are
-    divided by input split, and their partners are repeated for every part. The sample only steers
-    where rows are joined: all of them are. The keys must have the same types on both sides.
+    dealt out in turn, wherever they are stored, and their partners are repeated for every part. The
+    sample only steers where rows are joined: all of them are. The keys must have the same types on
+    both sides.
     """
     hot_keys = [] if will_be_broadcast(other) else _hot_keys(rows, keys)
     if not hot_keys:
         return join_on(rows, other, keys, how, where)
-    parts = F.when(F.xxhash64(*keys).isin(hot_keys), shuffle_partitions(rows.sparkSession)).otherwise(1)
-    divided = rows.withColumn("_salt", F.spark_partition_id() % parts)
+    is_hot = F.xxhash64(*keys).isin(hot_keys)
+    parts = F.when(is_hot, _PARTS_PER_TASK * shuffle_partitions(rows.sparkSession)).otherwise(1)
+    # Sorted by content, the hot rows are dealt the same way when a task is retried, in whatever order they arrive.
+    in_order = rows.sortWithinPartitions(F.when(is_hot, F.xxhash64("*")))
+    turn = F.monotonically_increasing_id() + F.spark_partition_id()
+    divided = in_order.withColumn("_salt", (turn % parts).cast("int"))
     repeated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
     return join_on(divided, repeated, [*keys, "_salt"], how, where).drop("_salt")
 

@@ -86,3 +86,16 @@ def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(spark, configure, jo
     tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("qty"), F.max("copies"))
     sizes = [row[1] for row in tasks.collect()]
     assert sum(sizes) == 300_000 and max(sizes) < 30_000
+
+
+def test_a_hot_key_stored_in_one_file_is_split_over_tasks(spark, configure, output):
+    configure({
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    })
+    spark.range(600_000, numPartitions=3).selectExpr("if(id < 200000, -1, id) AS key", "1 AS qty").write.parquet(output)
+    rows = spark.read.parquet(output)
+    joined = salted_join(rows, rows.groupBy("key").agg(F.count("*").alias("copies")), ["key"])
+    sizes = [row[1] for row in joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("copies")).collect()]
+    assert sum(sizes) == 600_000 and max(sizes) < 60_000
