@@ -38,6 +38,12 @@ class Folder:
         """Create an empty file, failing if it is already there."""
         self._fs.create(self._hadoop_path(self / name), False).close()
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry another name, which must be free."""
+        target = self._hadoop_path(self / new_name)
+        if self._fs.exists(target) or not self._fs.rename(self._hadoop_path(self / name), target):
+            raise OSError(f"Could not rename {self / name} to {new_name}.")
+
 
 class NewFolder(Folder):
     """A folder under a fresh, unique name. It is the only kind that the library removes."""
