@@ -2,12 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from collections.abc import Sequence
+from pathlib import Path
 
-from stockflow.llm import decontamination, jaccard_join, language_id
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stockflow.llm import bpe, decontamination, jaccard_join, language_id, neighbours, passages, pii, url_filter, warc
 from stockflow.llm.frames import read_table
 from stockflow.llm.language_model import fit_text_model
+from stockflow.llm.pii_examples import planted_examples
+from stockflow.llm.pii_spans import CERTAIN_KINDS
 from stockflow.llm.shingles import Similarity
+from stockflow.llm.url_filter import Rule
+from stockflow.storage import NewFolder, shared_root
+
+URL_RULES = (
+    Rule("allow", "org", "/"),
+    Rule("block", "example.org", "/es/"),
+    Rule("block", "example.org", "/en/1"),
+    Rule("allow", "com", "/fr/"),
+    Rule("block", "com", "/de/"),
+)
+RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+
+
+def multilingual_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
+    """The multilingual ranks in ``tokenizer_dir``, or else in the folder that ``TOKENIZER_DIR`` names."""
+    return bpe.Vocabulary.from_rank_file(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str, rules: Sequence[Rule] = URL_RULES) -> DataFrame:
+    """Allow or block every page's address, by the rules or else by the path templates learned from them."""
+    return url_filter.filter_urls(read_table(spark, data_dir, "pages"), rules)
 
 
 def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,6 +44,68 @@ def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_id.identify_page_languages(read_table(spark, data_dir, "pages"), model)
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str, every: int = 100, k: int = 10) -> DataFrame:
+    """Index all embeddings, and find the ``k`` nearest of those whose id is divisible by ``every``."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    index = neighbours.build_index(embeddings, neighbours.IndexSettings(k=k))
+    return neighbours.search(index, embeddings.where(F.col("vec_id") % every == 0), k)
+
+
+def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the pages as web archives, and list what reading those back gives for each page.
+
+    Without an ``output``, the archives go to shared storage and last until the application ends.
+    """
+    own = NewFolder(spark, shared_root(spark), "archives")
+    warc.write_archives(read_table(spark, data_dir, "pages"), output or own.path)
+    own.remove_on_exit()
+    return warc.read_archives(spark, output or own.path).select(
+        F.col("source_id").cast("long").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("refers_to_source_id").cast("long").alias("refers_to"),
+        "segments",
+        "problem",
+    )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the personal data of every document; the counts and the digest are those of the certain kinds."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = pii.find_personal_data(docs, pii.fit_span_model(planted_examples(docs)))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in CERTAIN_KINDS),
+        F.sha2(listed(of_kinds(*CERTAIN_KINDS)), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+        F.size("spans").cast("long").alias("n_spans"),
+    )
+
+
+def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode and decode every document, and give its number of tokens and the digests of both forms."""
+    vocabulary = multilingual_vocabulary(tokenizer_dir)
+    return bpe.encode(read_table(spark, data_dir, "documents"), vocabulary).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2(bpe.decode("token_ids", vocabulary), 256).alias("decoded_sha256"),
+    )
+
+
+def repeated_document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the passages of fifty words or more that a document shares, exactly or nearly, with an earlier one."""
+    return passages.repeated_passages(read_table(spark, data_dir, "documents")).drop("row_key")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for every document whether it holds a benchmark passage, even one with a few words swapped."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
