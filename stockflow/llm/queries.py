@@ -28,6 +28,11 @@ URL_RULES = (
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
+def statement(query: str) -> str:
+    """What a query returns, stated a second time in DuckDB SQL; there is none for the learned or approximate ones."""
+    return (Path(__file__).parent / "sql" / f"{query}.sql").read_text(encoding="utf-8")
+
+
 def multilingual_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
     """The multilingual ranks in ``tokenizer_dir``, or else in the folder that ``TOKENIZER_DIR`` names."""
     return bpe.Vocabulary.from_rank_file(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
@@ -65,7 +70,6 @@ def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None
         "payload_digest",
         "record_type",
         F.col("refers_to_source_id").cast("long").alias("refers_to"),
-        "segments",
         "problem",
     )
 
