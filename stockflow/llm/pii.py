@@ -31,12 +31,18 @@ class SpanModel:
 def fit_span_model(annotated: DataFrame, precision: float = 0.95, max_candidates: int = 50_000) -> SpanModel:
     """Learn from rows of ``text`` and its true ``spans`` (``start``, ``end``, ``kind``; null means none).
 
-    A candidate is true if it lies within a true span. At most ``max_candidates``, chosen by hash, are
-    fetched. Those of a quarter of the texts are held out to calibrate the probabilities, and to give each
-    kind the lowest threshold from one half up that reaches ``precision``.
+    A candidate is true if it lies within a true span, unless that span has the kind of another generator.
+    At most ``max_candidates``, chosen by hash, are fetched. Those of a quarter of the texts are held out to
+    calibrate the probabilities, and to give each kind the lowest threshold from one half up that reaches
+    ``precision``.
     """
     candidate = F.col("candidate")
-    is_true = F.exists("spans", lambda span: (span["start"] <= candidate["start"]) & (candidate["end"] <= span["end"]))
+
+    def confirms(span: Column) -> Column:
+        fitting_kind = (span["kind"] == candidate["kind"]) | ~span["kind"].isin(*POSSIBLE_KINDS)
+        return fitting_kind & (span["start"] <= candidate["start"]) & (candidate["end"] <= span["end"])
+
+    is_true = F.exists("spans", confirms)
     sample = (
         annotated.select("text", "spans", F.explode_outer(candidate_spans(F.col("text"))).alias("candidate"))
         .select("candidate", F.coalesce(is_true, F.lit(False)).alias("is_true"), F.xxhash64("text").alias("draw"))

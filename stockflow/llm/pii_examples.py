@@ -90,6 +90,8 @@ def _example(chance: random.Random, surroundings: list[str], kind: str | None, c
         return re.sub(r"<(\w)(\d+)(?:-(\d+))?>", draw, pattern)
 
     before, value = chance.choice(surroundings) + fill(chance.choice(cues)), fill(chance.choice(formats))
+    while kind is None and value == _with_luhn_digit(value):
+        value = fill(chance.choice(formats))
     value = {"payment_card": _with_luhn_digit, "bank_account": _with_account_check}.get(kind, str)(value)
     closing = before[-1] if before.endswith(("'", '"')) else ""
     spans = [{"start": len(before), "end": len(before) + len(value), "kind": kind}] if kind else []
