@@ -16,6 +16,7 @@ from stockflow.llm.pii_examples import planted_examples
 from stockflow.llm.pii_spans import CERTAIN_KINDS
 from stockflow.llm.shingles import Similarity
 from stockflow.llm.url_filter import Rule
+from stockflow.operators.joins import stack
 from stockflow.storage import NewFolder, shared_root
 
 URL_RULES = (
@@ -43,10 +44,16 @@ def url_verdicts(spark: SparkSession, data_dir: str, rules: Sequence[Rule] = URL
     return url_filter.filter_urls(read_table(spark, data_dir, "pages"), rules)
 
 
-def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the language of every page from its text, markup and address; the documents teach the text model."""
-    model = fit_text_model(read_table(spark, data_dir, "documents"))
-    return language_id.identify_page_languages(read_table(spark, data_dir, "pages"), model)
+def text_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the language of every document and every page; a row has either a ``doc_id`` or a ``page_id``.
+
+    The documents teach the text model. A page adds its markup and address, a document its label and source.
+    """
+    docs, pages = (read_table(spark, data_dir, name) for name in ("documents", "pages"))
+    model = fit_text_model(docs)
+    of_docs = language_id.identify_languages(docs, model, declared_col="lang", host_col="source").drop("row_key")
+    of_pages = language_id.identify_page_languages(pages, model)
+    return stack(of_docs, of_pages).select("doc_id", *of_pages.columns)
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str, every: int = 100, k: int = 10) -> DataFrame:
