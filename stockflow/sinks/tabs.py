@@ -17,26 +17,18 @@ CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingW
 _TAB_KEY = ["report", "tab"]
 
 
-def write_tabs(
-    load: Load, rows: DataFrame, routes: DataFrame, order: list[str], rows_per_file: int = 1_000_000
-) -> DataFrame:
+def write_tabs(load: Load, rows: DataFrame, routes: DataFrame, order: list[str]) -> DataFrame:
     """Write a folder under ``tabs`` for every route, and return the contents page that names them.
 
-    Each tab is one file, with only the header if it has no rows. If a tab has more than
-    ``rows_per_file``, the report is cut into ranges that are written side by side instead. Either
-    way a tab's files, taken by name, hold its rows in ``order``.
+    A tab is a folder of one or more parts, each with the header. Taken by name, the parts hold the
+    tab's rows in ``order``. A tab without rows has one part with only the header.
     """
     folders = {name: _folder_name(name) for name in _TAB_KEY}
     path = F.format_string("report=%s/tab=%s", *folders.values())
     contents = load.write_output(CONTENTS, _contents(rows, routes).withColumn("folder", path))
 
     rows = rows.withColumns(folders)
-    if contents.where(F.col("row_count") > rows_per_file).isEmpty():
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        ordered = rows.repartition(cores, *_TAB_KEY).sortWithinPartitions(*_TAB_KEY, *order)
-    else:
-        ordered = in_tab_order(rows, order)
-    ordered.write.partitionBy(*_TAB_KEY).csv(load / TABS, header=True, **CSV_OPTIONS)
+    in_tab_order(rows, order).write.partitionBy(*_TAB_KEY).csv(load / TABS, header=True, **CSV_OPTIONS)
 
     header = {name: F.lit(name) for name in rows.columns if name not in _TAB_KEY}
     empty_tabs = contents.where(F.col("row_count") == 0).select(_TAB_KEY).withColumns(folders | header)

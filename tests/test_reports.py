@@ -4,6 +4,7 @@ from pathlib import Path
 from stockflow.functions.text import RESTOCK_MARKER
 from stockflow.operators.reports import INBOUND_GROUP, RETURNS_GROUP, SALES_GROUP
 from stockflow.plans import reports
+from stockflow.plans.steps.report_steps import sort_report_rows
 from stockflow.sinks.tables import StoredTable
 from stockflow.sinks.tabs import write_tabs
 from stockflow.sources.warehouse import Warehouse
@@ -110,7 +111,7 @@ def test_a_large_tab_is_written_in_ordered_parts(spark, configure, land, output)
     rows = spark.range(500).selectExpr("'sales' AS report", "'By SKU' AS tab", "id * 7 % 500 AS row_no")
     routes = Warehouse(spark, land(report_routes=ROUTES[1:2])).routes()
     with StoredTable(spark, output).replace() as load:
-        write_tabs(load, rows, routes, ["row_no"], rows_per_file=100)
+        write_tabs(load, rows, routes, ["row_no"])
     assert len(list(Path(output).rglob("*.csv"))) > 4
     assert read_tabs(spark, output) == {"By SKU": [["row_no"], *([str(number)] for number in range(500))]}
 
@@ -123,3 +124,13 @@ def test_history_tabs_hold_their_rows_in_number_order(spark, awkward_dir, output
         for tab, (header, *lines) in tabs.items():
             count = sum(row[:2] == (report, tab) for row in rows)
             assert header[0] == "row_no" and [int(line[0]) for line in lines] == list(range(1, count + 1))
+
+
+def test_report_rows_come_in_the_order_of_tab_and_group(spark, land):
+    keys = [("008", "L2"), ("007", "b"), ("008", "L10"), ("007", "C")]
+    lines = [{"sku": sku, "description": "Tonic", "batch": batch} for sku, batch in keys]
+    rows = sort_report_rows(spark, land(order_lines=lines, report_routes=ROUTES)).collect()
+    assert [(row.tab, row.batch) for row in rows] == [
+        *(("By SKU", batch) for batch in ("L10", "L2")),
+        *(("Tonic 50/50", batch) for batch in ("C", "b", "L10", "L2")),
+    ]
