@@ -16,7 +16,7 @@ from stockflow.operators import reports
 from stockflow.sinks.tables import StoredTable
 from stockflow.sinks.tabs import write_tabs
 from stockflow.sources.warehouse import Warehouse
-from stockflow.sources.workbooks import first_sheets, rejected_files, sheet_lines, workbook_files
+from stockflow.sources.workbooks import LAYOUTS, first_sheets, rejected_files, sheet_lines, workbook_files
 from stockflow.storage import output_folder, staged
 
 
@@ -67,9 +67,10 @@ def _publish(
 ) -> DataFrame:
     spark = routes.sparkSession
     routes = routes.where(F.col("report") == report)
-    unpacked = first_sheets(workbook_files(spark, workbooks, report))
+    needed = {name: header for name, header in LAYOUTS[report].items() if name in (*order, "qty")}
+    unpacked = first_sheets(workbook_files(spark, workbooks, report), list(needed.values()))
     with staged(unpacked) as sheets, StoredTable(spark, output).replace() as load:
-        routed = reports.route(reports.for_report(report, groups(sheet_lines(sheets, report))), routes)
+        routed = reports.route(reports.for_report(report, groups(sheet_lines(sheets, report).select(*needed))), routes)
         rows = load.write(routed, rejected=rejected_files(sheets))
         write_tabs(load, rows, routes, order)
     return rows.drop("report")

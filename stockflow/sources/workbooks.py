@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,13 +39,18 @@ def workbook_files(
     return files.toDF("file_path", "modified_at", "file_bytes").withColumn("kind", F.lit(kind or "other"))
 
 
-def first_sheets(workbooks: DataFrame) -> DataFrame:
+def first_sheets(workbooks: DataFrame, headers: Sequence[str] = ()) -> DataFrame:
     """Each workbook's first sheet in pieces of bounded size, with the file's ``outcome``.
 
-    Every file has a piece 0, also one that does not open, so a bad file never stops a job.
+    Every file has a piece 0, also one that does not open, so a bad file never stops a job. A file
+    without a date is not opened, and only accepted files have rows. If ``headers`` are given, only
+    the cells under those leave the unpacker.
     """
-    sheets = workbooks.select("file_path", "kind", "file_bytes").mapInArrow(xlsx.unpack_workbooks, xlsx.SHEET_SCHEMA)
-    return sheets.select("file_path", "kind", "piece", _outcome().alias("outcome"), "header", "rows")
+    content = F.when(date_in_path("file_path").isNotNull(), F.col("file_bytes")).alias("file_bytes")
+    unpack = partial(xlsx.unpack_workbooks, wanted=list(headers))
+    sheets = workbooks.select("file_path", "kind", content).mapInArrow(unpack, xlsx.SHEET_SCHEMA)
+    rows = F.when(F.col("outcome") == ACCEPTED, F.col("rows")).alias("rows")
+    return sheets.withColumn("outcome", _outcome()).select("file_path", "kind", "piece", "outcome", "header", rows)
 
 
 def _outcome() -> Column:
@@ -68,6 +76,10 @@ def rejected_files(sheets: DataFrame) -> DataFrame:
     return file_outcomes(sheets).where(F.col("outcome") != ACCEPTED)
 
 
+def any_accepted(sheets: DataFrame) -> bool:
+    return not sheets.where(F.col("outcome") == ACCEPTED).isEmpty()
+
+
 def sheet_cells(sheets: DataFrame) -> DataFrame:
     """One row per filled cell below the header of an accepted file, whatever its column."""
     rows = sheets.where(F.col("outcome") == ACCEPTED).select("file_path", "header", F.inline("rows"))

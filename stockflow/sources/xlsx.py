@@ -14,7 +14,7 @@ import string
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -38,7 +38,7 @@ _ARROW_SCHEMA = pa.schema({
 
 _CELLS_PER_PIECE = 2_000
 _PIECES_PER_BATCH = 256
-_BYTES_PARSED_WHOLE = 1 << 20
+_BYTES_PER_READ = 1 << 16
 _LAST_COLUMN = 16_384
 
 # What the standard library raises on damaged archives and XML.
@@ -48,15 +48,18 @@ _DAMAGE = (
 )
 
 
-def unpack_workbooks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn (file_path, kind, file_bytes) into one or more pieces of rows per file."""
+def unpack_workbooks(batches: Iterator[pa.RecordBatch], wanted: Sequence[str] = ()) -> Iterator[pa.RecordBatch]:
+    """Turn (file_path, kind, file_bytes) into one or more pieces of rows per file.
+
+    If some headers are ``wanted``, those are moved to the front and the rows hold only their cells.
+    """
     pieces: list[pa.RecordBatch] = []
     for batch in batches:
         for path, kind, content in zip(*batch.columns):
             file = {"file_path": path.as_py(), "kind": kind.as_py()}
             try:
                 # Damage can show at the very end, and then none of the file's rows may count.
-                unpacked = list(_pieces(file, content.as_py()))
+                unpacked = list(_pieces(file, content.as_py(), wanted))
             except _DAMAGE:
                 unpacked = [_piece({**file, "piece": 0, "opens": False})]
             for piece in unpacked:
@@ -72,37 +75,39 @@ def _piece(values: dict) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist([values], _ARROW_SCHEMA)
 
 
-def _pieces(file: dict, content: bytes) -> Iterator[pa.RecordBatch]:
+def _pieces(file: dict, content: bytes | None, wanted: Sequence[str]) -> Iterator[pa.RecordBatch]:
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        sheet, strings, epoch_1904 = _open_first_sheet(archive)
+        sheet, namespace, strings, epoch_1904 = _open_first_sheet(archive)
         piece = {**file, "piece": 0, "opens": True, "epoch_1904": epoch_1904, "header": [], "rows": []}
-        size = 0
-        for row_no, cells in _rows(archive, sheet, strings):
+        size, picked = 0, []
+        for row_no, cells in _rows(archive, sheet, namespace, strings):
             if row_no == 1:
-                piece["header"] = cells
+                picked = [cells.index(title) for title in wanted if title in cells]
+                piece["header"] = [*(cells[at] for at in picked), *(title for title in cells if title not in wanted)]
                 continue
+            if wanted:
+                cells = [cells[at] if at < len(cells) else None for at in picked]
             if size >= _CELLS_PER_PIECE:
                 yield _piece(piece)
                 piece.update(piece=piece["piece"] + 1, rows=[])
                 size = 0
             piece["rows"].append((row_no, cells))
-            size += len(cells)
+            size += len(cells) + 1
         yield _piece(piece)
 
 
-def _open_first_sheet(archive: zipfile.ZipFile) -> tuple[str, list[str], bool]:
-    """The first sheet's part name, the shared strings, and whether days count from 1904."""
+def _open_first_sheet(archive: zipfile.ZipFile) -> tuple[str, str, list[str], bool]:
+    """The first sheet's part name, the XML namespace, the shared strings, and whether days count from 1904."""
     book_part = _related_parts(archive, "").get("officeDocument", "xl/workbook.xml")
     book = ElementTree.fromstring(archive.read(book_part))
-    parts = _related_parts(archive, book_part)
+    namespace, parts = book.tag[: book.tag.find("}") + 1], _related_parts(archive, book_part)
     first_sheet = book.findall("{*}sheets/{*}sheet")[0]
     link = [value for name, value in first_sheet.items() if name.endswith("}id")][0]
     strings = []
     if parts.get("sharedStrings") in archive.namelist():
-        items = _elements(archive, parts["sharedStrings"], "si")
-        strings = [_text(item, item.tag.removesuffix("si")) for item in items]
+        strings = [_text(item, namespace) for item in _elements(archive, parts["sharedStrings"], f"{namespace}si")]
     epoch_1904 = any(item.get("date1904") in ("1", "true") for item in book.findall("{*}workbookPr"))
-    return parts[link], strings, epoch_1904
+    return parts[link], namespace, strings, epoch_1904
 
 
 def _related_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
@@ -117,14 +122,12 @@ def _related_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
     return parts
 
 
-def _rows(archive: zipfile.ZipFile, sheet: str, strings: list[str]) -> Iterator[tuple[int, list]]:
+def _rows(archive: zipfile.ZipFile, sheet: str, namespace: str, strings: list[str]) -> Iterator[tuple[int, list]]:
     """Each row that holds text, with None in the place of empty and skipped cells."""
     column_of = functools.cache(_column_no)
-    row_no = 0
-    for row in _elements(archive, sheet, "row"):
+    row_no, value_tag, inline_tag = 0, f"{namespace}v", f"{namespace}is"
+    for row in _elements(archive, sheet, f"{namespace}row"):
         row_no = int(row.get("r") or row_no + 1)
-        namespace = row.tag.removesuffix("row")
-        value_tag, inline_tag = f"{namespace}v", f"{namespace}is"
         filled, column_no = {}, 0
         for cell in row:
             address = cell.get("r")
@@ -157,14 +160,18 @@ def _text(item: ElementTree.Element, namespace: str) -> str:
     return text
 
 
-def _elements(archive: zipfile.ZipFile, part: str, name: str) -> Iterator[ElementTree.Element]:
-    """The elements of one name in a part. A large part is streamed, and each is emptied after use."""
-    if archive.getinfo(part).file_size <= _BYTES_PARSED_WHOLE:
-        root = ElementTree.fromstring(archive.read(part))
-        yield from root.iter(root.tag[: root.tag.find("}") + 1] + name)
-        return
+def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
+    """Stream the elements of a part that have this namespace and name. Each is emptied after use."""
+    parser = ElementTree.XMLPullParser()
     with archive.open(part) as xml:
-        for _, element in ElementTree.iterparse(xml):
-            if element.tag.rpartition("}")[2] == name:
-                yield element
-                element.clear()
+        more = True
+        while more:
+            more = xml.read(_BYTES_PER_READ)
+            if more:
+                parser.feed(more)
+            else:
+                parser.close()
+            for _, element in parser.read_events():
+                if element.tag == tag:
+                    yield element
+                    element.clear()
