@@ -1,16 +1,22 @@
 """Strict decoding of JSON bodies.
 
 ``from_json`` accepts single quotes and stops reading after the first value. Here a body is parsed
-as the first of two array elements, so anything that is cut off or trails it breaks the parse.
+as the first of two array elements, and the second must be a random marker that no body can know.
+Anything that is cut off, trails the value or closes the array itself is thereby refused.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, LongType
 
+from stockflow.functions.quantities import cell_to_qty
+
+_MARKER = f"end_{uuid.uuid4().hex}"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -19,14 +25,11 @@ _STRICT = {
 
 _OPENS_FILLED_OBJECT = r'\A\s*+\{\s*+"'
 _HOLDS_NOTHING = r"\A\s*+(null|\[\s*+\]|\{\s*+\})?\s*+\z"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 
-def _enclosed(body: Column) -> Column:
-    return F.concat(F.lit("["), body, F.lit(",null]"))
-
-
-def _only_value(values: Column) -> Column:
-    return F.when(F.size(values) == 2, values[0])
+def _before_marker(body: Column, marker: str, opening: str = "", closing: str = "") -> Column:
+    return F.concat(F.lit(f"{opening}["), body, F.lit(f",{marker}]{closing}"))
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -36,7 +39,7 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def is_well_formed(body: Column) -> Column:
     """Whether the text is exactly one JSON value."""
-    return F.size(F.from_json(_enclosed(body), "array<string>", _STRICT)).eqNullSafe(2)
+    return F.get(F.from_json(_before_marker(body, f'"{_MARKER}"'), "array<string>", _STRICT), 1).eqNullSafe(_MARKER)
 
 
 def holds_nothing(body: Column) -> Column:
@@ -51,7 +54,39 @@ def is_filled_object(body: Column) -> Column:
 
 def array_elements(body: Column) -> Column:
     """The elements of a well-formed array, each as JSON text; null for any other body."""
-    return _once(F.from_json(_enclosed(body), "array<array<string>>", _STRICT), _only_value)
+
+    def requote(text: Column, blanked: Column) -> Column:
+        quoted = F.regexp_extract(F.to_json(F.array(text)), r"(?s)\[(.*)\]", 1)
+        return F.when(blanked == "", quoted).otherwise(text)
+
+    def with_quotes(texts: Column) -> Column:
+        # The parser drops a string's quotes. With all strings blanked, it shows which elements were strings.
+        may_hide_string = body.contains('"{') | body.contains('"\\u007')
+        only_objects = F.forall(texts, lambda text: text.startswith("{")) & ~may_hide_string
+        blanked = _bare_elements(F.regexp_replace(body, _STRING, '""'))
+        return F.when(only_objects, texts).otherwise(F.zip_with(texts, blanked, requote))
+
+    return _once(_bare_elements(body), with_quotes)
+
+
+def _bare_elements(body: Column) -> Column:
+    values = F.from_json(_before_marker(body, f'["{_MARKER}"]'), "array<array<string>>", _STRICT)
+    return _once(values, lambda both: F.when(F.get(F.get(both, 1), 0) == _MARKER, both[0]))
+
+
+def text_of_each(body: Column, field: str) -> Column:
+    """One field of every element of a well-formed array, null where there is none; null for any other body.
+
+    An array of objects is parsed once. Only the others are taken apart element by element.
+    """
+
+    def read(parsed: Column) -> Column:
+        values = parsed[_MARKER]
+        direct = F.when(F.get(F.get(values, 1), 0)[_MARKER], values[0][field])
+        one_by_one = F.transform(array_elements(body), lambda text: F.from_json(text, f"{field} string")[field])
+        return F.when(parsed["misfit"].isNull(), direct).otherwise(one_by_one)
+
+    return _once(_typed(body, f'[{{"{_MARKER}":true}}]', f"array<struct<{field}: string, {_MARKER}: boolean>>"), read)
 
 
 def filled_object(body: Column, fields: str, shape: Callable[[Column], Column] = lambda struct: struct) -> Column:
@@ -59,14 +94,33 @@ def filled_object(body: Column, fields: str, shape: Callable[[Column], Column] =
 
     A body that fits the schema is parsed once. Only the others are checked for their syntax and
     then read value by value, so that one value of the wrong type does not void those around it.
+    A ``bigint`` field is null unless it holds a whole number.
     """
 
     def read(parsed: Column) -> Column:
-        value = _only_value(parsed["values"])
-        salvaged = F.coalesce(F.try_variant_get(F.try_parse_json(body), "$", f"struct<{fields}>"), value)
+        value = F.when(F.get(parsed[_MARKER], 1)[_MARKER], parsed[_MARKER][0].dropFields(_MARKER))
+        loose = F.try_variant_get(F.try_parse_json(body), "$", f"struct<{fields.replace(': bigint', ': variant')}>")
+        salvaged = F.coalesce(_whole_numbers(loose, DataType.fromDDL(f"struct<{fields}>")), value)
         return F.when(parsed["misfit"].isNull(), value).when(is_well_formed(body), salvaged)
 
-    envelope = F.concat(F.lit('{"values":'), _enclosed(body), F.lit("}"))
-    parsed = F.from_json(envelope, f"values array<struct<{fields}>>, misfit string", _STRICT)
+    parsed = _typed(body, f'{{"{_MARKER}":true}}', f"struct<{fields}, {_MARKER}: boolean>")
     document = F.when(body.rlike(_OPENS_FILLED_OBJECT), _once(parsed, read))
     return _once(document, lambda struct: F.when(struct.isNotNull(), shape(struct)))
+
+
+def _typed(body: Column, marker: str, schema: str) -> Column:
+    """The body and its marker in an object, which is where the parser can report a ``misfit``."""
+    envelope = _before_marker(body, marker, f'{{"{_MARKER}":', "}")
+    return F.from_json(envelope, f"{_MARKER} array<{schema}>, misfit string", _STRICT)
+
+
+def _whole_numbers(value: Column, kind: DataType) -> Column:
+    """Turn the variants that stand in for the integers of ``kind`` into integers, without rounding any."""
+    if "bigint" not in kind.simpleString():
+        return value
+    if isinstance(kind, LongType):
+        return cell_to_qty(F.to_json(value))
+    if isinstance(kind, ArrayType):
+        return F.transform(value, lambda item: _whole_numbers(item, kind.elementType))
+    fields = (_whole_numbers(value[field.name], field.dataType).alias(field.name) for field in kind)
+    return F.when(value.isNotNull(), F.struct(*fields))

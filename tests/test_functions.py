@@ -90,6 +90,11 @@ def test_json_checks_agree_with_a_strict_parser(spark):
     chance = random.Random(3)
     sound = ['{"a":{"b":"x\\"y"},"c":[1,{"d":null}],"n":-2}', '[{"a":1},"x",null,[2]]', '{"a":7,"n":"x"}', " {} "]
     bodies = {body[:end] for body in sound for end in range(len(body) + 1)}
+    bodies |= {body[start:] for body in sound for start in range(len(body))}
+    bodies |= {
+        f"{one},{other}{end}" for one in sound for other in sound for end in ("]", "] junk", "]}", '],"values":[1')
+    }
+    bodies |= {one[:cut] + other[cut // 2:] for one in sound for other in sound for cut in range(len(one))}
     for _ in range(3000):
         body = chance.choice(sound)
         at = chance.randrange(len(body) + 1)
@@ -99,9 +104,10 @@ def test_json_checks_agree_with_a_strict_parser(spark):
         try:
             value = json.loads(body, parse_constant=int)
         except ValueError:
-            return False, False, False, None
+            return False, False, False, None, None
         filled = isinstance(value, dict) and bool(value)
-        return True, filled, filled, len(value) if isinstance(value, list) else None
+        size = len(value) if isinstance(value, list) else None
+        return True, filled, filled, size, size
 
     body = F.col("body")
     checked = spark.createDataFrame([(text,) for text in bodies], "body string").select(
@@ -110,6 +116,7 @@ def test_json_checks_agree_with_a_strict_parser(spark):
         strict_json.is_filled_object(body),
         strict_json.filled_object(body, "a: struct<b: string>, n: bigint").isNotNull(),
         F.array_size(strict_json.array_elements(body)),
+        F.array_size(strict_json.text_of_each(body, "a")),
     )
     assert [row for row in map(tuple, checked.collect()) if row[1:] != verdicts(row[0])] == []
 
@@ -121,3 +128,23 @@ def test_a_value_of_the_wrong_type_leaves_the_others(spark):
         ('{"a":[{"b":"x"},5,{"b":"y"}],"n":-2.0}', ([("x",), None, ("y",)], -2)),
         ('{"other":1}', (None, None)),
     ])
+
+
+def test_only_a_whole_number_is_read_as_one(spark):
+    numbers = {"-2.7": None, "true": None, '"3"': None, "[3]": None, "1e30": None, "-2.0": -2, "3": 3}
+    cases = [(f'{{"a":[{{"n":{text},"b":"x"}}]}}', ([(number, "x")],)) for text, number in numbers.items()]
+    check(
+        spark, lambda body: strict_json.filled_object(body, "a: array<struct<n: bigint, b: string>>"), "string", cases
+    )
+
+
+def test_elements_keep_their_json_type(spark):
+    check(spark, strict_json.array_elements, "string", [
+        ('["abc", "", 1, {"a":"x"}, ["y"], null]', ['"abc"', '""', "1", '{"a":"x"}', '["y"]', None]),
+        (r'["{\"Id\": 7}"]', [r'"{\"Id\": 7}"']),
+        (r'["\u007b}"]', ['"{}"']),
+    ])
+    check(spark, lambda body: strict_json.text_of_each(body, "a"), "string", [
+        ('[{"a":"x"},{},null,{"a":7}]', ["x", None, None, "7"]),
+        (r'[5,"{\"a\":\"y\"}",[{"a":"z"}],{"a":"x"}]', [None, None, None, "x"]),
+    ])
