@@ -8,13 +8,15 @@ creating one empty marker file::
     <table>/00000002-replace-<id>/rejected/   side outputs of the same run
     <table>/_published/00000002-replace-<id>
 
+Rows can be stored in parts, such as months. A patch is a load that replaces only the parts it holds.
+
 A table takes one writer at a time. Replaced loads stay where they are for readers that are still
 busy with them; :meth:`StoredTable.superseded` lists them for the storage's retention job.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 
@@ -25,6 +27,9 @@ from stockflow.storage import Folder, NewFolder, literal, store
 
 ROWS = "rows"
 
+# An output with this column is stored in a folder per value, and read back without it.
+PART = "part"
+
 
 class Load(NewFolder):
     """The outputs of one run."""
@@ -43,7 +48,13 @@ class Load(NewFolder):
 
     def write_output(self, name: str, rows: DataFrame) -> DataFrame:
         """Store one output and return it as stored."""
-        return store(rows, self / name)
+        if PART not in rows.columns:
+            return store(rows, self / name)
+        rows.hint("rebalance", PART).write.partitionBy(PART).parquet(self / name)
+        plain = rows.drop(PART)
+        if folders := _parts(self.spark, self / name).values():
+            return self.spark.read.schema(plain.schema).parquet(*map(literal, folders))
+        return store(plain.limit(0), f"{self / name}/{PART}=empty")
 
 
 class Loads:
@@ -69,16 +80,22 @@ class Loads:
         except BaseException:
             load.remove()
             raise
-        self._markers.touch(load.name)
+        self._marker_folder(load.name).touch(load.name)
+
+    def _marker_folder(self, name: str) -> Folder:
+        return self._markers
 
     def read_loads(self, names: list[str], output: str) -> DataFrame:
-        if not names:
+        return self._read_folders([f"{self.path}/{name}/{output}" for name in names])
+
+    def _read_folders(self, folders: list[str]) -> DataFrame:
+        if not folders:
             raise FileNotFoundError(f"Nothing has been published in {self.path}")
-        return self.spark.read.parquet(*(literal(f"{self.path}/{name}/{output}") for name in names))
+        return self.spark.read.parquet(*map(literal, folders))
 
 
 class StoredTable(Loads):
-    """A table made of its last replacing load and the loads appended since."""
+    """A table made of its last replacing load and the loads appended or patched in since."""
 
     def replace(self) -> AbstractContextManager[Load]:
         return self._next_load("replace")
@@ -87,16 +104,44 @@ class StoredTable(Loads):
         """Add a load to the earlier ones, without looking for rows that are already there."""
         return self._next_load("append")
 
+    def patch(self) -> AbstractContextManager[Load]:
+        """Replace the parts that the load holds and keep the others. An output without parts is replaced whole."""
+        return self._next_load("patch")
+
+    def has_parts(self) -> bool:
+        folders = self._folders(ROWS)
+        return bool(folders) and all(key.startswith(f"{PART}=") for key in folders)
+
+    def has_output(self, output: str) -> bool:
+        return bool(self._folders(output))
+
     def read(self, output: str = ROWS) -> DataFrame:
-        return self.read_loads(self._split()[1], output)
+        return self._read_folders(self.locations(output))
+
+    def read_parts(self, parts: Iterable[str]) -> DataFrame:
+        """The rows of some parts, without opening the others."""
+        stored = self._folders(ROWS)
+        folders = [stored[key] for part in parts if (key := f"{PART}={part}") in stored]
+        return self._read_folders(folders) if folders else self.read().limit(0)
 
     def locations(self, output: str = ROWS) -> list[str]:
         """The folders that hold an output now, for tools that read the files themselves."""
-        return [f"{self.path}/{name}/{output}" for name in self._split()[1]]
+        return list(self._folders(output).values())
 
     def superseded(self) -> list[str]:
-        """The folders of loads that are no longer part of the table."""
-        return [f"{self.path}/{name}" for name in self._split()[0]]
+        """The folders of the loads, and of the parts of rows, that are no longer in the table."""
+        replaced, current = self._split()
+        parts = (folder for name in current for folder in _parts(self.spark, f"{self.path}/{name}/{ROWS}").values())
+        return [*(f"{self.path}/{name}" for name in replaced), *sorted(set(parts) - set(self.locations()))]
+
+    def _folders(self, output: str) -> dict[str, str]:
+        """An output's current folders, each under a key that a later folder must have to take its place."""
+        folders = {}
+        for name in self._split()[1]:
+            if Folder(self.spark, path := f"{self.path}/{name}/{output}").exists():
+                own = _parts(self.spark, path) or {"whole": path}
+                folders |= {folder: folder for folder in own.values()} if "-append-" in name else own
+        return folders
 
     def _split(self) -> tuple[list[str], list[str]]:
         names = self.published()
@@ -111,3 +156,7 @@ class StoredTable(Loads):
             yield load
             if self.published()[-1:] != before[-1:]:
                 raise RuntimeError(f"Another run changed {self.path} meanwhile; nothing was published.")
+
+
+def _parts(spark: SparkSession, folder: str) -> dict[str, str]:
+    return {name: f"{folder}/{name}" for name in Folder(spark, folder).names() if name.startswith(f"{PART}=")}

@@ -51,7 +51,6 @@ BATCH_LINE = ["sku", "quantity", "batch_title", "batch_bestbeforedate"]
 # Every other field of the two documents is text.
 _FIELD_TYPES = {"Quantity": "bigint"}
 
-_LISTED_ORDER_SCHEMA = "WebshopOrderId string"
 _LISTED_REPORT_SCHEMA = "Id string, Created string"
 _INBOUND_SCHEMA = "Id bigint, Sku string, Quantity bigint, Batch string, Created string"
 
@@ -71,12 +70,15 @@ def is_usable_object() -> Column:
 
 def rejected(responses: DataFrame, usable: Column) -> DataFrame:
     """The responses that are not usable, with ``reason`` failed, empty or malformed."""
-    reason = (
+    return responses.where(~usable).withColumn("reason", _why_unusable())
+
+
+def _why_unusable() -> Column:
+    return (
         F.when(~F.col("status").eqNullSafe(200), "failed")
         .when(json.holds_nothing(F.col("body")), "empty")
         .otherwise("malformed")
     )
-    return responses.where(~usable).withColumn("reason", reason)
 
 
 def _schema(paths: Iterable[str]) -> str:
@@ -162,11 +164,17 @@ def explode_lines(documents: DataFrame) -> DataFrame:
     return documents.select(*others, F.posexplode("lines").alias("pos", "line")).select(*others, "pos", "line.*")
 
 
-def page_entries(order_pages: DataFrame) -> DataFrame:
-    """One row per element of every usable listing page: run_id, page, pos and order_id."""
-    entries = order_pages.select("run_id", "page", F.posexplode(elements()).alias("pos", "entry"))
-    order_id = F.from_json("entry", _LISTED_ORDER_SCHEMA)["WebshopOrderId"]
-    return entries.select("run_id", "page", "pos", order_id.alias("order_id"))
+def decoded_pages(order_pages: DataFrame) -> DataFrame:
+    """The listing pages with their ``order_ids`` in place of the body, or the ``reason`` why there is no list."""
+    order_ids = F.when(F.col("status") == 200, json.text_of_each(F.col("body"), "WebshopOrderId"))
+    # As a generator, the parse is not repeated for every later use of the ids.
+    pages = order_pages.withColumn("order_ids", F.explode(F.array(order_ids)))
+    return pages.withColumn("reason", F.when(F.isnull("order_ids"), _why_unusable())).drop("body")
+
+
+def page_entries(pages: DataFrame) -> DataFrame:
+    """One row per element of the :func:`decoded_pages`: run_id, page, pos and order_id."""
+    return pages.select("run_id", "page", F.posexplode("order_ids").alias("pos", "order_id"))
 
 
 def feed(feed_responses: DataFrame, endpoint: str) -> DataFrame:

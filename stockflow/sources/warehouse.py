@@ -1,37 +1,55 @@
-"""The landed tables of one data folder, read with declared schemas."""
+"""The landed tables, in a folder or in Spark's catalog, read with declared schemas."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stockflow.functions.dates import Period, serial_to_date, serial_within
-from stockflow.schemas import ENCODED_TABLES, ORDER_SERIALS, TABLES
+from stockflow.schemas import ENCODED_TABLES, ORDER_SERIALS, TABLES, column_types
 from stockflow.sizes import estimated_bytes
 from stockflow.sources.folders import ANY_AGE
-from stockflow.storage import Folder, literal
+from stockflow.sources.responses import decoded_pages
+from stockflow.storage import Folder, catalog_name, literal, stage
 
 _BYTES_WORTH_A_TASK = 96 << 10
 _BYTES_SPLIT_BY_SPARK = 4 << 20
 
 
+class MissingColumnError(ValueError):
+    """A stored table lacks a column that the jobs need."""
+
+
 @dataclass(frozen=True)
 class Warehouse:
-    """Tables stored as ``<folder>/<name>.parquet``, each a file or a folder of files.
+    """Tables stored as ``<folder>/<name>.parquet``, each a file or a folder of files, or kept in the catalog.
+
+    ``source`` is the folder, or ``catalog:<database>``, or a mapping to each table's name in the catalog.
+    A table that lacks a declared column is refused, since Spark would read that column as nulls.
 
     The line tables get a date beside each serial; Spark prunes the ones a job does not use.
     A period is applied to the stored serial, so that it reaches the Parquet scan.
     """
 
     spark: SparkSession
-    folder: str
+    source: str | Mapping[str, str]
 
     def table(self, name: str) -> DataFrame:
-        rows = self.spark.read.schema(TABLES[name]).parquet(literal(f"{self.folder}/{name}.parquet"))
+        self._require_columns(name)
+        if in_catalog := self._catalog_name(name):
+            return self.spark.table(in_catalog).to(StructType.fromDDL(TABLES[name]))
+        rows = self.spark.read.schema(TABLES[name]).parquet(self._path(name))
         return spread(rows) if name in ENCODED_TABLES else rows
 
+    def listing_pages(self) -> DataFrame:
+        """The pages of the order listing, decoded once and staged."""
+        return stage(decoded_pages(self.table("order_pages")))
+
     def order_lines(self, shipped: Period | None = None) -> DataFrame:
         return _with_dates(self._within("order_lines", "ship_serial", shipped), **ORDER_SERIALS)
 
@@ -63,6 +81,28 @@ class Warehouse:
         rows = self.table(name)
         return rows.where(serial_within(F.col(serial), period)) if period else rows
 
+    def _catalog_name(self, name: str) -> str | None:
+        if isinstance(self.source, Mapping):
+            return self.source[name]
+        database = catalog_name(self.source)
+        return database and f"{database}.{name}"
+
+    def _path(self, name: str) -> str:
+        return literal(f"{self.source}/{name}.parquet")
+
+    def _require_columns(self, name: str) -> None:
+        in_catalog = self._catalog_name(name)
+        try:
+            stored = self.spark.table(in_catalog) if in_catalog else self.spark.read.parquet(self._path(name))
+        except AnalysisException as error:
+            # A folder in which nothing has landed yet has no columns to check.
+            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+                return
+            raise
+        present = {column.lower() for column in stored.columns}
+        if missing := [column for column in column_types(name) if column not in present]:
+            raise MissingColumnError(f"Table {in_catalog or name} lacks the column {', '.join(missing)}.")
+
 
 @dataclass(frozen=True)
 class WarehouseStreams(Warehouse):
@@ -71,11 +111,15 @@ class WarehouseStreams(Warehouse):
     files_per_batch: int = 10_000
 
     def table(self, name: str) -> DataFrame:
-        if not Folder(self.spark, f"{self.folder}/{name}.parquet").exists():
-            raise FileNotFoundError(f"There is no table {name} in {self.folder}")
-        reader = self.spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", self.files_per_batch)
+        reader = self.spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge=ANY_AGE)
+        in_catalog = self._catalog_name(name)
+        if not in_catalog and not Folder(self.spark, f"{self.source}/{name}.parquet").exists():
+            raise FileNotFoundError(f"There is no table {name} in {self.source}")
+        self._require_columns(name)
+        if in_catalog:
+            return reader.table(in_catalog).to(StructType.fromDDL(TABLES[name]))
         # A file stream takes a folder or a pattern. Braces make a pattern that fits a single file too.
-        return reader.option("maxFileAge", ANY_AGE).parquet(f"{literal(self.folder)}/{{{name}.parquet}}")
+        return reader.schema(TABLES[name]).parquet(f"{literal(self.source)}/{{{name}.parquet}}")
 
 
 def spread(scan: DataFrame) -> DataFrame:

@@ -11,6 +11,9 @@ from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Computes rows once and returns them as stored.
+Keep = Callable[[DataFrame], DataFrame]
+
 
 class Folder:
     """A folder on any file system that Spark can write to."""
@@ -59,6 +62,12 @@ class NewFolder(Folder):
         self._fs.deleteOnExit(self._location)
 
 
+def catalog_name(place: str) -> str | None:
+    """The name in ``catalog:<name>``; None for anything else, which is a folder."""
+    kind, _, name = str(place).partition(":")
+    return name if kind == "catalog" else None
+
+
 def literal(path: str) -> str:
     """Escape a path for Spark's readers, which take it as a pattern."""
     return re.sub(r"[*?\[\]{}]", r"\\\g<0>", str(path))
@@ -116,7 +125,7 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def scratch() -> Iterator[Callable[[DataFrame], DataFrame]]:
+def scratch() -> Iterator[Keep]:
     """Give a function like :func:`stage` whose copies are all removed when the block ends."""
     with ExitStack() as copies:
         yield lambda rows: copies.enter_context(staged(rows))
