@@ -8,14 +8,14 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockflow.functions.dates import Period
+from stockflow.functions.dates import Period, week_start
 from stockflow.functions.quantities import total
 from stockflow.operators.joins import stack
 from stockflow.operators.movements import flow_totals, net_flow
-from stockflow.operators.stock import falls_on, on_days
+from stockflow.operators.stock import dated, falls_on, on_days
 from stockflow.operators.stock_history import interval_ends, snapshot_days
 from stockflow.schemas import STOCK_KEY
 
@@ -83,3 +83,29 @@ def product_differences(snapshots: DataFrame, ledger: DataFrame) -> DataFrame:
             total(-difference, difference < 0).alias("missing_qty"),
         )
     )
+
+
+def gap_levels(snapshots: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The stock on each day without a snapshot: the last count before it plus the movements since.
+
+    Gaps run up to the Sunday of the last snapshot's week. A window holds a row per day of one gap.
+    """
+    last_gap = F.coalesce(F.date_sub("next_date", 1), F.date_add(week_start("snapshot_date"), 6))
+    gaps = snapshot_days(snapshots).select(F.col("snapshot_date").alias("base_date"), last_gap.alias("last_gap"))
+    eves = F.explode(F.sequence("base_date", F.date_sub("last_gap", 1)))
+    # One row per calendar day that comes before a gap. Of these, only the base date has snapshot rows.
+    calendar = F.broadcast(gaps.where("last_gap > base_date").withColumn("day", eves))
+    entries = stack(
+        dated(snapshots).selectExpr("snapshot_date AS day", *STOCK_KEY, "qty AS base_qty"),
+        ledger.selectExpr("move_date AS day", *STOCK_KEY, "signed_qty AS net_qty"),
+    )
+    terms, in_order = ("base_qty", "net_qty"), Window.partitionBy(*STOCK_KEY, "base_date").orderBy("day")
+    return (
+        entries.join(calendar, "day")
+        .groupBy(*STOCK_KEY, "base_date", "last_gap", "day")
+        .agg(*(total(name).alias(name) for name in terms))
+        .withColumns({name: F.sum(name).over(in_order) for name in terms})
+        .withColumn("holds_until", F.coalesce(F.lead("day").over(in_order), "last_gap"))
+        .withColumn("stock_date", F.explode(F.sequence(F.date_add("day", 1), "holds_until")))
+        .selectExpr("stock_date", *STOCK_KEY, "base_date", *terms, "base_qty + net_qty AS qty")
+    )

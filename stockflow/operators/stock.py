@@ -14,9 +14,13 @@ from stockflow.functions.quantities import total
 from stockflow.operators.cleaning import repeat_rows
 from stockflow.operators.joins import join_on, stack
 from stockflow.schemas import STOCK_KEY
+from stockflow.sizes import shuffle_partitions
 
 Duplicates = Literal["pair", "sum"]
 
+# A task pairs about this many of a key's opening quantities with as many closing ones at a time.
+_TILE_SIDE = 64
+
 
 def snapshot_date() -> Column:
     return F.col("snapshot_ts").cast("date")
@@ -136,13 +140,35 @@ def _zero_filled(snapshots: DataFrame, period: Period, duplicates: Duplicates) -
 
 
 def _pair(sections: DataFrame) -> DataFrame:
-    opening, closing = (
-        sections.where(F.col("section") == name).select(
-            *STOCK_KEY, F.col("qty").alias(f"{name}_qty"), F.col("copies").alias(f"{name}_rows")
-        )
-        for name in ("opening", "closing")
-    )
-    copies = F.col("opening_rows") * F.col("closing_rows")
-    return join_on(opening, closing, STOCK_KEY).select(
-        *STOCK_KEY, "opening_qty", "closing_qty", copies.alias("copies")
+    """Every opening with every closing quantity of its key.
+
+    A key's pairs are cut into tiles of bounded size. The tiles are dealt over a fixed number of tasks,
+    because adaptive execution sees only their few input bytes and would gather them in one.
+    """
+    names = ("opening", "closing")
+
+    def on(name: str) -> Column:
+        return F.col("section") == name
+
+    def lanes(name: str) -> Column:
+        count = F.coalesce(F.col(f"{name}_lanes"), F.lit(1))
+        return F.when(on(name), F.array(F.pmod(F.xxhash64("qty"), count))).otherwise(F.sequence(F.lit(0), count - 1))
+
+    def side(name: str) -> Column:
+        counted = F.struct(F.col("qty").alias(f"{name}_qty"), F.col("copies").alias(f"{name}_rows"))
+        return F.collect_list(F.when(on(name), counted)).alias(name)
+
+    sizes = (F.ceil(F.count_if(on(name)) / _TILE_SIDE).alias(f"{name}_lanes") for name in names)
+    large = sections.groupBy(*STOCK_KEY).agg(*sizes).where("opening_lanes > 1 OR closing_lanes > 1")
+    tile = [*STOCK_KEY, "tile_row", "tile_column"]
+    return (
+        join_on(sections, large, STOCK_KEY, "left")
+        .withColumn("tile_row", F.explode(lanes("opening")))
+        .withColumn("tile_column", F.explode(lanes("closing")))
+        .repartition(shuffle_partitions(sections.sparkSession), *tile)
+        .groupBy(*tile)
+        .agg(*map(side, names))
+        .select(*STOCK_KEY, F.inline("opening"), "closing")
+        .select(*STOCK_KEY, "opening_qty", "opening_rows", F.inline("closing"))
+        .selectExpr(*STOCK_KEY, "opening_qty", "closing_qty", "opening_rows * closing_rows AS copies")
     )

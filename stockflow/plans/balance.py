@@ -58,6 +58,12 @@ def daily_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.product_differences(data.snapshots(), _ledger_by_product(data))
 
 
+def fill_snapshot_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work out the stock on the days without a snapshot, which would otherwise read as an empty warehouse."""
+    data = Warehouse(spark, data_dir)
+    return reconciliation.gap_levels(data.snapshots(), _ledger_by_product(data))
+
+
 def explain_stock_differences(spark: SparkSession, data_dir: str, misdating_days: int = 14) -> DataFrame:
     """Split every gap in the daily mass balance over the faults that probably caused it."""
     data = Warehouse(spark, data_dir)

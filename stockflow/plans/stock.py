@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockflow.functions.dates import Day, reporting_period
 from stockflow.operators import stock, stock_history
 from stockflow.plans import defaults
-from stockflow.sinks.tables import StoredTable
+from stockflow.sinks.named import open_table
 from stockflow.sources.warehouse import Warehouse
 from stockflow.storage import output_folder
 
@@ -38,7 +38,7 @@ def stock_statement(
 ) -> DataFrame:
     """Store a week's opening stock, changes and closing stock in place of the last statement."""
     rows = stock.statement(Warehouse(spark, data_dir).snapshots(), reporting_period(as_of, start, end), duplicates)
-    with StoredTable(spark, output_folder(spark, output, "stock_statement")).replace() as load:
+    with open_table(spark, output_folder(spark, output, "stock_statement")).replace() as load:
         return load.write(rows)
 
 

@@ -1,10 +1,11 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
-from stockflow.plans import stock
+from stockflow.plans import balance, stock
 from stockflow.sinks.tables import StoredTable
-from tests.support.tables import bag
+from tests.support.tables import bag, serial
 
 MONDAY, SUNDAY = datetime(2024, 6, 17), datetime(2024, 6, 23, 23, 59, 59, 999_999)
 
@@ -64,3 +65,36 @@ def test_a_new_statement_replaces_the_last(spark, week, output):
         (2, "change", None, "A", "1", -99),
         (3, "closing", date(2024, 6, 30), "A", "1", 0),
     ])
+
+
+def test_the_pairs_of_one_key_are_spread_over_tasks(spark, configure, land):
+    configure({"spark.sql.shuffle.partitions": "16"})
+    folder = land(
+        stock_snapshots=[row for day in (MONDAY, SUNDAY) for n in range(2000) for row in counts(day, ("A", None, n))]
+    )
+    tasks = stock.stock_mutation(spark, folder).groupBy(F.spark_partition_id())
+    _, sizes, products = zip(*tasks.agg(F.count("*"), F.sum(F.col("opening_qty") * F.col("closing_qty"))).collect())
+    assert sum(sizes) == 2000**2 and sum(products) == sum(range(2000)) ** 2
+    assert max(sizes) < sum(sizes) / 8
+
+
+def test_a_gap_is_filled_from_the_last_count_and_the_movements_before_it(spark, land):
+    def shipped(day, batch, qty):
+        return {"sku": "A", "batch": batch, "qty": qty, "ship_serial": serial(f"2024-06-{day}")}
+
+    folder = land(
+        stock_snapshots=[
+            *counts(datetime(2024, 6, 19), ("A", "1", 6), ("A", "1", 4)),
+            *counts(datetime(2024, 6, 22), ("B", None, None)),
+        ],
+        order_lines=[
+            shipped(18, "1", 50), shipped(19, "1", 1), shipped(20, "1", 2), shipped(20, None, 3), shipped(21, "1", 50)
+        ],
+    )
+    filled = balance.fill_snapshot_gaps(spark, folder).collect()
+    assert sorted((row.stock_date.day, row.base_date.day, *row[4:]) for row in filled) == [
+        (20, 19, 10, -1, 9),
+        (21, 19, 0, -3, -3),
+        (21, 19, 10, -3, 7),
+        (23, 22, 0, 0, 0),
+    ]
