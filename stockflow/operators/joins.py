@@ -33,7 +33,12 @@ def join_on(
 
 
 def salted_join(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", where: str = "true"
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    where: str = "true",
+    hot: Sequence[int] | None = None,
 ) -> DataFrame:
     """:func:`join_on` for ``rows`` that may be mostly copies.
 
@@ -41,12 +46,12 @@ def salted_join(
     ``other`` is broadcast, the hot keys are therefore found from a sample first. Their rows are
     dealt out in turn, wherever they are stored, and their partners are repeated for every part. The
     sample only steers where rows are joined: all of them are. The keys must have the same types on
-    both sides.
+    both sides. Several joins of the same rows can share their :func:`hot_keys` as ``hot``.
     """
-    hot_keys = [] if will_be_broadcast(other) else _hot_keys(rows, keys)
-    if not hot_keys:
+    hot = hot_keys(rows, other, keys) if hot is None else hot
+    if not hot:
         return join_on(rows, other, keys, how, where)
-    is_hot = F.xxhash64(*keys).isin(hot_keys)
+    is_hot = F.xxhash64(*keys).isin(*hot)
     parts = F.when(is_hot, _PARTS_PER_TASK * shuffle_partitions(rows.sparkSession)).otherwise(1)
     # Sorted by content, the hot rows are dealt the same way when a task is retried, in whatever order they arrive.
     in_order = rows.sortWithinPartitions(F.when(is_hot, F.xxhash64("*")))
@@ -56,8 +61,10 @@ def salted_join(
     return join_on(divided, repeated, [*keys, "_salt"], how, where).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The hashes of the largest keys among those with too many rows for one task."""
+def hot_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The hashes of the largest keys with too many ``rows`` for one task; none if ``other`` is broadcast."""
+    if will_be_broadcast(other):
+        return []
     limit = max(max_group_rows(rows.sparkSession), 1)
     fraction = min(1.0, _SIGHTINGS_OF_A_HOT_KEY / limit)
     sightings = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys)).count()

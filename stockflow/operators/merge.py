@@ -7,13 +7,17 @@ reports are small enough to broadcast, and a hot key is split when they are not.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.operators.cleaning import all_present
-from stockflow.operators.joins import join_on, salted_join, stack
+from stockflow.operators.joins import hot_keys, join_on, salted_join, stack
 from stockflow.operators.order_lines import FILE_ORDER, consolidated
 from stockflow.schemas import MERGE_KEY, ORDER_LINE
+from stockflow.storage import Keep, stage
 
 # What a report can change in a stored line; its order_date and description stay.
 UPDATED = ["ship_date", "status", "qty"]
@@ -39,44 +43,75 @@ def latest_lines(report_lines: DataFrame, keep_null_keys: bool = False) -> DataF
     )
 
 
-def plan_merge(target: DataFrame, source: DataFrame, null_safe: bool = False) -> DataFrame:
-    """Give each of the :func:`latest_lines` its ``action``: update, insert or conflict.
-
-    A null best_before matches a null one. A line with another null in its key matches nothing and
-    is inserted every time that it is merged, unless ``null_safe`` is set.
-    """
-    action = (
-        F.when(F.col("target_rows").isNull(), "insert")
-        .when(F.col("source_lines") == 1, "update")
-        .otherwise("conflict")
-    )
-    matched = join_on(source, _target_rows(target, source, null_safe), MERGE_KEY, "left")
-    return matched.select("report_id", *ORDER_LINE, action.alias("action"))
-
-
-def conflicts(plan: DataFrame) -> DataFrame:
-    return _with_action(plan, "conflict")
-
-
-def apply_merge(target: DataFrame, plan: DataFrame) -> DataFrame:
-    """The merged table. Updates overwrite even with null, and no stored row is removed."""
-    matched = F.col("action").isNotNull()
-    updated = _beside_updates(target, plan, "left").withColumns(
-        {name: F.when(matched, F.col(f"new_{name}")).otherwise(F.col(name)) for name in UPDATED}
-    )
-    return stack(updated.select(ORDER_LINE), _with_action(plan, "insert").select(ORDER_LINE))
-
-
-def change_log(target: DataFrame, plan: DataFrame) -> DataFrame:
-    """What :func:`apply_merge` would change, add or refuse, with old and new values."""
-    old, new = ([f"{age}_{name}" for name in UPDATED] for age in ("old", "new"))
-    updates = (
-        _beside_updates(target, plan, "inner")
-        .withColumnsRenamed(dict(zip(UPDATED, old)))
-        .where(F.struct(*old) != F.struct(*new))
-    )
-    others = _new_values(plan).where(F.col("action") != "update")
-    return stack(updates, others).select("action", *MERGE_KEY, *(name for pair in zip(old, new) for name in pair))
+def order_month() -> Column:
+    """The part of the stored table in which a line lies. No merge changes it."""
+    return F.coalesce(F.date_format("order_date", "yyyy-MM"), F.lit("undated"))
+
+
+@dataclass(frozen=True)
+class Merge:
+    """The ``plan`` of a merge, with the ``hot`` keys of its target so that these are sampled only once."""
+
+    plan: DataFrame
+    hot: Sequence[int]
+
+    @classmethod
+    def of(
+        cls, target: DataFrame, source: DataFrame, null_safe: bool = False, keep: Keep = stage
+    ) -> Merge:
+        """Give each of the :func:`latest_lines` its ``action``: update, insert or conflict.
+
+        A null best_before matches a null one. A line with another null in its key matches nothing and
+        is inserted every time that it is merged, unless ``null_safe`` is set. Of the target, only the
+        keys and order dates are read.
+        """
+        source = keep(source)
+        hot = hot_keys(target, source, MERGE_KEY)
+        action = (
+            F.when(F.col("target_rows").isNull(), "insert")
+            .when(F.col("source_lines") == 1, "update")
+            .otherwise("conflict")
+        )
+        matched = join_on(source, _target_rows(target, source, null_safe, hot), MERGE_KEY, "left")
+        months = F.coalesce("months", F.array(order_month()))
+        return cls(keep(matched.select("report_id", *ORDER_LINE, action.alias("action"), months.alias("months"))), hot)
+
+    def conflicts(self) -> DataFrame:
+        return self._with_action("conflict")
+
+    def touched_months(self) -> list[str]:
+        """The :func:`order_month` of every line that is updated or inserted."""
+        changes = self.plan.where(F.col("action") != "conflict")
+        return [month for (month,) in changes.select(F.explode("months")).distinct().collect()]
+
+    def applied_to(self, target: DataFrame) -> DataFrame:
+        """The target, or its touched months, merged. Updates overwrite even with null, and no row is removed."""
+        matched = F.col("action").isNotNull()
+        updated = self._beside_updates(target, "left").withColumns(
+            {name: F.when(matched, F.col(f"new_{name}")).otherwise(F.col(name)) for name in UPDATED}
+        )
+        return stack(updated.select(ORDER_LINE), self._with_action("insert").select(ORDER_LINE))
+
+    def change_log(self, target: DataFrame) -> DataFrame:
+        """What :meth:`applied_to` would change, add or refuse, with old and new values."""
+        old, new = ([f"{age}_{name}" for name in UPDATED] for age in ("old", "new"))
+        updates = (
+            self._beside_updates(target, "inner")
+            .withColumnsRenamed(dict(zip(UPDATED, old)))
+            .where(F.struct(*old) != F.struct(*new))
+        )
+        others = self._new_values().where(F.col("action") != "update")
+        return stack(updates, others).select("action", *MERGE_KEY, *(name for pair in zip(old, new) for name in pair))
+
+    def _with_action(self, action: str) -> DataFrame:
+        return self.plan.where(F.col("action") == action).drop("action", "months")
+
+    def _new_values(self) -> DataFrame:
+        return self.plan.select("action", *MERGE_KEY, *(F.col(name).alias(f"new_{name}") for name in UPDATED))
+
+    def _beside_updates(self, target: DataFrame, how: str) -> DataFrame:
+        updates = self._new_values().where(F.col("action") == "update")
+        return salted_join(target.select(ORDER_LINE), updates, MERGE_KEY, how, hot=self.hot)
 
 
 def file_conflicts(report_lines: DataFrame, target: DataFrame) -> DataFrame:
@@ -88,26 +123,15 @@ def file_conflicts(report_lines: DataFrame, target: DataFrame) -> DataFrame:
         .where(F.col("source_lines") > 1)
     )
     matched = join_on(contested, _target_rows(target, contested, null_safe=False), MERGE_KEY, "left")
-    return matched.dropna(subset=["target_rows"])
+    return matched.dropna(subset=["target_rows"]).drop("months")
 
 
-def _target_rows(target: DataFrame, source: DataFrame, null_safe: bool) -> DataFrame:
-    """How many stored rows have each of the source's keys."""
-    keys = target.select(MERGE_KEY)
+def _target_rows(target: DataFrame, source: DataFrame, null_safe: bool, hot: Sequence[int] | None = None) -> DataFrame:
+    """How many stored rows have each of the source's keys, and in which ``months`` they lie."""
+    keys = target.select(*MERGE_KEY, "order_date")
     if not null_safe:
         keys = keys.where(all_present(["order_no", "sku", "batch"]))
-    wanted = salted_join(keys, source.select(MERGE_KEY), MERGE_KEY, "left_semi")
-    return wanted.groupBy(*MERGE_KEY).agg(F.count("*").alias("target_rows"))
-
-
-def _with_action(plan: DataFrame, action: str) -> DataFrame:
-    return plan.where(F.col("action") == action).drop("action")
-
-
-def _new_values(plan: DataFrame) -> DataFrame:
-    return plan.select("action", *MERGE_KEY, *(F.col(name).alias(f"new_{name}") for name in UPDATED))
-
-
-def _beside_updates(target: DataFrame, plan: DataFrame, how: str) -> DataFrame:
-    updates = _new_values(plan).where(F.col("action") == "update")
-    return salted_join(target.select(ORDER_LINE), updates, MERGE_KEY, how)
+    wanted = salted_join(keys, source.select(MERGE_KEY), MERGE_KEY, "left_semi", hot=hot)
+    return wanted.groupBy(*MERGE_KEY).agg(
+        F.count("*").alias("target_rows"), F.collect_set(order_month()).alias("months")
+    )

@@ -3,15 +3,27 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockflow.operators import cleaning, merge, order_lines
+from stockflow.operators.joins import stack
 from stockflow.plans.feeds import save_first_reports
 from stockflow.schemas import LINE_KEY, ORDER_LINE
-from stockflow.sinks.tables import StoredTable
+from stockflow.sinks.named import open_table
+from stockflow.sinks.tables import PART, StoredTable
 from stockflow.sources import csv_reports
 from stockflow.sources.warehouse import Warehouse
-from stockflow.sources.workbooks import first_sheets, rejected_files, sheet_lines, workbook_files
-from stockflow.storage import output_folder, stage, staged
+from stockflow.sources.workbooks import any_accepted, first_sheets, rejected_files, sheet_lines, workbook_files
+from stockflow.storage import Folder, Keep, output_folder, scratch, staged
+
+
+class RefusedLoadError(ValueError):
+    """The files cannot replace the table, which is left as it was."""
+
+
+def by_month(lines: DataFrame) -> DataFrame:
+    """Order lines marked to be stored by the month of their order, so that a merge can rewrite single months."""
+    return lines.withColumn(PART, merge.order_month())
 
 
 def reload_table(
@@ -19,13 +31,34 @@ def reload_table(
 ) -> DataFrame:
     """Replace the table at ``target`` with the consolidated lines of a table or folder of workbooks.
 
-    Files that are not accepted are listed in the output ``rejected``. With ``strict``, a date or
-    quantity that cannot be read refuses the whole reload.
+    Files that are not accepted are listed in the output ``rejected``. With ``strict``, the whole
+    reload is refused if no file is accepted, or if a date or quantity cannot be read.
     """
     unpacked = first_sheets(workbook_files(spark, workbooks, "orders"))
-    with staged(unpacked) as sheets, StoredTable(spark, target).replace() as load:
+    with staged(unpacked) as sheets, open_table(spark, target).replace() as load:
+        if strict and not any_accepted(sheets):
+            raise RefusedLoadError("No order workbook was accepted.")
         lines = order_lines.consolidated(sheet_lines(sheets, "orders", strict), keep_null_keys=keep_null_keys)
-        return load.write(lines, rejected=rejected_files(sheets))
+        return load.write(by_month(lines), rejected=rejected_files(sheets), merged=no_reports(spark))
+
+
+def load_export(
+    spark: SparkSession, path: str, target: str, multiline: bool = True, keep_null_keys: bool = False
+) -> DataFrame:
+    """Replace the table at ``target`` with the consolidated lines of a CSV export, or of a folder of them.
+
+    Without ``multiline`` no field may hold a line break, and a file of any size is read by many tasks.
+    With it, each file must fit in one task. A missing header refuses the load.
+    """
+    with scratch() as keep, open_table(spark, target).replace() as load:
+        files = _files(spark, path, multiline, keep)
+        if files.isEmpty():
+            raise RefusedLoadError(f"There is no CSV file with a header at {path}.")
+        if incomplete := csv_reports.missing_headers(files).first():
+            raise RefusedLoadError(f"{incomplete.report_id} lacks the header {', '.join(incomplete.missing)}.")
+        lines = csv_reports.report_lines(files) if multiline else csv_reports.lines_in_splits(path, files)
+        lines = order_lines.consolidated(lines, keep_null_keys=keep_null_keys)
+        return load.write(by_month(lines), merged=no_reports(spark))
 
 
 def merge_reports(
@@ -36,37 +69,59 @@ def merge_reports(
     strict: bool = False,
     null_safe: bool = False,
     keep_null_keys: bool = False,
+    skip_merged: bool = False,
+    multiline: bool = True,
 ) -> DataFrame:
-    """Merge a table or folder of CSV reports into the table at ``target``.
+    """Merge a table or folder of CSV reports into the table at ``target``, and return the table.
 
-    With ``base``, the reports are merged into those lines instead and the result replaces the table.
-    Unreadable files go to the output ``rejected`` and competing lines to ``conflicts``; with
-    ``strict`` a single conflict refuses the whole merge. A run that fails changes nothing.
+    In a folder, only the months with an updated or inserted line are written anew. With ``base``, the
+    reports are merged into those lines instead and the result replaces the table. Unreadable files go
+    to the output ``rejected`` and competing lines to ``conflicts``; with ``strict`` a single conflict
+    refuses the whole merge. ``merged`` lists the reports merged since the table was last rebuilt, which
+    ``skip_merged`` leaves out. ``multiline`` is as in :func:`load_export`. A run that fails changes nothing.
     """
-    table, files = StoredTable(spark, target), csv_reports.report_files(spark, reports)
-    reported = merge.latest_lines(csv_reports.report_lines(files), keep_null_keys)
-    with table.replace() as load:
+    table, report = open_table(spark, target), order_lines.FILE_ORDER
+    in_place = base is None and table.has_parts()
+    earlier = table.read("merged") if base is None and table.has_output("merged") else no_reports(spark)
+    with scratch() as keep, table.patch() if in_place else table.replace() as load:
+        files = _files(spark, reports, multiline, keep)
+        if skip_merged:
+            files = files.join(earlier, report, "left_anti")
+        lines = csv_reports.report_lines(files) if multiline else csv_reports.lines_in_splits(reports, files)
         current = table.read() if base is None else base
-        with staged(reported) as source, staged(merge.plan_merge(current, source, null_safe)) as plan:
-            if strict and (competing := merge.conflicts(plan).count()):
-                raise merge.MergeConflictError(f"{competing} reported lines compete for stored lines.")
-            merged = merge.apply_merge(current, plan)
-            return load.write(merged, rejected=csv_reports.rejected_files(files), conflicts=merge.conflicts(plan))
+        planned = merge.Merge.of(current, merge.latest_lines(lines, keep_null_keys), null_safe, keep)
+        if strict and (competing := planned.conflicts().count()):
+            raise merge.MergeConflictError(f"{competing} reported lines compete for stored lines.")
+        load.write(
+            by_month(planned.applied_to(table.read_parts(planned.touched_months()) if in_place else current)),
+            rejected=csv_reports.rejected_files(files),
+            conflicts=planned.conflicts(),
+            merged=stack(earlier, files.where(F.col("status") == 200).select(report)).distinct(),
+        )
+    return table.read()
+
+
+def no_reports(spark: SparkSession) -> DataFrame:
+    """The output ``merged`` of a table into which nothing has been merged."""
+    return spark.sql("SELECT CAST(NULL AS timestamp_ntz) AS fetched_at, CAST(NULL AS string) AS report_id LIMIT 0")
 
 
 def refresh_table(
-    workbooks: DataFrame | str, feed_responses: DataFrame, report_files: DataFrame, target: str, run: str
+    workbooks: DataFrame | str, feed_responses: DataFrame, report_files: DataFrame, target: str, run: str | None = None
 ) -> DataFrame:
     """Reload from workbooks, pick reports from the index and merge them, as one restartable ``run``.
 
     Each stage publishes its result under ``<target>/_refreshes/<run>/``, and calling again with the
-    same ``run`` skips the stages found there. Only the last stage touches the table itself. It
-    always starts from the reloaded lines, so repeating it inserts nothing twice.
+    same ``run`` skips the stages found there. Without a name, runs are numbered: an unfinished one is
+    resumed, and after a finished one the next begins. Only the last stage touches the table itself.
+    It always starts from the reloaded lines, so repeating it inserts nothing twice.
     """
     spark = report_files.sparkSession
-    reloaded, picked, merged = (
-        StoredTable(spark, f"{target}/_refreshes/{run}/{name}") for name in ("reloaded", "picked", "merged")
-    )
+    runs = Folder(spark, f"{target}/_refreshes")
+    if run is None:
+        last = max((int(name) for name in runs.names() if name.isdecimal()), default=1)
+        run = str(last + StoredTable(spark, runs / f"{last}/merged").exists())
+    reloaded, picked, merged = (StoredTable(spark, runs / f"{run}/{name}") for name in ("reloaded", "picked", "merged"))
     if not reloaded.exists():
         reload_table(spark, workbooks, reloaded.path)
     if not picked.exists():
@@ -88,16 +143,23 @@ def reload_order_lines(
 
 
 def upsert_order_lines(
-    spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False, null_safe: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    strict: bool = False,
+    null_safe: bool = False,
+    skip_merged: bool = False,
 ) -> DataFrame:
     """Merge the CSV reports into the order-line table, which starts out as the landed order lines."""
     data, target = Warehouse(spark, data_dir), output_folder(spark, output, "order_lines")
-    base = None if StoredTable(spark, target).exists() else data.order_lines()
-    return merge_reports(spark, data.table("report_files"), target, base, strict, null_safe)
+    base = None if open_table(spark, target).exists() else data.order_lines()
+    return merge_reports(spark, data.table("report_files"), target, base, strict, null_safe, skip_merged=skip_merged)
 
 
-def refresh_order_lines(spark: SparkSession, data_dir: str, output: str | None = None, run: str = "first") -> DataFrame:
-    """Reload the order-line table and merge the picked reports into it; the same ``run`` resumes."""
+def refresh_order_lines(
+    spark: SparkSession, data_dir: str, output: str | None = None, run: str | None = None
+) -> DataFrame:
+    """Reload the order-line table and merge the picked reports into it, resuming a run that broke off."""
     data = Warehouse(spark, data_dir)
     inputs = map(data.table, ("workbooks", "feed_responses", "report_files"))
     return refresh_table(*inputs, output_folder(spark, output, "order_lines"), run)
@@ -106,8 +168,8 @@ def refresh_order_lines(spark: SparkSession, data_dir: str, output: str | None =
 def upsert_change_log(spark: SparkSession, data_dir: str, null_safe: bool = False) -> DataFrame:
     """Preview the upsert: its updates, inserts and conflicts, without storing a table."""
     data = Warehouse(spark, data_dir)
-    target, source = data.order_lines(), stage(merge.latest_lines(_report_lines(data)))
-    return merge.change_log(target, stage(merge.plan_merge(target, source, null_safe)))
+    target = data.order_lines()
+    return merge.Merge.of(target, merge.latest_lines(_report_lines(data)), null_safe).change_log(target)
 
 
 def merge_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,5 +208,10 @@ def consolidate_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_lines.consolidation_audit(Warehouse(spark, data_dir).order_lines())
 
 
+def _files(spark: SparkSession, source: DataFrame | str, multiline: bool, keep: Keep) -> DataFrame:
+    """The report files with their whole bodies or, where they will be read in splits, with only their headers."""
+    return csv_reports.report_files(spark, source) if multiline else keep(csv_reports.header_lines(spark, source))
+
+
 def _report_lines(data: Warehouse) -> DataFrame:
     return csv_reports.report_lines(data.table("report_files"))

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from stockflow.functions.dates import iso_date_text
 from stockflow.operators import cleaning, feeds, merge, order_lines
 from stockflow.operators.joins import stack
-from stockflow.plans.order_lines import merge_reports
+from stockflow.plans.order_lines import by_month, merge_reports
 from stockflow.schemas import ORDER_LINE, ORDER_SERIALS
-from stockflow.sinks.tables import StoredTable
+from stockflow.sinks.named import open_table
 from stockflow.sources import csv_reports, workbooks
 from stockflow.sources.warehouse import Warehouse
-from stockflow.storage import output_folder, stage
+from stockflow.storage import output_folder
 
 
 def scan_csv_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,21 +67,20 @@ def consolidate_duplicates(spark: SparkSession, data_dir: str, keep_null_keys: b
 def merge_order_lines(spark: SparkSession, data_dir: str, null_safe: bool = False) -> DataFrame:
     """Give the landed order lines as they are after merging all reports, without storing them."""
     data = Warehouse(spark, data_dir)
-    source = stage(merge.latest_lines(csv_reports.report_lines(data.table("report_files"))))
-    target = data.order_lines()
-    return merge.apply_merge(target, stage(merge.plan_merge(target, source, null_safe)))
+    target, source = data.order_lines(), merge.latest_lines(csv_reports.report_lines(data.table("report_files")))
+    return merge.Merge.of(target, source, null_safe).applied_to(target)
 
 
 def sink_replace(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the consolidated landed order lines in place of whatever the table held."""
-    with StoredTable(spark, output_folder(spark, output, "order_lines")).replace() as load:
-        return load.write(consolidate_duplicates(spark, data_dir))
+    with open_table(spark, output_folder(spark, output, "order_lines")).replace() as load:
+        return load.write(by_month(consolidate_duplicates(spark, data_dir)))
 
 
 def sink_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the picked reports into the stored table, storing the consolidated lines first if it is new."""
     target = output_folder(spark, output, "order_lines")
-    if not StoredTable(spark, target).exists():
+    if not open_table(spark, target).exists():
         sink_replace(spark, data_dir, target)
     return merge_reports(spark, _picked_files(Warehouse(spark, data_dir)), target)
 

@@ -6,15 +6,21 @@ source. They are cut into records and cells by regular expressions instead, insi
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.sinks.tables import StoredTable
+from stockflow.operators.joins import join_on
+from stockflow.sinks.named import open_table
 from stockflow.sources import exports
 from stockflow.sources.folders import read_files
+from stockflow.storage import literal
 
 READABLE = "readable"
 
+_CSV_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
+
 # A quote only opens a quoted field at the field's start. Possessive quantifiers rule out
 # backtracking, so a field of any length is matched in one pass.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
@@ -32,13 +38,13 @@ _QUOTED_FIELD = rf'\A"({_QUOTED_TEXT})"?+'
 
 
 def report_files(spark: SparkSession, source: DataFrame | str, stream: bool = False) -> DataFrame:
-    """Reports from a table, from the folder of a stored table, or from a folder of CSV files.
+    """Reports from a DataFrame, from a stored or named table, or from a folder of CSV files.
 
     With ``stream``, a folder of CSV files is watched for new ones.
     """
     if isinstance(source, DataFrame):
         return source
-    stored = StoredTable(spark, source)
+    stored = open_table(spark, source)
     if stored.exists():
         return stored.read()
     files = read_files(spark, source, "*.csv", stream)
@@ -67,12 +73,7 @@ def rejected_files(files: DataFrame) -> DataFrame:
 
 def report_texts(files: DataFrame) -> DataFrame:
     """The data rows of the readable reports, numbered from 1, as text under the shared names."""
-    readable = (
-        _with_header(files.where(is_downloaded()))
-        .where(exports.has_headers(exports.ORDER_CSV))
-        .withColumn("positions", exports.header_positions(exports.ORDER_CSV))
-    )
-    records = readable.select(
+    records = _readable(files).select(
         "report_id",
         "fetched_at",
         "positions",
@@ -89,6 +90,45 @@ def report_lines(files: DataFrame, strict: bool = False) -> DataFrame:
     return exports.typed(report_texts(files), strict)
 
 
+def missing_headers(files: DataFrame) -> DataFrame:
+    """The reports that lack any header, with the ``missing`` ones."""
+    missing = F.array_except(F.lit(list(exports.ORDER_CSV.values())), "header").alias("missing")
+    return _with_header(files).select("report_id", missing).where(F.size("missing") > 0)
+
+
+def header_lines(spark: SparkSession, path: str) -> DataFrame:
+    """As :func:`report_files` for a file or folder, with only each file's first line as its body."""
+    lines = spark.read.text(literal(path), **_CSV_FILES).select(
+        "_metadata.*", "value", F.monotonically_increasing_id().alias("place")
+    )
+    files = lines.where("file_block_start = 0").groupBy(
+        F.col("file_path").alias("report_id"), F.col("file_modification_time").cast("timestamp_ntz").alias("fetched_at")
+    )
+    return files.agg(F.min_by("value", "place").cast("binary").alias("body")).withColumn("status", F.lit(200))
+
+
+def lines_in_splits(path: str, headers: DataFrame, strict: bool = False) -> DataFrame:
+    """The typed lines of those files at ``path`` whose :func:`header_lines` are given and readable.
+
+    No field may hold a line break. Spark can then cut a file of any size at line ends and read it with
+    many tasks. Lines are not numbered, and one of only white space counts as blank.
+    """
+    # With a separator that never occurs, the CSV reader gives whole lines and leaves out each file's first.
+    lines = headers.sparkSession.read.csv(
+        literal(path), "record string", sep=f"\x1f{uuid.uuid4().hex}", quote="", header=True, **_CSV_FILES
+    )
+    filled = lines.where(~F.col("record").rlike(rf"\A{_EMPTY_RECORD}"))
+    layouts = _readable(headers).select("report_id", "fetched_at", "positions")
+    records = join_on(filled.selectExpr("_metadata.file_path AS report_id", "record"), layouts, ["report_id"])
+    rows = records.withColumn("cells", _cells_once(F.col("record")))
+    return exports.typed(exports.name_cells(rows, exports.ORDER_CSV, keep=["report_id", "fetched_at"]), strict)
+
+
+def _readable(files: DataFrame) -> DataFrame:
+    complete = _with_header(files.where(is_downloaded())).where(exports.has_headers(exports.ORDER_CSV))
+    return complete.withColumn("positions", exports.header_positions(exports.ORDER_CSV))
+
+
 def _text() -> Column:
     return F.col("body").cast("string")
 

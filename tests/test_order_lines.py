@@ -5,14 +5,16 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from stockflow.operators import cleaning, merge
+from stockflow.operators import cleaning, joins, merge
 from stockflow.plans import feeds, order_lines
-from stockflow.plans.steps.order_line_steps import sink_upsert
+from stockflow.plans.steps.order_line_steps import sink_replace, sink_upsert
 from stockflow.schemas import ORDER_LINE
 from stockflow.sinks.tables import StoredTable
-from stockflow.storage import shared_root
+from stockflow.sources import csv_reports
+from stockflow.sources.exports import ORDER_CSV
+from stockflow.storage import shared_root, stage
 from tests.support import by_hand
-from tests.support.files import order_line, report, response, workbook
+from tests.support.files import csv_bytes, grid, order_line, report, response, workbook
 from tests.support.tables import bag, read_table, run_sql
 
 
@@ -147,12 +149,83 @@ def test_a_refresh_resumes_after_every_stage(spark, land, output, monkeypatch):
         patch.setattr(order_lines, "merge_reports", lambda *inputs, **options: stop(merge_reports(*inputs, **options)))
         order_lines.refresh_order_lines(spark, folder, output)
 
-    for finished in (stages[:-1], stages):
+    for finished, run in ((stages[:-1], None), (stages, "1")):
         for stage in finished:
             monkeypatch.setattr(order_lines, stage, stop)
-        refreshed = order_lines.refresh_order_lines(spark, folder, output)
+        refreshed = order_lines.refresh_order_lines(spark, folder, output, run)
         assert bag(refreshed) == stored(order_line(qty=2), order_line(batch=None))
-    assert StoredTable(spark, f"{output}/_refreshes/first/merged").read().collect() == [("R1",)]
+    assert StoredTable(spark, f"{output}/_refreshes/1/merged").read().collect() == [("R1",)]
+
+
+def test_a_second_refresh_sees_new_workbooks(spark, land, output):
+    for count, name in enumerate("ab", 1):
+        folder = land(workbooks=[workbook(name, "orders", [order_line(order_no=name)])])
+        assert order_lines.refresh_order_lines(spark, folder, output).count() == count
+
+
+def test_a_strict_reload_without_an_accepted_file_keeps_the_table(spark, land, output, tmp_path):
+    order_lines.reload_order_lines(spark, land(workbooks=[workbook("a", "orders", [order_line()])]), output)
+    (tmp_path / "2024-06-17.xlsx").write_bytes(b"not a workbook")
+    with pytest.raises(order_lines.RefusedLoadError):
+        order_lines.reload_table(spark, str(tmp_path), output, strict=True)
+    assert bag(StoredTable(spark, output).read()) == stored(order_line())
+
+
+def test_a_merge_rewrites_only_the_months_that_it_touches(spark, upsert, output):
+    april, may, june = (order_line(order_no=month, order_date=f"2024-{month}-03") for month in ("04", "05", "06"))
+    undated, table = order_line(order_no="new", order_date=None), StoredTable(spark, output)
+    run = upsert([april, may, june], [may | {"order_date": "2024-06-30", "qty": 5}, undated])
+    before = set(table.locations())
+    assert bag(run()) == stored(april, may | {"qty": 5}, june, undated)
+    assert {Path(folder).name for folder in set(table.locations()) - before} == {"part=2024-05", "part=undated"}
+    assert table.superseded() == list(before - set(table.locations())) != []
+
+
+def test_merged_reports_can_be_skipped(upsert, land):
+    run = upsert([order_line()], [order_line(batch=None)])
+    for _ in range(2):
+        assert bag(run(skip_merged=True)) == stored(order_line(), order_line(batch=None))
+    land(report_files=[report("S", [order_line(qty=3)])])
+    assert bag(run(skip_merged=True)) == stored(order_line(qty=3), order_line(batch=None))
+
+
+def test_a_large_merge_samples_its_target_once(upsert, configure, monkeypatch):
+    run, samples, sample = upsert([order_line()], [order_line(qty=2)]), [], joins.hot_keys
+    for module in (joins, merge):
+        monkeypatch.setattr(module, "hot_keys", lambda *inputs: samples.append(inputs) or sample(*inputs))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert bag(run()) == stored(order_line(qty=2)) and len(samples) == 1
+
+
+def test_replacing_twice_leaves_one_copy(spark, land, output):
+    folder = land(order_lines=[{"order_no": "A", "qty": 2}])
+    for _ in range(2):
+        sink_replace(spark, folder, output)
+        assert StoredTable(spark, output).read().select("order_no", "qty").collect() == [("A", 2)]
+
+
+def test_a_large_export_is_read_in_splits_with_the_same_rows(spark, configure, output, tmp_path):
+    lines = [order_line(order_no=f"{n % 700:05d}", description=' "a", b\\ ', qty=n) for n in range(1000)]
+    (drop := tmp_path / "drop folder").mkdir()
+    (drop / "all.csv").write_bytes(b"\xef\xbb\xbf" + report("", [*lines, {}, ORDER_CSV])["body"] + b"\n#short")
+    (drop / "other order.csv").write_bytes(csv_bytes(grid(ORDER_CSV, lines[:5], ["extra", *reversed(ORDER_CSV)])))
+    whole = bag(order_lines.load_export(spark, str(drop), output))
+    assert whole.total() == 702
+
+    configure({"spark.sql.files.maxPartitionBytes": "10000"})
+    scanned = csv_reports.lines_in_splits(str(drop), stage(csv_reports.header_lines(spark, str(drop))))
+    assert scanned.selectExpr("spark_partition_id()").distinct().count() > 5
+    assert bag(order_lines.load_export(spark, str(drop), output, multiline=False)) == whole
+    merged = order_lines.merge_reports(spark, str(drop / "other order.csv"), output, multiline=False)
+    assert merged.where("order_no = '00003'").first().qty == 3
+
+
+@pytest.mark.parametrize("multiline", [True, False])
+def test_an_export_without_a_header_is_refused_by_name(spark, output, tmp_path, multiline):
+    (tmp_path / "a.csv").write_bytes(csv_bytes(grid(ORDER_CSV, [order_line()], ORDER_LINE[:-1])))
+    with pytest.raises(order_lines.RefusedLoadError, match="a.csv lacks the header OrderStatus"):
+        order_lines.load_export(spark, str(tmp_path / "a.csv"), output, multiline)
+    assert not StoredTable(spark, output).exists()
 
 
 def test_validation_puts_every_line_in_exactly_one_output(spark, awkward_dir, output):
