@@ -1,16 +1,19 @@
 """The paged order listing.
 
 A run is read from page 0 up to its stop page: the first that is missing, not usable or short. A
-short page is still taken; everything beyond the stop is ignored.
+short page is still taken; everything beyond the stop is ignored. All but :func:`runs_in_period` work
+on the stored result of :func:`stockflow.sources.responses.decoded_pages`, so no body is parsed twice.
 """
 
 from __future__ import annotations
 
 import math
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockflow.functions.dates import Day, as_date
 from stockflow.functions.quantities import or_zero
 from stockflow.operators.joins import salted_join
 from stockflow.sources import responses
@@ -19,14 +22,23 @@ PAGE_SIZE = 30
 MAX_ORDERS = 10_000
 
 
-def run_stops(order_pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+def runs_in_period(order_pages: DataFrame, since: Day | None, until: Day | None) -> DataFrame:
+    """The runs that reach into the days from ``since`` up to ``until``, and whether each lies ``inside`` them."""
+    since, until = (F.lit(str(as_date(day))).cast("date") for day in (since or date.min, until or date.max))
+    runs = order_pages.groupBy("run_id").agg(F.min("created_since").alias("start"), F.max("created_until").alias("end"))
+    start, end = runs["start"], runs["end"]
+    inside = (start >= since) & (end <= until)
+    return runs.where((start < until) & (end > since)).select("run_id", inside.alias("inside"))
+
+
+def run_stops(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Each run's ``stop_page``, its ``stop_reason`` and the run's number of ``usable_pages``.
 
     Every stored page calls for page 0 and for its successor. The stop is then the lowest page
     called for that is not full, which takes two aggregations and no sort of a run's pages.
     """
     page, size = F.col("page"), F.col("size")
-    sized = order_pages.select("run_id", "page", F.array_size(responses.elements()).alias("size"))
+    sized = pages.select("run_id", "page", F.array_size("order_ids").alias("size"))
     called = (
         sized.withColumn("stop_page", F.explode(F.array(F.lit(0), page, F.try_add(page, F.lit(1)))))
         .where(F.col("stop_page") >= 0)
@@ -50,52 +62,51 @@ def run_stops(order_pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     )
 
 
-def taken_pages(order_pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+def taken_pages(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """The stored pages that count."""
     last_page = F.col("stop_page") - (F.col("stop_reason") != "short").cast("int")
-    ends = run_stops(order_pages, page_size).select("run_id", last_page.alias("last_page"))
-    return salted_join(order_pages, ends, ["run_id"], "left_semi", where="page BETWEEN 0 AND last_page")
+    ends = run_stops(pages, page_size).select("run_id", last_page.alias("last_page"))
+    return salted_join(pages, ends, ["run_id"], "left_semi", where="page BETWEEN 0 AND last_page")
 
 
-def order_ids(order_pages: DataFrame, page_size: int = PAGE_SIZE, max_orders: int | None = None) -> DataFrame:
+def order_ids(pages: DataFrame, page_size: int = PAGE_SIZE, max_orders: int | None = None) -> DataFrame:
     """run_id, page, pos and order_id of every listed order, null and repeated ids included."""
     if max_orders is not None:
-        return first_order_ids(order_pages, page_size, max_orders).drop("seq")
-    return responses.page_entries(taken_pages(order_pages, page_size))
+        return first_order_ids(pages, page_size, max_orders).drop("seq")
+    return responses.page_entries(taken_pages(pages, page_size))
 
 
-def first_order_ids(order_pages: DataFrame, page_size: int = PAGE_SIZE, max_orders: int = MAX_ORDERS) -> DataFrame:
+def first_order_ids(pages: DataFrame, page_size: int = PAGE_SIZE, max_orders: int = MAX_ORDERS) -> DataFrame:
     """The first ``max_orders`` ids of each run, numbered from 1 as ``seq``."""
     # All pages but the last are full, so later pages cannot reach the cap and the window stays small.
-    early_pages = order_pages.where(F.col("page") < math.ceil(max_orders / page_size))
+    early_pages = pages.where(F.col("page") < math.ceil(max_orders / page_size))
     seq = F.row_number().over(Window.partitionBy("run_id").orderBy("page", "pos"))
     return order_ids(early_pages, page_size).withColumn("seq", seq).where(F.col("seq") <= max_orders)
 
 
-def id_counts(order_pages: DataFrame, ids: DataFrame) -> DataFrame:
+def id_counts(pages: DataFrame, ids: DataFrame) -> DataFrame:
     """The number of collected ``ids`` for every run, 0 for one that gave none."""
-    runs = order_pages.select("run_id").distinct()
+    runs = pages.select("run_id").distinct()
     counted = runs.join(ids.groupBy("run_id").count(), "run_id", "left")
     return counted.select("run_id", or_zero("count").alias("id_count"))
 
 
-def failed_pages(order_pages: DataFrame) -> DataFrame:
+def failed_pages(pages: DataFrame) -> DataFrame:
     """The pages that are not usable, other than the empty list with which a listing ends."""
-    failed = responses.rejected(order_pages, responses.elements().isNotNull())
-    return failed.select("run_id", "page", "fetched_at", "status", "reason")
+    return pages.where(F.isnotnull("reason")).select("run_id", "page", "fetched_at", "status", "reason")
 
 
-def run_summary(order_pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+def run_summary(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Per run: where and why it stops, whether it is complete, and how many ids it gave."""
     counts = (
-        order_ids(order_pages, page_size)
+        order_ids(pages, page_size)
         .groupBy("run_id")
         .agg(F.count("*").alias("id_count"), F.countDistinct("order_id").alias("distinct_ids"))
     )
     reason = F.col("stop_reason")
     ignored = F.col("usable_pages") - F.col("stop_page") - (reason == "short").cast("int")
     return (
-        run_stops(order_pages, page_size)
+        run_stops(pages, page_size)
         .join(counts, "run_id", "left")
         .select(
             "run_id",

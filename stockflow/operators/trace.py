@@ -1,7 +1,7 @@
 """Traceability: which recipient received which batch, and where that record has holes.
 
-Both document tables are first reduced to one row per order. They are joined in that form, already
-partitioned alike, and batch lines are only unnested afterwards.
+Both document tables are narrowed to the listed orders before they are decoded, and then reduced to one
+row per order. They are joined in that form, already partitioned alike, and batch lines are unnested last.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from stockflow.operators.cleaning import repeat_rows
 from stockflow.operators.joins import join_on, stack
 from stockflow.schemas import BATCH_KEY
 from stockflow.sources import responses
+from stockflow.storage import Keep, stage
 
 TRACE = [*responses.ORDER, *responses.BATCH_LINE, "product_name"]
 
@@ -44,35 +45,49 @@ def orders_received(order_docs: DataFrame, since: Day, until: Day) -> DataFrame:
     return current.where(F.isnotnull("payload.order")).select("request_key", "payload.order.*")
 
 
-def responses_for(ids: DataFrame, *tables: DataFrame, max_ids: int = 2_000_000) -> Sequence[DataFrame]:
-    """Narrow response tables to a short column of order ids, to spare decoding the whole history.
-
-    At most ``max_ids`` hashes of eight bytes are broadcast. More ids leave the tables whole.
-    """
-    if ids.count() > max_ids:
-        return tables
-    wanted = F.broadcast(ids.select(F.xxhash64(*ids.columns).alias("wanted")))
-    return [table.join(wanted, F.xxhash64("request_key") == F.col("wanted"), "left_semi") for table in tables]
+def responses_for(wanted: DataFrame, table: DataFrame) -> DataFrame:
+    """The responses whose request_key is ``wanted``. Spark broadcasts the keys while their size allows it."""
+    return join_on(table, wanted.select("request_key"), ["request_key"], "left_semi")
 
 
 def match_documents(
-    listed: DataFrame, order_docs: DataFrame, order_batches: DataFrame, tags: Sequence[str] = ()
+    listed: DataFrame,
+    order_docs: DataFrame,
+    order_batches: DataFrame,
+    tags: Sequence[str] = (),
+    only: Column | None = None,
+    keep: Keep = stage,
 ) -> DataFrame:
     """Each listed id, per value of the ``tags``, with its ``times_listed`` and both current documents.
 
-    ``order`` or ``batches`` is null where there is no usable response.
+    ``order`` or ``batches`` is null where there is no usable response. ``only`` is a condition on the
+    tags and the order; the batches of an id that fails it are never decoded. ``keep`` stores the steps
+    that are read twice.
     """
+    keys = listed.groupBy(*tags, F.col("order_id").alias("request_key"))
+    wanted = keep(keys.agg(F.count("*").alias("times_listed")))
 
-    def side(name: str, table: DataFrame, payload: Column) -> DataFrame:
+    def beside(rows: DataFrame, name: str, table: DataFrame, payload: Column) -> DataFrame:
         names = {"payload": name, "last_status": f"{name}_status"}
-        return responses.per_request(responses.decoded(table, payload)).withColumnsRenamed(names)
+        # Without tags an id has one row. With them it can have any number, and must be free to be split.
+        narrowed = responses_for(wanted.dropDuplicates(["request_key"]) if tags else wanted, table)
+        documents = responses.per_request(responses.decoded(narrowed, payload)).withColumnsRenamed(names)
+        if tags:
+            return join_on(rows, documents, ["request_key"], "left")
+        return rows.join(documents, "request_key", "left")
 
-    return (
-        listed.groupBy(*tags, F.col("order_id").alias("request_key"))
-        .agg(F.count("*").alias("times_listed"))
-        .join(side("order", order_docs, responses.order_payload()), "request_key", "left")
-        .join(side("batches", order_batches, responses.batches_payload()), "request_key", "left")
-    )
+    orders = beside(wanted, "order", order_docs, responses.order_payload())
+    if only is not None:
+        wanted = orders = keep(orders.where(only))
+    return beside(orders, "batches", order_batches, responses.batches_payload())
+
+
+def ids_received(ids: DataFrame, order_docs: DataFrame, since: Day | None, until: Day | None) -> DataFrame:
+    """The listed ids whose current document was received in the period."""
+    keys = ids.select(F.col("order_id").alias("request_key")).distinct()
+    orders = responses.current_orders(responses_for(keys, order_docs), ["ordered"])
+    received = orders.where(received_within(F.col("ordered"), since, until)).selectExpr("request_key AS order_id")
+    return join_on(ids, received, ["order_id"], "left_semi")
 
 
 def has_both_documents() -> Column:
@@ -100,7 +115,7 @@ def flatten_documents(documents: DataFrame, products: DataFrame, keep: Sequence[
 def refetch_worklist(order_pages: DataFrame, order_docs: DataFrame, order_batches: DataFrame) -> DataFrame:
     """The documents that no response has settled for the ids on any usable page, with their attempts."""
     documents = {"order": order_docs, "batches": order_batches}
-    wanted = responses.page_entries(order_pages).select(
+    wanted = responses.page_entries(responses.decoded_pages(order_pages)).select(
         "order_id", F.explode(F.lit(list(documents))).alias("document"), F.lit(True).alias("listed")
     )
     attempts = (

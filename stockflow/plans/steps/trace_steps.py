@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.functions.dates import Day
@@ -17,22 +17,22 @@ from stockflow.storage import output_folder
 
 def scan_order_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every listing page with the number of orders on it, null if it holds no list."""
-    return _page_sizes(Warehouse(spark, data_dir).table("order_pages"))
+    return _page_sizes(responses.decoded_pages(Warehouse(spark, data_dir).table("order_pages")))
 
 
 def truncate_pages(spark: SparkSession, data_dir: str, page_size: int = listing.PAGE_SIZE) -> DataFrame:
     """Give the pages that come before the end or the break of their run."""
-    return _page_sizes(listing.taken_pages(Warehouse(spark, data_dir).table("order_pages"), page_size))
+    return _page_sizes(listing.taken_pages(Warehouse(spark, data_dir).listing_pages(), page_size))
 
 
 def extract_order_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the ids on all usable pages, also on those beyond a break."""
-    return responses.page_entries(Warehouse(spark, data_dir).table("order_pages"))
+    return responses.page_entries(responses.decoded_pages(Warehouse(spark, data_dir).table("order_pages")))
 
 
 def count_order_ids(spark: SparkSession, data_dir: str, max_orders: int | None = None) -> DataFrame:
     """Count the ids that each listing run yields."""
-    pages = Warehouse(spark, data_dir).table("order_pages")
+    pages = Warehouse(spark, data_dir).listing_pages()
     return listing.id_counts(pages, listing.order_ids(pages, max_orders=max_orders))
 
 
@@ -56,8 +56,8 @@ def filter_created_range(
     spark: SparkSession, data_dir: str, since: Day = defaults.AUDIT_SINCE, until: Day = defaults.AUDIT_UNTIL
 ) -> DataFrame:
     """List the orders that a trace limited to a period would cover."""
-    orders = responses.current_orders(Warehouse(spark, data_dir).table("order_docs"), ["order_id", "ordered"])
-    return orders.where(trace.received_within(F.col("ordered"), since, until))
+    traced = _traceable(Warehouse(spark, data_dir), trace.received_within(F.col("order.ordered"), since, until))
+    return traced.select("request_key", "order.order_id", "order.ordered")
 
 
 def scan_order_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ def optional_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per batch line the three fields that a document may leave out: batch, best-before and ship time."""
     data = Warehouse(spark, data_dir)
     lines = _batch_lines(data, ["batch_title", "batch_bestbeforedate"])
-    return lines.join(responses.current_orders(data.table("order_docs"), ["shipped"]), "request_key")
+    return lines.join(responses.current_orders(data.table("order_docs"), ["shipped"]), "request_key", "left")
 
 
 def keep_known_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,10 +90,7 @@ def keep_known_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_order_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the listed orders that have both documents, with how often each was listed and its lines."""
-    data = Warehouse(spark, data_dir)
-    ids = listing.order_ids(data.table("order_pages"))
-    matched = trace.match_documents(ids, data.table("order_docs"), data.table("order_batches"))
-    return matched.where(trace.has_both_documents()).select(
+    return _traceable(Warehouse(spark, data_dir)).select(
         "request_key", "times_listed", "order.order_id", F.array_size("batches.lines").alias("line_count")
     )
 
@@ -106,8 +103,14 @@ def sink_append(spark: SparkSession, data_dir: str, output: str | None = None) -
     return table.read()
 
 
+def _traceable(data: Warehouse, only: Column | None = None) -> DataFrame:
+    ids = listing.order_ids(data.listing_pages())
+    matched = trace.match_documents(ids, data.table("order_docs"), data.table("order_batches"), only=only)
+    return matched.where(trace.has_both_documents())
+
+
 def _page_sizes(pages: DataFrame) -> DataFrame:
-    return pages.select("run_id", "page", "status", F.array_size(responses.elements()).alias("order_count"))
+    return pages.select("run_id", "page", "status", F.array_size("order_ids").alias("order_count"))
 
 
 def _batch_lines(data: Warehouse, columns: list[str]) -> DataFrame:

@@ -4,19 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.functions.dates import Day, as_date
 from stockflow.functions.quantities import or_zero
 from stockflow.operators import listing, trace
 from stockflow.operators.catalog import with_product_name
-from stockflow.operators.joins import salted_join
+from stockflow.operators.joins import join_on, salted_join, stack
 from stockflow.plans import defaults
+from stockflow.sinks.named import open_table
 from stockflow.sinks.tables import Load, StoredTable
 from stockflow.sources import responses
 from stockflow.sources.warehouse import Warehouse
-from stockflow.storage import output_folder, staged
+from stockflow.storage import Keep, output_folder, scratch, staged
 
 _TRACE_INPUTS = ("order_pages", "order_docs", "order_batches", "products")
 
@@ -25,11 +26,52 @@ def save_order_ids(
     order_pages: DataFrame, output: str, page_size: int = listing.PAGE_SIZE, max_orders: int | None = None
 ) -> DataFrame:
     """Store the ids of every listing run, with their ``counts`` and the pages that ``failed``."""
-    with StoredTable(order_pages.sparkSession, output).replace() as load:
-        listed = listing.order_ids(order_pages, page_size, max_orders)
-        ids = load.write(listed, failed=listing.failed_pages(order_pages))
-        load.write_output("counts", listing.id_counts(order_pages, ids))
-    return ids
+    with staged(responses.decoded_pages(order_pages)) as pages:
+        return _write_ids(pages, listing.order_ids(pages, page_size, max_orders), output)
+
+
+def save_period_ids(
+    since: Day | None,
+    until: Day | None,
+    order_pages: DataFrame,
+    order_docs: DataFrame,
+    output: str,
+    page_size: int = listing.PAGE_SIZE,
+    max_orders: int | None = None,
+) -> DataFrame:
+    """As :func:`save_order_ids`, for the orders from ``since`` up to ``until``. Other runs are not decoded.
+
+    A run inside the period keeps all its ids; one that crosses its edge keeps the orders received in it.
+    """
+    with scratch() as keep:
+        pages, ids = _period_listing(order_pages, since, until, keep, page_size, max_orders)
+        kept = stack(ids.where("inside"), trace.ids_received(ids.where("NOT inside"), order_docs, since, until))
+        return _write_ids(pages, kept.drop("inside"), output)
+
+
+def append_period_trace(
+    since: Day,
+    until: Day,
+    order_pages: DataFrame,
+    order_docs: DataFrame,
+    order_batches: DataFrame,
+    products: DataFrame,
+    target: str,
+) -> DataFrame:
+    """Append the trace rows of the ids that :func:`save_period_ids` keeps, with their places, and return them.
+
+    The period's untraceable orders go to the output ``skipped``, and its runs' bad pages to ``failed``.
+    """
+    places = ["run_id", "page", "listed_at"]
+    in_period = F.col("inside") | trace.received_within(F.col("order.ordered"), since, until)
+    with scratch() as keep, open_table(order_pages.sparkSession, target).append() as load:
+        pages, ids = _period_listing(order_pages, since, until, keep)
+        ids = ids.withColumnRenamed("pos", "listed_at")
+        matched = keep(trace.match_documents(ids, order_docs, order_batches, [*places, "inside"], in_period, keep))
+        lines = trace.flatten_documents(matched.where(trace.has_both_documents()), products, places)
+        skipped = trace.skipped_orders(matched).drop("inside", "times_listed").withColumnRenamed("listed_at", "pos")
+        rows = lines.toDF("run_id", "page", "pos", "line_pos", *trace.TRACE)
+        return load.write(rows, skipped=skipped, failed=listing.failed_pages(pages))
 
 
 def append_trace(
@@ -45,11 +87,14 @@ def append_trace(
     """Append the trace rows of all listed orders to the table at ``target``, and return those rows.
 
     Nothing is checked against earlier loads, so running this twice doubles the rows;
-    :func:`load_new_runs` does not. Orders that lack a document go to the output ``skipped``.
+    :func:`load_new_runs` does not. Orders that lack a document go to the output ``skipped``. ``since``
+    and ``until`` go by the time at which an order was received, whichever run listed it.
     """
-    ids = listing.order_ids(order_pages, max_orders=max_orders)
-    with StoredTable(order_pages.sparkSession, target).append() as load:
-        return _write_trace(load, ids, order_docs, order_batches, products, since=since, until=until)
+    in_period = F.isnull("order") | trace.received_within(F.col("order.ordered"), since, until)
+    table = open_table(order_pages.sparkSession, target)
+    with staged(responses.decoded_pages(order_pages)) as pages, table.append() as load:
+        ids = listing.order_ids(pages, max_orders=max_orders)
+        return _write_trace(load, ids, order_docs, order_batches, products, only=in_period if since or until else None)
 
 
 def load_new_runs(
@@ -64,13 +109,12 @@ def load_new_runs(
     sitting = len(table.published()) + 1
     if table.exists():
         order_pages = salted_join(order_pages, table.read("runs"), ["run_id"], "left_anti")
-    with staged(order_pages) as pending:
+    with staged(responses.decoded_pages(order_pages)) as pending:
         if table.exists() and pending.isEmpty():
             return False
-        with staged(listing.order_ids(pending).select("run_id", "order_id")) as ids, table.append() as load:
+        with table.append() as load:
             load.write_output("runs", pending.select("run_id", F.lit(sitting).alias("sitting")).distinct())
-            documents = trace.responses_for(ids.select("order_id"), order_docs, order_batches)
-            _write_trace(load, ids, *documents, products, tags=["run_id"])
+            _write_trace(load, listing.order_ids(pending), order_docs, order_batches, products, tags=["run_id"])
     return True
 
 
@@ -93,12 +137,32 @@ def _write_trace(
     order_batches: DataFrame,
     products: DataFrame,
     tags: Sequence[str] = (),
-    since: Day | None = None,
-    until: Day | None = None,
+    only: Column | None = None,
 ) -> DataFrame:
-    with staged(trace.match_documents(ids, order_docs, order_batches, tags)) as matched:
-        wanted = matched.where(trace.received_within(F.col("order.ordered"), since, until))
-        return load.write(trace.trace_rows(wanted, products, tags), skipped=trace.skipped_orders(matched))
+    with scratch() as keep:
+        matched = keep(trace.match_documents(ids, order_docs, order_batches, tags, only, keep))
+        return load.write(trace.trace_rows(matched, products, tags), skipped=trace.skipped_orders(matched))
+
+
+def _write_ids(pages: DataFrame, ids: DataFrame, output: str) -> DataFrame:
+    with open_table(pages.sparkSession, output).replace() as load:
+        stored = load.write(ids, failed=listing.failed_pages(pages))
+        load.write_output("counts", listing.id_counts(pages, stored))
+    return stored
+
+
+def _period_listing(
+    order_pages: DataFrame,
+    since: Day | None,
+    until: Day | None,
+    keep: Keep,
+    page_size: int = listing.PAGE_SIZE,
+    max_orders: int | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """The decoded pages of the runs that reach into a period, and their ids with whether the run is ``inside``."""
+    runs = keep(listing.runs_in_period(order_pages, since, until))
+    pages = keep(responses.decoded_pages(salted_join(order_pages, runs, ["run_id"], "left_semi")))
+    return pages, join_on(listing.order_ids(pages, page_size, max_orders), runs, ["run_id"])
 
 
 def collect_order_ids(
@@ -107,23 +171,28 @@ def collect_order_ids(
     output: str | None = None,
     page_size: int = listing.PAGE_SIZE,
     max_orders: int | None = None,
+    since: Day | None = None,
+    until: Day | None = None,
 ) -> DataFrame:
-    """Store the order ids that each listing run gave before it ended or broke off."""
-    pages = Warehouse(spark, data_dir).table("order_pages")
-    return save_order_ids(pages, output_folder(spark, output, "order_ids"), page_size, max_orders)
+    """Store the order ids that each listing run gave before it ended or broke off, or those of one period."""
+    data, output = Warehouse(spark, data_dir), output_folder(spark, output, "order_ids")
+    pages = data.table("order_pages")
+    if since or until:
+        return save_period_ids(since, until, pages, data.table("order_docs"), output, page_size, max_orders)
+    return save_order_ids(pages, output, page_size, max_orders)
 
 
 def cap_order_ids(
     spark: SparkSession, data_dir: str, page_size: int = listing.PAGE_SIZE, max_orders: int = listing.MAX_ORDERS
 ) -> DataFrame:
     """Number each listing run's ids in the order of arrival, up to a maximum per run."""
-    pages = Warehouse(spark, data_dir).table("order_pages")
+    pages = Warehouse(spark, data_dir).listing_pages()
     return listing.first_order_ids(pages, page_size, max_orders).select("run_id", "seq", "page", "order_id")
 
 
 def listing_run_summary(spark: SparkSession, data_dir: str, page_size: int = listing.PAGE_SIZE) -> DataFrame:
     """Say for each listing run whether it is whole, and at which page to take it up again."""
-    return listing.run_summary(Warehouse(spark, data_dir).table("order_pages"), page_size)
+    return listing.run_summary(Warehouse(spark, data_dir).listing_pages(), page_size)
 
 
 def order_batch_trace(
@@ -139,6 +208,18 @@ def order_batch_trace(
     return append_trace(*inputs, output_folder(spark, output, "order_trace"), max_orders, since, until)
 
 
+def period_order_trace(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    since: Day = defaults.AUDIT_SINCE,
+    until: Day = defaults.AUDIT_UNTIL,
+) -> DataFrame:
+    """Append the trace of one period's orders, without decoding the rest of the history."""
+    inputs = map(Warehouse(spark, data_dir).table, _TRACE_INPUTS)
+    return append_period_trace(since, until, *inputs, output_folder(spark, output, "period_trace"))
+
+
 def resume_order_trace(
     spark: SparkSession, data_dir: str, output: str | None = None, backlog_until: Day = defaults.AUDIT_SINCE
 ) -> DataFrame:

@@ -158,9 +158,9 @@ class _Generator(random.Random):
         for number in range(self.choice([1, 3, 5])):
             size = self.choice([30, 30, 30, 30, 31, 29, 2, 0])
             listed = [self.sparse(WebshopOrderId=self.choice([*ORDERS, "Z"])) for _ in range(size)]
-            until = date(2024, 4, self.choice([1, 1, 1, 2]))
+            since, until = date(2024, 4 - run_id % 2, 1), date(2024, 4, self.choice([1, 1, 1, 2]))
             if self.random() < 0.92:
-                yield self.response(0, "", listed, run_id=run_id, page=number, created_since=until, created_until=until)
+                yield self.response(0, "", listed, run_id=run_id, page=number, created_since=since, created_until=until)
 
     def order_doc(self):
         address = self.sparse(

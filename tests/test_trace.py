@@ -1,12 +1,15 @@
 import hashlib
+from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from stockflow.operators import trace as trace_operators
+from stockflow.operators import listing
 from stockflow.plans import feeds, intake, trace
+from stockflow.plans.steps import trace_steps
 from stockflow.sinks.tables import StoredTable
+from stockflow.sources import responses
 from stockflow.sources.warehouse import Warehouse
 from tests.support.files import batch_doc, order_doc, page, report, response
 from tests.support.tables import bag, run_sql
@@ -108,10 +111,84 @@ def test_a_sitting_that_breaks_off_leaves_no_rows(spark, orders, output):
     assert bag(StoredTable(spark, output).read().drop("run_id")) == bag(trace.order_batch_trace(spark, orders))
 
 
-def test_only_a_short_listing_narrows_the_responses(spark, orders):
-    docs, listed = Warehouse(spark, orders).table("order_docs"), spark.createDataFrame([("A",)], "order_id string")
-    assert trace_operators.responses_for(listed, docs)[0].count() == 3
-    assert trace_operators.responses_for(listed, docs, max_ids=0)[0] is docs
+def test_only_responses_of_wanted_orders_are_decoded(spark, orders, monkeypatch):
+    decoded, decode = [], responses.decoded
+
+    def watched(table, payload):
+        decoded.append({row.request_key for row in table.collect()})
+        return decode(table, payload)
+
+    monkeypatch.setattr(responses, "decoded", watched)
+    trace.order_batch_trace(spark, orders, since="2024-04-02")
+    assert decoded == [{"A", "B", "C", "D"}, {"A", "C", "D"}]
+
+
+def test_listing_pages_are_parsed_only_when_they_are_staged(spark, orders):
+    pages = Warehouse(spark, orders).listing_pages()
+    for rows in (listing.order_ids(pages), listing.failed_pages(pages), listing.run_summary(pages)):
+        assert "from_json" not in rows._jdf.queryExecution().analyzed().toString()
+
+
+def test_steps_cover_what_the_trace_covers(spark, orders):
+    assert bag(trace_steps.optional_fields(spark, orders).where("request_key IN ('B', 'C')")) == bag([
+        ("B", 0, None, None, None),
+        ("B", 1, None, None, None),
+        ("C", 0, "L1", None, None),
+    ])
+    assert trace_steps.filter_created_range(spark, orders).collect() == [("A", "a", "2024-04-02T10:00:00")]
+
+
+def test_appending_twice_doubles_the_rows(spark, orders, output):
+    once = bag(trace_steps.sink_append(spark, orders, output))
+    assert once.total() == 5 and bag(trace_steps.sink_append(spark, orders, output)) == once + once
+
+
+def test_a_period_takes_whole_runs_inside_it_and_received_orders_at_its_edges(spark, land, output):
+    def run(run_id, since, until, number=0, **options):
+        listed = page(run_id, number, ["april", "march", "unknown"], until=date(2024, *until), **options)
+        return listed | {"created_since": date(2024, *since)}
+
+    march = order_doc("m") | {"Received": "2024-03-31T23:59:59"}
+    folder = land(
+        products=[{"sku": "007", "product_name": "Tonic"}],
+        order_pages=[
+            *(run(1, (4, 1), (5, 1)), run(2, (3, 25), (4, 8)), run(3, (3, 1), (4, 1))),
+            *(run(2, (3, 25), (3, 26), 1, status=500), run(3, (3, 1), (4, 1), 1, status=500)),
+        ],
+        order_docs=[response(1, "april", order_doc("a")), response(2, "march", march)],
+        order_batches=[
+            response(n, key, batch_doc(("x", -1, "L"), ("007", -1, "L"))) for n, key in enumerate(["april", "march"])
+        ],
+    )
+    for _ in range(2):
+        rows = trace.period_order_trace(spark, folder, output).select("run_id", "pos", "line_pos", "order_id")
+        assert bag(rows) == bag([(1, 0, 1, "a"), (1, 1, 1, "m"), (2, 0, 1, "a")])
+    table = StoredTable(spark, output)
+    assert table.read().count() == 6
+    assert table.read("skipped").select("run_id", "request_key").collect() == [(1, "unknown")] * 2
+    assert table.read("failed").select("run_id", "page").collect() == [(2, 1)] * 2
+
+    trace.collect_order_ids(spark, folder, f"{output}-ids", since="2024-04-01", until="2024-05-01")
+    assert dict(StoredTable(spark, f"{output}-ids").read("counts").collect()) == {1: 3, 2: 1}
+
+
+def test_a_body_that_closes_an_array_it_never_opened_is_malformed(spark, land):
+    # Both bodies are corrupted on purpose.
+    folder = land(
+        order_docs=[
+            response(1, "A", order_doc("sound")),
+            response(2, "A", '{"WebshopOrderId":"bad","Received":"2024-04-02T10:00:00"},{"x":1}]'),
+        ],
+        feed_responses=[
+            response(3, "0", '[{"Id":5}],[{"Id":6}]] junk', endpoint="inbounds"),
+            response(4, "0", ['{"Id": 7}'], endpoint="inbounds"),
+        ],
+    )
+    assert bag(intake.rejected_responses(spark, folder).select("source_id", "reason")) == bag(
+        [(2, "malformed"), (3, "malformed")]
+    )
+    assert trace.orders_in_period(spark, folder).first().order_id == "sound"
+    assert feeds.fetch_inbounds(spark, folder).isEmpty()
 
 
 def test_a_picked_report_is_saved_once_and_unchanged(spark, land, output):
