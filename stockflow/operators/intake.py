@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.functions.quantities import or_zero
+from stockflow.functions.dates import serial_to_date
+from stockflow.functions.quantities import or_zero, total
 from stockflow.operators.cleaning import all_present
-from stockflow.operators.joins import stack
+from stockflow.operators.joins import join_on, stack
 from stockflow.sources import csv_reports, exports, responses, workbooks
+from stockflow.storage import Keep
+
+_CELL = "struct<column_name: string, value: string, is_null: boolean, suspect: boolean>"
 
 
 def workbook_audit(sheets: DataFrame) -> DataFrame:
@@ -66,3 +72,69 @@ def unusable_responses(
         skipped("order_batches", order_batches, usable_object),
         skipped("feed_responses", feed_responses, usable_array),
     )
+
+
+def workbook_overlaps(sheets: DataFrame, files: DataFrame, keep: Keep) -> DataFrame:
+    """Per accepted workbook: its rows, those that an earlier file of its kind holds, and where most came from.
+
+    Each distinct row is looked up at its earliest file, so files are never compared in pairs.
+    """
+    accepted = workbooks.file_outcomes(sheets).where(F.col("outcome") == workbooks.ACCEPTED)
+    accepted = keep(accepted.join(files.select("file_path", "modified_at"), "file_path"))
+    lines = (
+        workbooks.sheet_lines(sheets, kind).select("file_path", F.to_json(F.struct(*layout)).alias("row"), "qty")
+        for kind, layout in workbooks.LAYOUTS.items()
+    )
+    counted = stack(*lines).groupBy("file_path", "row").agg(F.count("*").alias("copies"), F.sum("qty").alias("qty"))
+    rows = keep(join_on(counted, accepted.select("file_path", "kind", "modified_at"), ["file_path"]))
+    origins = rows.groupBy("kind", "row").agg(F.min(F.struct("modified_at", "file_path"))["file_path"].alias("origin"))
+    by_origin = (
+        join_on(rows, origins, ["kind", "row"])
+        .groupBy("file_path", "kind", "origin")
+        .agg(F.sum("copies").alias("copies"), F.sum("qty").alias("qty"))
+    )
+    repeated = F.col("origin") != F.col("file_path")
+    return stack(by_origin, accepted).groupBy("file_path", "kind").agg(
+        total("copies").alias("data_rows"),
+        total("copies", repeated).alias("repeated_rows"),
+        total("qty", repeated).alias("repeated_qty"),
+        F.min(F.when(repeated, F.struct(-F.col("copies"), "origin")))["origin"].alias("main_origin"),
+    )
+
+
+def column_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The number of rows, and of null, suspect and distinct values, for every column of some landed tables.
+
+    Suspect are empty or padded text, a serial that gives no date, and a negative quantity. Serials are
+    distinct by their dates. Values are counted before the shuffle, so a common one is no hot key.
+    """
+
+    def cell(name: str, kind: str) -> Column:
+        value, suspect = F.col(name), F.lit(False)
+        if name.endswith("_serial"):
+            value = serial_to_date(value)
+            suspect = F.isnotnull(name) & value.isNull()
+        elif kind == "string":
+            suspect = (value == "") | value.startswith(" ") | value.endswith(" ")
+        elif name == "qty":
+            suspect = value < 0
+        return F.struct(F.lit(name), value.cast("string"), F.isnull(name), suspect).cast(_CELL)
+
+    def cells(source: str, rows: DataFrame) -> DataFrame:
+        values = rows.select(F.inline(F.array(*(cell(name, kind) for name, kind in rows.dtypes))))
+        # These rows count as nothing, but make an empty table's columns appear.
+        columns = rows.sparkSession.range(1, numPartitions=1).select(
+            F.explode(F.lit(rows.columns)).alias("column_name")
+        )
+        return stack(values, columns).withColumn("source", F.lit(source))
+
+    counts = {
+        "row_count": F.count("is_null"), "null_count": F.count_if("is_null"), "suspect_count": F.count_if("suspect")
+    }
+    return (
+        stack(*(cells(source, rows) for source, rows in tables.items()))
+        .groupBy("source", "column_name", "value")
+        .agg(*(count.alias(name) for name, count in counts.items()))
+        .groupBy("source", "column_name")
+        .agg(*(total(name).alias(name) for name in counts), F.count("value").alias("distinct_count"))
+    )

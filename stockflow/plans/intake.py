@@ -9,7 +9,7 @@ from stockflow.operators import intake
 from stockflow.sinks.tables import StoredTable
 from stockflow.sources import csv_reports, workbooks
 from stockflow.sources.warehouse import Warehouse
-from stockflow.storage import output_folder, staged
+from stockflow.storage import output_folder, scratch, stage, staged
 
 
 def read_cells(spark: SparkSession, source: DataFrame | str, kind: str | None = None) -> DataFrame:
@@ -29,12 +29,26 @@ def workbook_intake_audit(spark: SparkSession, data_dir: str, output: str | None
         return _publish_audit(audit, workbooks.ACCEPTED, output_folder(spark, output, "workbook_audit"))
 
 
+def overlapping_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per workbook the rows and units that an earlier one of its kind already held."""
+    files = Warehouse(spark, data_dir).table("workbooks").where(F.col("kind").isin(*workbooks.LAYOUTS))
+    with scratch() as keep:
+        return stage(intake.workbook_overlaps(keep(workbooks.first_sheets(files)), files, keep))
+
+
+def source_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the null, suspect and distinct values of every column of the line and snapshot tables."""
+    data, names = Warehouse(spark, data_dir), ("order_lines", "inbound_lines", "return_lines", "stock_snapshots")
+    return intake.column_audit({name: data.table(name) for name in names})
+
+
 def scan_report_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Give the typed lines of the CSV reports, and list unreadable files in the output ``rejected``."""
+    """Store the typed lines of the CSV reports, and list unreadable files in the output ``rejected``."""
     files = Warehouse(spark, data_dir).table("report_files")
     with StoredTable(spark, output_folder(spark, output, "report_lines")).replace() as load:
-        load.write_output("rejected", csv_reports.rejected_files(files))
-    return csv_reports.report_lines(files).drop("fetched_at")
+        return load.write(
+            csv_reports.report_lines(files).drop("fetched_at"), rejected=csv_reports.rejected_files(files)
+        )
 
 
 def report_file_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

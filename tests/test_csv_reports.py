@@ -77,3 +77,8 @@ def test_unreadable_files_are_set_aside(spark, land, output):
 def test_lines_match_the_csv_module(spark, data_dir):
     expected = [line for file in read_table(data_dir, "report_files") for line in by_hand.report_lines(file)]
     assert bag(intake.scan_report_lines(spark, data_dir).select(ORDER_LINE)) == bag(by_hand.pick(expected, ORDER_LINE))
+
+
+def test_the_scanned_lines_can_be_read_back(spark, land, output):
+    lines = intake.scan_report_lines(spark, land(report_files=[files.report("R", [files.order_line()])]), output)
+    assert StoredTable(spark, output).read().collect() == lines.collect() != []

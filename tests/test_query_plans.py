@@ -27,7 +27,10 @@ def whole_plans(configure):
 def test_empty_tables_give_an_empty_result(spark, land, side_by_side, name):
     folder = land()
     rows = side_by_side(lambda name: JOBS[name](spark, folder).collect())
-    assert rows == ([("total", None, None, 0, 0, 0, 0)] if name == "movement_rollup" else [])
+    if name == "source_table_audit":
+        assert [row[2:] for row in rows] == [(0, 0, 0, 0)] * 30
+    else:
+        assert rows == ([("total", None, None, 0, 0, 0, 0)] if name == "movement_rollup" else [])
 
 
 @pytest.mark.parametrize(("name", "columns"), [

@@ -8,8 +8,9 @@ from stockflow.plans import intake
 from stockflow.plans.steps import order_line_steps, report_steps
 from stockflow.schemas import ORDER_LINE
 from stockflow.sinks.tables import StoredTable
-from stockflow.sources import xlsx
+from stockflow.sources import workbooks, xlsx
 from stockflow.sources.exports import ORDER_SHEET
+from stockflow.sources.warehouse import Warehouse
 from tests.support import by_hand, files
 from tests.support.tables import bag, read_table
 
@@ -48,6 +49,50 @@ def test_a_large_sheet_comes_whole_and_in_pieces():
     assert [row["cells"] for piece in pieces for row in piece["rows"]] == [[str(a), b] for a, b in rows[1:]]
 
 
+@pytest.mark.parametrize("padding", [0, 2 << 20])
+def test_a_row_of_another_namespace_is_no_data_at_any_size(padding):
+    rows = '<row r="1"><c><v>1</v></c></row><row xmlns="urn:other" r="2"><c><v>2</v></c></row>'
+    (piece,) = unpack(files.xlsx_from_xml(f'{rows}{" " * padding}<row r="3"><c><v>3</v></c></row>'))
+    assert piece["rows"] == [{"row_no": 3, "cells": ["3"]}]
+
+
+def test_only_wanted_cells_of_accepted_files_leave_the_unpacker(spark, land):
+    lines = [files.order_line(qty=4), {"status": "only a status"}]
+    folder = land(workbooks=[files.workbook("a", "sales", lines), files.workbook("b", "sales", lines, columns=["sku"])])
+    sheets = workbooks.first_sheets(Warehouse(spark, folder).table("workbooks"), ["Aantal", "SKU"])
+    assert sheets.orderBy("file_path").select("outcome", "rows.cells").collect() == [
+        ("accepted", [["4", "007"], [None, None]]),
+        ("missing_header", None),
+    ]
+
+
+def test_overlaps_match_a_walk_through_the_files(spark, data_dir):
+    accepted = [file for file, outcome, *_ in by_hand.opened_workbooks(data_dir) if outcome == "accepted"]
+    expected = []
+    for kind, layout in by_hand.LAYOUTS.items():
+        lines, first_seen = by_hand.workbook_lines(data_dir, kind), {}
+        for _, path in sorted((file["modified_at"], file["file_path"]) for file in accepted if file["kind"] == kind):
+            own = [line for line in lines if line["file_path"] == path]
+            origins = [first_seen.setdefault(tuple(map(line.get, layout)), path) for line in own]
+            repeats = sorted((origin, line["qty"] or 0) for origin, line in zip(origins, own) if origin != path)
+            main = max((origin for origin, _ in repeats), key=origins.count, default=None)
+            expected.append((path, kind, len(own), len(repeats), sum(qty for _, qty in repeats), main))
+    assert bag(intake.overlapping_workbooks(spark, data_dir)) == bag(expected)
+
+
+def test_a_row_is_repeated_only_from_an_earlier_file_of_its_kind(spark, land):
+    one, two = files.order_line(qty=2), files.order_line(batch=None, qty=None)
+    contents = {"a": [one, one], "b": [two], "c": [one | {"qty": "2.0"}, two], "d": []}
+    books = [
+        *(files.workbook(name, "sales", lines) for name, lines in contents.items()),
+        files.workbook("e", "orders", [one]),
+    ]
+    rows = intake.overlapping_workbooks(spark, land(workbooks=books)).orderBy("file_path").drop("file_path", "kind")
+    assert rows.collect() == [
+        (2, 0, 0, None), (1, 0, 0, None), (2, 2, 2, books[0]["file_path"]), (0, 0, 0, None), (1, 0, 0, None)
+    ]
+
+
 def test_damaged_bytes_never_raise():
     # A sound workbook, corrupted at random for the test.
     chance, sound = random.Random(5), files.xlsx([["a"], ["b"]])
