@@ -1,7 +1,7 @@
 """Run a job from the command line: ``python -m stockflow JOB DATA_DIR [options]``.
 
 Every function of ``(spark, data_dir, ...)`` in the job modules is a command, and its other
-parameters are that command's options.
+parameters are that command's options. Dates that are not given are counted from today.
 """
 
 from __future__ import annotations
@@ -12,10 +12,12 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 
 from stockflow import plans
+from stockflow.plans import defaults
 from stockflow.session import get_session
 from stockflow.streaming import jobs as streaming_jobs
 
@@ -50,7 +52,7 @@ def _parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
-        command.add_argument("data_dir", help="the folder with the landed tables")
+        command.add_argument("data_dir", help="the folder with the landed tables, or catalog:DATABASE")
         command.add_argument("--save", metavar="FOLDER", help="write the result to this new Parquet folder")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="or else print this many rows")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
@@ -59,7 +61,10 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _option(parameter: inspect.Parameter) -> dict:
-    option = {"default": parameter.default, "help": "default: %(default)s"}
+    default = parameter.default
+    if isinstance(default, str):
+        default = defaults.moved_to(date.today()).get(default, default)
+    option = {"default": default, "help": "default: %(default)s"}
     kind = parameter.annotation.removesuffix(" | None")
     if kind == "bool":
         return {**option, "action": argparse.BooleanOptionalAction}

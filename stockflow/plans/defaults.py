@@ -1,4 +1,9 @@
-"""The dates that the jobs report on unless they are given others."""
+"""The dates that the jobs' functions report on unless they are given others.
+
+They are fixed, so that a call gives the same rows whenever it is made. The command line moves them to today.
+"""
+
+from datetime import date, timedelta
 
 # The week under review, a day in it, and its opening and closing snapshot.
 AS_OF = "2024-06-19"
@@ -20,3 +25,24 @@ AUDIT_UNTIL = "2024-05-01"
 # Where reading the two feeds begins.
 SINCE_ID = 1
 CREATED_AFTER = "2024-01-01T00:00:00"
+
+
+def moved_to(today: date) -> dict[str, str]:
+    """Each of these dates -> the date that stands to ``today`` as it stands to ``AS_OF``."""
+
+    def month_start(ahead: int) -> date:
+        year, month = divmod(12 * today.year + today.month - 1 + ahead, 12)
+        return date(year, month + 1, 1)
+
+    monday = today - timedelta(days=today.weekday())
+    moved = {
+        AS_OF: today,
+        OPENING_DAY: monday,
+        CLOSING_DAY: monday + timedelta(days=6),
+        FIRST_DAY: month_start(-5),
+        LAST_DAY: month_start(1) - timedelta(days=1),
+        LAST_TRAINING_DAY: monday - timedelta(days=15),
+        AUDIT_SINCE: month_start(-2),
+        CREATED_AFTER: f"{month_start(-5)}T00:00:00",
+    } | dict.fromkeys((PREDICT_FROM, AUDIT_UNTIL), month_start(-1))
+    return {fixed: str(day) for fixed, day in moved.items()}

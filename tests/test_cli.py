@@ -1,6 +1,9 @@
+from datetime import date, datetime
+
 import pytest
 
 from stockflow import cli
+from stockflow.plans import defaults
 from stockflow.statements import statements
 
 
@@ -19,3 +22,14 @@ def test_help_lists_every_job(capsys):
         cli.main(["--help"])
     listing = capsys.readouterr().out
     assert all(name in listing for name in [*cli.jobs(), *statements()])
+
+
+def test_the_week_is_the_current_one_by_default(spark, land, output):
+    monday = datetime.fromisocalendar(*date.today().isocalendar()[:2], 1)
+    cli.main(["stock_mutation", land(stock_snapshots=[{"snapshot_ts": monday, "qty": 3}]), "--save", output])
+    assert spark.read.parquet(output).collect() == [(None, None, 3, 0, -3)]
+
+
+def test_dates_keep_their_distance_from_the_day_under_review():
+    assert all(fixed == moved for fixed, moved in defaults.moved_to(date.fromisoformat(defaults.AS_OF)).items())
+    assert defaults.moved_to(date(2025, 1, 1))[defaults.AUDIT_SINCE] == "2024-11-01"
