@@ -58,6 +58,5 @@ def stream_return_alerts(
     spark: SparkSession, data_dir: str, output: str | None = None, window_days: int = 7, threshold: int = 3
 ) -> DataFrame:
     """Store an alert for each batch and week in which new returns show it to be going bad."""
-    table = tables.ReturnAlerts(spark, output_folder(spark, output, "live_return_alerts"))
-    returns = WarehouseStreams(spark, data_dir).return_lines()
-    return table.catch_up(tables.return_alerts(returns, window_days, threshold))
+    table = tables.ReturnAlerts(spark, output_folder(spark, output, "live_return_alerts"), window_days, threshold)
+    return table.catch_up(WarehouseStreams(spark, data_dir).return_lines())

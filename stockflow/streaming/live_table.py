@@ -4,18 +4,24 @@ Rewriting a large table for every micro-batch does not scale, and rows may arriv
 there is no watermark behind which results are final. Each micro-batch is therefore reduced to its
 own small load, and loads are merged by a fold that does not care about order. Whenever ``fan_in``
 loads of the same span have gathered they are folded into one. A row is thus rewritten a logarithmic
-number of times, and a reader folds only a few loads.
+number of times, and a reader folds only a few loads. Markers are filed in a tree by the last micro-batch
+of their load, so finding those few does not take a listing of all that came before.
 """
 
 from __future__ import annotations
 
+import textwrap
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stockflow.sinks.tables import ROWS, Load, Loads
+from stockflow.storage import Folder
+
+_DIGITS, _DIGITS_PER_LEVEL = 10, 2
 
 
 class _Span(NamedTuple):
@@ -29,7 +35,6 @@ class _Span(NamedTuple):
 class LiveTable(Loads, ABC):
     """The checkpoint lies inside the table's folder, so that the two are kept or moved together."""
 
-    output_mode = "append"
     fan_in = 8
 
     def __init__(self, spark: SparkSession, path: str):
@@ -55,7 +60,7 @@ class LiveTable(Loads, ABC):
     def follow(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start taking in a stream: at every ``interval``, or else once, up to what has landed."""
         self._spans = self._current()
-        writer = stream.writeStream.outputMode(self.output_mode).foreachBatch(self._take)
+        writer = stream.writeStream.foreachBatch(self._take)
         timed = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         return timed.start(checkpointLocation=f"{self.path}/_checkpoint")
 
@@ -71,8 +76,14 @@ class LiveTable(Loads, ABC):
 
     def side_output(self, output: str, last_only: bool = False) -> DataFrame:
         """What the micro-batches, or only the last, wrote beside the rows, such as rejected files."""
-        names = [span.name for span in self._all() if span.first == span.last]
-        return self.read_loads(names[-1:] if last_only else names, output)
+        spans = self._newest() if last_only else self._all()
+        return self.read_loads([span.name for span in spans if span.first == span.last], output)
+
+    def published(self) -> list[str]:
+        return sorted(name for names in self._markers_backwards(self._markers) for name in names)
+
+    def exists(self) -> bool:
+        return bool(self._newest())
 
     def superseded(self) -> list[str]:
         """The folders of rows that have been folded into a later load."""
@@ -103,16 +114,38 @@ class LiveTable(Loads, ABC):
         return rows if len(spans) == 1 else self.fold(rows)
 
     def _all(self) -> list[_Span]:
-        return [_Span(*map(int, name.split("-")[:2]), name) for name in self.published()]
+        return list(map(_span, self.published()))
+
+    def _newest(self) -> list[_Span]:
+        """The loads that end with the last stored micro-batch."""
+        return list(map(_span, next(filter(None, self._markers_backwards(self._markers)), [])))
 
     def _current(self) -> list[_Span]:
         """The widest loads, which between them cover every micro-batch once."""
-        current: list[_Span] = []
-        for span in sorted(self._all(), key=lambda span: (span.first, -span.last)):
-            if not current or span.first > current[-1].last:
-                current.append(span)
-        return current
+        current, ending_here = [], self._newest()
+        while ending_here:
+            current.append(widest := min(ending_here))
+            ending_here = list(map(_span, self._batch_folder(widest.first - 1).names())) if widest.first else []
+        return current[::-1]
+
+    def _marker_folder(self, name: str) -> Folder:
+        return self._batch_folder(_span(name).last)
+
+    def _batch_folder(self, batch_id: int) -> Folder:
+        return Folder(self.spark, self._markers / "/".join(textwrap.wrap(f"{batch_id:0{_DIGITS}d}", _DIGITS_PER_LEVEL)))
+
+    def _markers_backwards(self, folder: Folder, digits: int = _DIGITS) -> Iterator[list[str]]:
+        """The markers of each micro-batch, from the last one back, listing a folder only when it is reached."""
+        if not digits:
+            yield folder.names()
+            return
+        for name in reversed(folder.names()):
+            yield from self._markers_backwards(Folder(self.spark, folder / name), digits - _DIGITS_PER_LEVEL)
+
+
+def _span(name: str) -> _Span:
+    return _Span(*map(int, name.split("-")[:2]), name)
 
 
 def _label(first: int, last: int) -> str:
-    return f"{first:010d}-{last:010d}"
+    return f"{first:0{_DIGITS}d}-{last:0{_DIGITS}d}"

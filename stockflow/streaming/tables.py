@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockflow.functions.quantities import total
@@ -13,7 +13,7 @@ from stockflow.operators.joins import stack
 from stockflow.operators.merge import UPDATED
 from stockflow.operators.order_lines import FILE_ORDER
 from stockflow.schemas import BATCH_KEY, MERGE_KEY, ORDER_LINE, STOCK_KEY
-from stockflow.sinks.tables import Load
+from stockflow.sinks.tables import ROWS, Load
 from stockflow.sources import csv_reports, responses, workbooks
 from stockflow.sources.warehouse import spread
 from stockflow.storage import staged
@@ -183,31 +183,38 @@ class BatchBalances(LiveTable):
 
 
 class ReturnAlerts(LiveTable):
-    """The latest state of every alert raised by :func:`return_alerts`.
+    """The windows, one starting every day, in which a batch drew ``threshold`` unsellable returns.
 
-    Each load holds the alerts that its micro-batch raised or changed, ready to be passed on.
+    Only counts per batch and day are stored, and the windows are formed from those, so a return counts on
+    its own date however late it is loaded and the stream holds no state. Each micro-batch also stores the
+    ``alerts`` that it raised or changed, ready to be passed on.
     """
 
-    output_mode = "update"
+    def __init__(self, spark: SparkSession, path: str, window_days: int = 7, threshold: int = 3):
+        super().__init__(spark, path)
+        self.window_days, self.threshold = window_days, threshold
+
+    def store(self, load: Load, arrivals: DataFrame) -> None:
+        news = days = load.write(self.fold(self.digest(arrivals)))
+        if self._spans:
+            earlier = self.read_loads([span.name for span in self._spans], ROWS)
+            days = stack(news, earlier.join(news.select(BATCH_KEY), BATCH_KEY, "left_semi"))
+        load.write_output("alerts", self.present(days).join(self._windows(news), [*BATCH_KEY, "window_start"], "semi"))
+
+    def digest(self, arrivals: DataFrame) -> DataFrame:
+        unsellable = arrivals.where(all_present([*BATCH_KEY, "return_date"]) & ~is_restocked())
+        return unsellable.withColumn("line_count", F.lit(1))
 
     def fold(self, rows: DataFrame) -> DataFrame:
-        # An alert's line count only grows, so the highest is the latest.
-        return rows.groupBy(*BATCH_KEY, "window_start").agg(
-            F.max("line_count").alias("line_count"), F.max_by("qty", "line_count").alias("qty")
-        )
+        return self._totals(rows, "return_date")
 
+    def present(self, rows: DataFrame) -> DataFrame:
+        return self._totals(self._windows(rows), "window_start").where(F.col("line_count") >= self.threshold)
 
-def return_alerts(return_lines: DataFrame, window_days: int = 7, threshold: int = 3) -> DataFrame:
-    """The windows, one starting every day, in which a batch drew ``threshold`` unsellable returns.
+    def _windows(self, days: DataFrame) -> DataFrame:
+        starts = F.sequence(F.date_sub("return_date", self.window_days - 1), "return_date")
+        return days.withColumn("window_start", F.explode(starts))
 
-    Counts below the threshold wait in Spark's state store. There is no watermark, because a return
-    counts on its own date however late it is loaded.
-    """
-    starts = F.sequence(F.date_sub("return_date", window_days - 1), "return_date")
-    return (
-        return_lines.where(all_present([*BATCH_KEY, "return_date"]) & ~is_restocked())
-        .withColumn("window_start", F.explode(starts))
-        .groupBy(*BATCH_KEY, "window_start")
-        .agg(F.count("*").alias("line_count"), total("qty").alias("qty"))
-        .where(F.col("line_count") >= threshold)
-    )
+    @staticmethod
+    def _totals(rows: DataFrame, day: str) -> DataFrame:
+        return rows.groupBy(*BATCH_KEY, day).agg(*(total(name).alias(name) for name in ("line_count", "qty")))

@@ -7,10 +7,11 @@ import pytest
 from stockflow.operators.feeds import inbound_records
 from stockflow.sources.csv_reports import report_files
 from stockflow.sources.warehouse import WarehouseStreams
+from stockflow.storage import Folder
 from stockflow.streaming import jobs, tables
 from stockflow.streaming.live_table import LiveTable
 from tests.support.files import order_line, report, response
-from tests.support.tables import bag, read_table
+from tests.support.tables import bag, read_table, serial
 
 STREAMED_TABLES = {
     jobs.stream_upsert_order_lines: ["report_files"],
@@ -89,3 +90,29 @@ def test_a_table_in_which_nothing_has_landed_yet(spark, tmp_path):
         jobs.stream_latest_stock(spark, str(tmp_path))
     (tmp_path / "stock_snapshots.parquet").mkdir()
     assert jobs.stream_latest_stock(spark, str(tmp_path)).isEmpty()
+
+
+def test_alerts_are_formed_from_daily_counts_without_stream_state(spark, land, output):
+    def returned(day):
+        return {"sku": "007", "batch": "L1", "qty": 2, "sellable": "broken", "return_serial": serial(f"2024-06-{day}")}
+
+    assert jobs.stream_return_alerts(spark, land(return_lines=[returned(16)] * 2), output).isEmpty()
+    alerts = jobs.stream_return_alerts(spark, land(return_lines=[returned(11)]), output)
+    assert sorted(alerts.selectExpr("day(window_start)", "line_count", "qty").collect()) == [(10, 3, 6), (11, 3, 6)]
+    table = tables.ReturnAlerts(spark, output)
+    assert bag(table.side_output("alerts", last_only=True)) == bag(alerts)
+    assert table.side_output("rows").count() == 2
+    assert not Path(output, "_checkpoint", "state").exists()
+
+
+def test_reading_lists_few_of_the_past_micro_batches(spark, output, monkeypatch):
+    table = tables.BatchBalances(spark, output)
+    for first, last in [*((number, number) for number in range(1025)), (0, 511), (512, 1023)]:
+        name = f"{first:010d}-{last:010d}-made-up"
+        markers = Path(output, "_published", "00/00/00", f"{last // 100:02d}", f"{last % 100:02d}")
+        markers.mkdir(parents=True, exist_ok=True)
+        (markers / name).touch()
+    listed, names = [], Folder.names
+    monkeypatch.setattr(Folder, "names", lambda folder: listed.extend(found := names(folder)) or found)
+    assert [span[:2] for span in table._current()] == [(0, 511), (512, 1023), (1024, 1024)]
+    assert len(listed) < 50
