@@ -13,6 +13,7 @@ from stockflow.models.lead_time import predict_lead_times
 from stockflow.models.restock import predict_restocking
 from stockflow.plans import orders, recall, returns
 from stockflow.sources.warehouse import Warehouse
+from stockflow.storage import stage
 from tests.support.tables import bag, run_sql, serial
 
 
@@ -76,6 +77,30 @@ def test_forecast_beats_the_baseline_without_seeing_the_future(spark, large_dir)
     assert {row[:2]: row.forecast_qty for row in blind.collect()} == pytest.approx({row[:2]: row[4] for row in rows})
 
 
+def test_forecast_has_a_tenth_less_error_than_the_baseline_on_a_million_lines(spark, large_dir):
+    # Made-up demand at ten times the sample's volume: its order dates, with the goods of random lines of that week.
+    week = F.date_trunc("week", "order_date").alias("week")
+    lines = Warehouse(spark, large_dir).order_lines().where("year(order_date) = 2024").select("*", week)
+    goods = lines.selectExpr(
+        "week", "sku", "qty", "status", "row_number() OVER (PARTITION BY week ORDER BY sku, qty, status) AS n"
+    )
+    orders_placed = lines.groupBy("week", "order_date").count().join(
+        lines.groupBy("week").agg(F.count("*").alias("goods")), "week"
+    )
+    draws = orders_placed.selectExpr("*", "explode(sequence(1, 10 * count)) AS draw")
+    demand = stage(
+        draws.selectExpr(
+            "week", "order_date", "pmod(xxhash64(order_date, draw), goods) + 1 AS n"
+        ).join(goods, ["week", "n"])
+    )
+
+    training = Period(date(2024, 1, 1), date(2024, 6, 2))
+    assert demand.where(F.col("order_date").between(*training)).count() > 1_000_000
+    rows = forecast(demand.select("order_date", "sku", "qty", "status"), training).collect()
+    error = sum(abs(row.forecast_qty - row.actual_qty) for row in rows)
+    assert error <= 0.9 * sum(abs(row.baseline_qty - row.actual_qty) for row in rows)
+
+
 def test_forecast_learns_a_weekly_pattern(spark, land):
     lines_per_weekday = [5, 3, 3, 3, 2, 0, 1]
     folder = land(order_lines=[
