@@ -108,7 +108,9 @@ def _balanced_centres(vectors: np.ndarray, lists: int, chance: np.random.Generat
         margin = np.median(np.diff(np.partition(costs, 1, axis=1)[:, :2]))
         prices += margin * np.clip(sizes / sizes.mean() - 1, -1, 1) / 2
     shares = np.clip(np.round(lists * sizes / len(vectors)), 1, lists - 1).astype(int)
-    return np.concatenate([_balanced_centres(vectors[part], n, chance) for part, n in zip(members, shares) if part.any()])
+    return np.concatenate(
+        [_balanced_centres(vectors[part], n, chance) for part, n in zip(members, shares) if part.any()]
+    )
 
 
 def _neighbourhood_graph(points: np.ndarray, degree: int = 16) -> tuple[np.ndarray, ...]:

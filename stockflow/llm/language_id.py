@@ -163,7 +163,9 @@ def _host_priors(scored: DataFrame, languages: Sequence[str], corpus: list[float
 
     def leaning(favourite: str | None) -> Column:
         trust = fusion.trust if favourite else 0.0
-        return F.lit([trust * (name == favourite) + (1 - trust) * n / sum(corpus) for name, n in zip(languages, corpus)])
+        return F.lit(
+            [trust * (name == favourite) + (1 - trust) * n / sum(corpus) for name, n in zip(languages, corpus)]
+        )
 
     def inherit(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
         family = join_on(children, parents.select(key, F.col("votes").alias("parent_votes"), "prior"), [key])

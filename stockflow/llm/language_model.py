@@ -56,7 +56,9 @@ def fit_text_model(
                 counts[language.as_py()] += np.bincount(buckets, minlength=_BUCKETS)
         for language, seen in counts.items():
             buckets = np.flatnonzero(seen)
-            yield pa.record_batch({"language": pa.repeat(language, len(buckets)), "bucket": buckets, "n": seen[buckets]})
+            yield pa.record_batch(
+                {"language": pa.repeat(language, len(buckets)), "bucket": buckets, "n": seen[buckets]}
+            )
 
     partial = rows.mapInArrow(count, "language string, bucket long, n long")
     totals = partial.groupBy("language", "bucket").agg(F.sum("n").alias("n")).toArrow()
@@ -85,7 +87,9 @@ def text_likelihoods(rows: DataFrame, model: TextModel) -> DataFrame:
             scored = batch.drop_columns("text").append_column("letter_bytes", pa.array(letters))
             yield scored.append_column("log_likelihood", scores)
 
-    return rows.mapInArrow(score, f"{rows.drop('text').schema.toDDL()}, letter_bytes long, log_likelihood array<double>")
+    return rows.mapInArrow(
+        score, f"{rows.drop('text').schema.toDDL()}, letter_bytes long, log_likelihood array<double>"
+    )
 
 
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

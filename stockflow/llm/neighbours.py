@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from stockflow.llm.centroids import Centroids, squared_distances
@@ -46,7 +46,7 @@ class IndexSettings:
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """``postings`` has ``vec_id``, ``vector`` and the ``lists`` that hold it. Without vectors there are no centroids."""
+    """``postings`` has ``vec_id``, ``vector`` and the ``lists`` that hold it. An empty index has no centroids."""
 
     centroids: Centroids | None
     postings: DataFrame
@@ -147,12 +147,13 @@ def _scan(postings: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """``query, vec_id, score`` of each query's ``k`` nearest among the vectors with which it shares a list."""
 
     def parts(rows: DataFrame, name: str, size: int) -> DataFrame:
-        return rows.select(F.explode("lists").alias("list")).groupBy("list").agg(F.ceil(F.count("*") / size).alias(name))
+        per_list = rows.select(F.explode("lists").alias("list")).groupBy("list")
+        return per_list.agg(F.ceil(F.count("*") / size).alias(name))
 
     # One row per list, and the lists are bounded by the index settings.
     grid = F.broadcast(parts(postings, "shards", _TILE_VECTORS).join(parts(queries, "blocks", _TILE_QUERIES), "list"))
 
-    def tiled(rows: DataFrame, key: str, dealt: str, repeated: str):
+    def tiled(rows: DataFrame, key: str, dealt: str, repeated: str) -> GroupedData:
         listed = rows.select(key, "vector", F.explode("lists").alias("list")).join(grid, "list")
         tile = {dealt: F.pmod(F.xxhash64(key), dealt), repeated: F.explode(F.sequence(F.lit(0), F.col(repeated) - 1))}
         return listed.withColumns(tile).groupBy("list", "shards", "blocks")
@@ -173,7 +174,9 @@ def _scan(postings: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         return pa.table({**ends, "score": scores})
 
     tiles = tiled(postings, "vec_id", "shards", "blocks").cogroup(tiled(queries, "query", "blocks", "shards"))
-    offers = tiles.applyInArrow(nearest_in_tile, f"query binary, {postings.select('vec_id').schema.toDDL()}, score double")
+    offers = tiles.applyInArrow(
+        nearest_in_tile, f"query binary, {postings.select('vec_id').schema.toDDL()}, score double"
+    )
     # A replicated vector can be offered twice, with one score, and then takes one dense rank.
     place = F.expr("dense_rank() OVER (PARTITION BY query ORDER BY score, vec_id)")
     return offers.withColumn("place", place).where(F.col("place") <= k).drop("place").distinct()

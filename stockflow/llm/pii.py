@@ -106,5 +106,7 @@ def _without_nested(spans: Column) -> Column:
         reaches = running(ordered["end"], F.greatest)
         return let(reaches, lambda reach: F.filter(ordered, lambda span, at: stays(span, F.get(reach, at - 1))))
 
-    widest_first = F.transform(spans, lambda span: F.struct(span["start"], -span["end"], _rank(span), span.alias("span")))
+    widest_first = F.transform(
+        spans, lambda span: F.struct(span["start"], -span["end"], _rank(span), span.alias("span"))
+    )
     return let(F.sort_array(widest_first)["span"], outermost)

@@ -31,13 +31,23 @@ _ALPHABETS = {
 _PHONES = ("0<d2-4> <d6-8>", "0<n1> <d2> <d2> <d2> <d2>", "<n1><d2> <d3> <d3>", "<n1><d9>", "0<d9-10>", "<d3>-<d4>")
 _DATES = ("19<d2>-0<n1>-1<d1>", "1<d1>.0<n1>.19<d2>", "<n1>/2<d1>/20<d2>", "20<d2>-0<n1>-2<d1>")
 _DIGESTS = ("<x32>", "<x40>", "<x64>", "<w20-48>", "<b24-60>", "<x8>-<x4>-<x4>-<x4>-<x12>")
-_CARDS = ("4<d15>", "5<d15>", "6011<d12>", "37<d13>", "4<d3> <d4> <d4> <d4>", "5<d3>-<d4>-<d4>-<d4>", "4<d3>.<d4>.<d4>.<d4>")
+_CARDS = (
+    "4<d15>", "5<d15>", "6011<d12>", "37<d13>", "4<d3> <d4> <d4> <d4>", "5<d3>-<d4>-<d4>-<d4>", "4<d3>.<d4>.<d4>.<d4>"
+)
 _ACCOUNTS = ("DE<d2> <d4> <d4> <d4> <d4> <d2>", "NL<d2><L4><d10>", "FR<d25>", "GB<d2> <L4> <d4> <d4> <d4> <d2>")
 
 # Kind (None if harmless), what may come before the value, and the value's formats.
 _RECIPES = (
-    ("other_email", ("", "mail "), ("<e3-12>@<e4-9>.<l2-3>", "<e2-9>.<d2>@<l4><d1>.<l7>.<l3>", "<e1-9>.<e5>@<e6>.<l2>")),
-    ("spelled_email", ("", "write "), ("<l6> [at] <l7> [dot] com", "<l4>.<l5>(at)<l6>(dot)org", "<l5> at <l6> dot net")),
+    (
+        "other_email",
+        ("", "mail "),
+        ("<e3-12>@<e4-9>.<l2-3>", "<e2-9>.<d2>@<l4><d1>.<l7>.<l3>", "<e1-9>.<e5>@<e6>.<l2>"),
+    ),
+    (
+        "spelled_email",
+        ("", "write "),
+        ("<l6> [at] <l7> [dot] com", "<l4>.<l5>(at)<l6>(dot)org", "<l5> at <l6> dot net"),
+    ),
     ("payment_card", ("", "", "card ", "Karte: ", "<d2> ", "<d3>.<d2> "), _CARDS),
     ("local_phone", ("phone: ", "call ", "Tel. ", "tél ", "teléfono ", "mobile ", "Fax "), _PHONES),
     ("local_phone", ("", "", "call me on "), ("(<n3>) 555-<d4>", "<n3>-555-<d4>", "<n3>.555.<d4>")),
@@ -45,7 +55,11 @@ _RECIPES = (
     ("national_id", ("SSN: ", "social security number ", "passport ", "tax id "), ("<d9>", "<d3> <d2> <d4>")),
     ("bank_account", ("", "IBAN ", "Konto: "), _ACCOUNTS),
     ("birth_date", ("born ", "date of birth: ", "DOB ", "geboren am ", "née le ", "nacido el "), _DATES),
-    ("street_address", ("", "lives at "), ("<d1-4> <L1><l3-8> Street", "<d1-3> <L1><l5> Rd", "<d2> <L1><l4> <L1><l4> Ave")),
+    (
+        "street_address",
+        ("", "lives at "),
+        ("<d1-4> <L1><l3-8> Street", "<d1-3> <L1><l5> Rd", "<d2> <L1><l4> <L1><l4> Ave"),
+    ),
     ("device_address", ("", "from "), ("2001:db8::<x4>:<x2>", "2001:db8" + ":<x1-4>" * 6, "<X2>" + ":<X2>" * 5)),
     ("secret", ('token = "', "api_key=", "secret: '", "Bearer ", "ACCESS_KEY ", "the token is "), _DIGESTS),
     ("secret", ("", "use ", 'key = "'), ("AKIA<W16>", "ghp_<w36>", "sk-<w32-48>", "xoxb-<d11>-<w24>", "AIza<b35>")),
@@ -53,7 +67,11 @@ _RECIPES = (
     (None, ("", "", "install "), ("<l4-9>@latest", "<d1-2>@<d1-3>", "<l5>@<d1>.<d2>.<d1>", "root@<l6>")),
     (None, ("", "", "order ", "tracking: "), ("<d16>", "<d12-20>", "<d4> <d4> <d4> <d4>", *_CARDS)),
     (None, ("", "", "order ", "invoice ", "serial ", "Bestellung "), ("<d6-11>", "<d3> <d2> <d4>", *_PHONES)),
-    (None, ("", "total "), ("<n1> <d3> <d3>", "<d2>.<d3>.<d3>", "19<d2>-20<d2>", "978-<d1>-<d3>-<d5>-<d1>", "<d3>.<d4>")),
+    (
+        None,
+        ("", "total "),
+        ("<n1> <d3> <d3>", "<d2>.<d3>.<d3>", "19<d2>-20<d2>", "978-<d1>-<d3>-<d5>-<d1>", "<d3>.<d4>"),
+    ),
     (None, ("", "version "), ("<d1-3>.<d1-3>.<d1-3>.<d1-3>", "<d1-2>.<d1-2>.<d2>")),
     (None, ("sku ", "ref ", "order no. "), ("<n3>-<d3>-<d4>", "<d3>-<d2>-<d4>")),
     (None, ("", "part "), ("<L2><d2><W8-20>", *_ACCOUNTS)),
@@ -61,8 +79,16 @@ _RECIPES = (
     (None, ("", "top "), ("<d1-4> <L1><l3-8> <L1><l3-8>", "<d2> <L1><l4> <L1><l4> <L1><l6>")),
     (None, ("", "at "), ("1<d1>:<d2>:<d2>", "<d1>:<d2>:<d2>", "<d1>:<d1>:<d1>", "<x3>::<x3>")),
     (None, ("", "", "commit ", "sha256: ", 'checksum = "', "id=", "build "), _DIGESTS),
-    (None, ("", "see ", "the author of "), ("/<l5>/<l7>/<l6><d1>/<l8>", "<l6>-<l7>-<l5>-20<d2>", "<l7>_<l8>_<l6>_v<d1>")),
-    (None, ("name: ", "color=", 'title = "', "note: ", "https:", "status: "), ("<l6-12>", "<L1><l6>", "<w8>", "//<l9>")),
+    (
+        None,
+        ("", "see ", "the author of "),
+        ("/<l5>/<l7>/<l6><d1>/<l8>", "<l6>-<l7>-<l5>-20<d2>", "<l7>_<l8>_<l6>_v<d1>"),
+    ),
+    (
+        None,
+        ("name: ", "color=", 'title = "', "note: ", "https:", "status: "),
+        ("<l6-12>", "<L1><l6>", "<w8>", "//<l9>"),
+    ),
 )
 
 

@@ -22,7 +22,9 @@ from stockflow.storage import stage
 _COUNTS = ("urls", "labelled", "unwanted")
 _RARE, _RATE_BANDS = -1, 4
 # A hash or UUID, which is matched before the plain numbers.
-_IDENTIFIER = r"(?<![^\W_])(?=\p{XDigit}{0,63}[a-fA-F])(?=[a-fA-F]*+[0-9])\p{XDigit}{8,}+(?:-\p{XDigit}{4,}+)*+(?![^\W_])"
+_IDENTIFIER = (
+    r"(?<![^\W_])(?=\p{XDigit}{0,63}[a-fA-F])(?=[a-fA-F]*+[0-9])\p{XDigit}{8,}+(?:-\p{XDigit}{4,}+)*+(?![^\W_])"
+)
 
 
 @dataclass(frozen=True)
@@ -137,7 +139,8 @@ def _totals(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def _purity(parent: Column, settings: TreeSettings) -> Column:
-    return ((F.col("unwanted") + settings.smoothing * parent) / (F.col("labelled") + settings.smoothing)).alias("purity")
+    unwanted, labelled = F.col("unwanted") + settings.smoothing * parent, F.col("labelled") + settings.smoothing
+    return (unwanted / labelled).alias("purity")
 
 
 def _branch_names(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
@@ -158,7 +161,9 @@ def _branch_names(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
     is_variable = (F.col("band") == _RARE) & (F.col("siblings") >= settings.min_variants)
     is_alike = (F.col("band") != _RARE) & (F.col("siblings") > 1) & (chi_square <= settings.max_chi_square)
     name = F.when(is_variable, "*").when(is_alike, F.format_string("{%s|...}", "first")).otherwise(F.col("segment"))
-    named = join_on(branches, bands, ["host", "template", "band"]).withColumn("child", F.concat_ws("/", "template", name))
+    named = join_on(branches, bands, ["host", "template", "band"]).withColumn(
+        "child", F.concat_ws("/", "template", name)
+    )
     return named.select("host", "template", "purity", "segment", "child", *_COUNTS)
 
 

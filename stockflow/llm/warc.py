@@ -70,12 +70,15 @@ def write_archives(
     no rows give no records.
     """
     payload = F.coalesce(pages[payload_col].cast("binary"), F.lit(b""))
-    rows = pages.select(pages[id_col], pages[url_col], payload, F.sha2(payload, 256)).toDF("id", "url", "payload", "digest")
+    rows = pages.select(pages[id_col], pages[url_col], payload, F.sha2(payload, 256)).toDF(
+        "id", "url", "payload", "digest"
+    )
     rows = rows.withColumn("record_id", _record_id(F.to_json(F.struct("id", "url", "digest"))))
+    precedence = F.struct(F.isnull("id").alias("lacks_id"), "id", "record_id")
     originals = (
         rows.where(F.length("payload") >= min_revisit_bytes)
         .groupBy("digest")
-        .agg(F.min(F.struct(F.isnull("id").alias("lacks_id"), "id", "record_id")).alias("original"), F.count("*").alias("n"))
+        .agg(F.min(precedence).alias("original"), F.count("*").alias("n"))
         .where("n > 1")
     )
     refers_to = F.when(~F.col("id").eqNullSafe(F.col("original.id")), F.col("original.record_id"))
@@ -86,7 +89,9 @@ def write_archives(
 
     def serialize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "payload"):
-            members = [member for page in batch.to_pylist() for member in _members(page, date, segment_bytes, chunk_bytes)]
+            members = [
+                member for page in batch.to_pylist() for member in _members(page, date, segment_bytes, chunk_bytes)
+            ]
             if any(member[-1] for member in members):
                 raise ValueError("A segment with its fields must be shorter than 16 MiB.")
             yield pa.record_batch({"value": pa.array([member[:-1] for member in members], pa.binary())})
@@ -167,7 +172,9 @@ def _parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _row(file: str, record: Record) -> dict:
-    row = {"file": file, "block": record.block} | {name: record.fields.get(field) for name, field in _TEXT_FIELDS.items()}
+    row = {"file": file, "block": record.block} | {
+        name: record.fields.get(field) for name, field in _TEXT_FIELDS.items()
+    }
     for name, field in _NUMBER_FIELDS.items():
         digits = record.fields.get(field, "")
         row[name] = int(digits) if digits.isdecimal() and len(digits) < 19 else None
@@ -220,7 +227,8 @@ def _reassemble(segments: DataFrame) -> DataFrame:
     problem = F.expr("""CASE
         WHEN NOT segment <=> 1 THEN 'missing_first_segment'
         WHEN size(array_distinct(parts.segment)) < size(parts) THEN 'conflicting_segments'
-        WHEN parts.segment != sequence(1L, size(parts)) OR element_at(parts, -1).total_length IS NULL THEN 'missing_segment'
+        WHEN parts.segment != sequence(1L, size(parts)) OR element_at(parts, -1).total_length IS NULL
+            THEN 'missing_segment'
         WHEN aggregate(parts, 0L, (n, part) -> n + length(part.block)) != element_at(parts, -1).total_length
             THEN 'wrong_length'
     END""")

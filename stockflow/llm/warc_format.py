@@ -27,7 +27,9 @@ class BrokenFraming(ValueError):
 
 def compressed_record(fields: Mapping[str, object], block: bytes) -> bytes:
     """One record as a gzip member of its own. Null fields are left out, and line breaks in values are escaped."""
-    lines = (f"{name}: {value}" for name, value in {**fields, "Content-Length": len(block)}.items() if value is not None)
+    lines = (
+        f"{name}: {value}" for name, value in {**fields, "Content-Length": len(block)}.items() if value is not None
+    )
     head = "\r\n".join(["WARC/1.1", *(line.replace("\r", "%0D").replace("\n", "%0A") for line in lines)])
     return zlib.compress(b"%b\r\n\r\n%b\r\n\r\n" % (head.encode(), block), level=3, wbits=31)
 
@@ -58,7 +60,9 @@ def records(archive: bytes) -> Iterator[Record]:
 def header_fields(head: bytes) -> dict[str, str]:
     """``Name: value`` lines by lower-case name; a line that starts with white space continues the one before."""
     lines = re.sub(r"\r?\n[ \t]+", " ", head.decode(errors="replace")).split("\n")
-    return {name.lower(): value.strip(" \t\r") for name, colon, value in (line.partition(":") for line in lines) if colon}
+    return {
+        name.lower(): value.strip(" \t\r") for name, colon, value in (line.partition(":") for line in lines) if colon
+    }
 
 
 def chunked(payload: bytes, chunk_bytes: int) -> bytes:
