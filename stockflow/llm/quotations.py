@@ -148,7 +148,10 @@ def _places_in_branches(linked: DataFrame, keep: Keep) -> DataFrame:
     first_replies = linked.groupBy("thread", "parent").agg(F.min("number").alias("number")).where("parent > 0")
     hops = keep(
         join_on(linked.select(_MESSAGE), first_replies, _MESSAGE, "left").selectExpr(
-            *_MESSAGE, "coalesce(parent, number) AS branch", "bigint(parent IS NOT NULL) AS place", "parent IS NULL AS done"
+            *_MESSAGE,
+            "coalesce(parent, number) AS branch",
+            "bigint(parent IS NOT NULL) AS place",
+            "parent IS NULL AS done",
         )
     )
     while not hops.where("NOT done").isEmpty():
