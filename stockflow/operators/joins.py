@@ -54,7 +54,7 @@ def salted_join(
     is_hot = F.xxhash64(*keys).isin(*hot)
     parts = F.when(is_hot, _PARTS_PER_TASK * shuffle_partitions(rows.sparkSession)).otherwise(1)
     # Sorted by content, the hot rows are dealt the same way when a task is retried, in whatever order they arrive.
-    in_order = rows.sortWithinPartitions(F.when(is_hot, F.xxhash64("*")))
+    in_order = rows.sortWithinPartitions(F.when(is_hot, F.xxhash64(*(f"`{name}`" for name in rows.columns))))
     turn = F.monotonically_increasing_id() + F.spark_partition_id()
     divided = in_order.withColumn("_salt", (turn % parts).cast("int"))
     repeated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))

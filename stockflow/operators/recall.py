@@ -44,7 +44,7 @@ def recall_list(recalled: DataFrame, order_batches: DataFrame, order_docs: DataF
     notes = [name for name in recalled.columns if name not in BATCH_KEY]
     received = join_on(documented_lines(order_batches), recalled, BATCH_KEY)
     affected = stage(received.groupBy("order_no", *recalled.columns).agg(total("quantity").alias("quantity")))
-    (their_docs,) = responses_for(affected.select("order_no"), order_docs)
+    their_docs = responses_for(affected.selectExpr("order_no AS request_key").distinct(), order_docs)
     contacts = affected.join(documented_orders(their_docs, ADDRESS), "order_no", "left")
     return contacts.select(*BATCH_KEY, "order_no", *notes, "quantity", *ADDRESS)
 
