@@ -54,8 +54,3 @@ MERGE_KEY = ["order_no", "sku", "batch", "best_before"]
 # Snapshots count stock by product name; the line tables book it by SKU.
 STOCK_KEY = ["product", "batch"]
 BATCH_KEY = ["sku", "batch"]
-
-
-def column_types(table: str) -> dict[str, str]:
-    """A landed table's columns with their types."""
-    return dict(column.split() for column in TABLES[table].split(","))

@@ -5,17 +5,16 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stockflow.functions.dates import Period, serial_to_date, serial_within
-from stockflow.schemas import ENCODED_TABLES, ORDER_SERIALS, TABLES, column_types
+from stockflow.schemas import ENCODED_TABLES, ORDER_SERIALS, TABLES
 from stockflow.sizes import estimated_bytes
 from stockflow.sources.folders import ANY_AGE
 from stockflow.sources.responses import decoded_pages
-from stockflow.storage import Folder, catalog_name, literal, stage
+from stockflow.storage import Folder, catalog_name, literal, stage, stored_columns
 
 _BYTES_WORTH_A_TASK = 96 << 10
 _BYTES_SPLIT_BY_SPARK = 4 << 20
@@ -40,10 +39,7 @@ class Warehouse:
     source: str | Mapping[str, str]
 
     def table(self, name: str) -> DataFrame:
-        self._require_columns(name)
-        if in_catalog := self._catalog_name(name):
-            return self.spark.table(in_catalog).to(StructType.fromDDL(TABLES[name]))
-        rows = self.spark.read.schema(TABLES[name]).parquet(self._path(name))
+        rows = self._stored(name)
         return spread(rows) if name in ENCODED_TABLES else rows
 
     def listing_pages(self) -> DataFrame:
@@ -87,21 +83,16 @@ class Warehouse:
         database = catalog_name(self.source)
         return database and f"{database}.{name}"
 
-    def _path(self, name: str) -> str:
-        return literal(f"{self.source}/{name}.parquet")
-
-    def _require_columns(self, name: str) -> None:
-        in_catalog = self._catalog_name(name)
-        try:
-            stored = self.spark.table(in_catalog) if in_catalog else self.spark.read.parquet(self._path(name))
-        except AnalysisException as error:
-            # A folder in which nothing has landed yet has no columns to check.
-            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-                return
-            raise
-        present = {column.lower() for column in stored.columns}
-        if missing := [column for column in column_types(name) if column not in present]:
+    def _stored(self, name: str) -> DataFrame:
+        if in_catalog := self._catalog_name(name):
+            table = self.spark.table(in_catalog)
+            rows, present = table.to(StructType.fromDDL(TABLES[name])), table.columns
+        else:
+            rows = self.spark.read.schema(TABLES[name]).parquet(literal(f"{self.source}/{name}.parquet"))
+            present = stored_columns(rows)
+        if missing := [column for column in rows.columns if column not in map(str.lower, present)]:
             raise MissingColumnError(f"Table {in_catalog or name} lacks the column {', '.join(missing)}.")
+        return rows
 
 
 @dataclass(frozen=True)
@@ -115,11 +106,11 @@ class WarehouseStreams(Warehouse):
         in_catalog = self._catalog_name(name)
         if not in_catalog and not Folder(self.spark, f"{self.source}/{name}.parquet").exists():
             raise FileNotFoundError(f"There is no table {name} in {self.source}")
-        self._require_columns(name)
+        schema = self._stored(name).schema
         if in_catalog:
-            return reader.table(in_catalog).to(StructType.fromDDL(TABLES[name]))
+            return reader.table(in_catalog).to(schema)
         # A file stream takes a folder or a pattern. Braces make a pattern that fits a single file too.
-        return reader.schema(TABLES[name]).parquet(f"{literal(self.source)}/{{{name}.parquet}}")
+        return reader.schema(schema).parquet(f"{literal(self.source)}/{{{name}.parquet}}")
 
 
 def spread(scan: DataFrame) -> DataFrame:

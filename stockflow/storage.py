@@ -79,6 +79,20 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(literal(path))
 
 
+def stored_columns(scan: DataFrame) -> list[str]:
+    """The columns in the footer and the folder names of a Parquet scan's first file; without a file, the scan's own.
+
+    Unlike letting Spark infer the schema, this runs no job.
+    """
+    spark, files = scan.sparkSession, scan._jdf.inputFiles()
+    if not files:
+        return scan.columns
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    path = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(files[0]))
+    fields = parquet.ParquetFileReader.readFooter(spark._jsc.hadoopConfiguration(), path).getFileMetaData().getSchema()
+    return [*map(fields.getFieldName, range(fields.getFieldCount())), *re.findall(r"/(\w+)=", files[0])]
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
