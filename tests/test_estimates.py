@@ -7,7 +7,7 @@ from statistics import fmean
 import pytest
 from pyspark.sql import functions as F
 
-from stockflow.functions.dates import Period
+from stockflow.functions.dates import SERIAL_EPOCH, Period
 from stockflow.models.demand import forecast
 from stockflow.models.lead_time import predict_lead_times
 from stockflow.models.restock import predict_restocking
@@ -96,7 +96,8 @@ def test_forecast_has_a_tenth_less_error_than_the_baseline_on_a_million_lines(sp
 
     training = Period(date(2024, 1, 1), date(2024, 6, 2))
     assert demand.where(F.col("order_date").between(*training)).count() > 1_000_000
-    rows = forecast(demand.select("order_date", "sku", "qty", "status"), training).collect()
+    order_serial = F.datediff("order_date", F.lit(str(SERIAL_EPOCH)))
+    rows = forecast(demand.withColumn("order_serial", order_serial), training).collect()
     error = sum(abs(row.forecast_qty - row.actual_qty) for row in rows)
     assert error <= 0.9 * sum(abs(row.baseline_qty - row.actual_qty) for row in rows)
 
