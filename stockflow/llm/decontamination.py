@@ -16,15 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockflow.llm.bloom import bloom_filter, passing
 from stockflow.llm.frames import keyed_texts, row_key, without_keys, workspace
 from stockflow.llm.words import Words, slices
 from stockflow.operators.joins import join_on
 from stockflow.storage import stage
 
-# The Bloom filter has one 64-bit block per benchmark seed, and at most this many: 64 MiB.
-_MOST_FILTER_BLOCKS = 1 << 23
-_FEWEST_FILTER_BLOCKS = 1 << 17
-_FILTER_SHIFTS = (34, 40, 46, 52, 58)
 _SPAN = ("start", "end", "n_words", "n_substituted", "item_words")
 
 
@@ -79,7 +76,7 @@ def benchmark_overlaps(
     with workspace(docs.sparkSession) as keep:
         items = keep(_with_seeds(keyed_texts(benchmark, "item_id", "text").distinct(), overlap))
         item_seeds = _seed_rows(items).toDF("item_key", "seed", "item_at")
-        suspects = keep(_with_seeds(keyed_texts(docs, id_col, text_col), overlap, _bloom_filter(item_seeds)))
+        suspects = keep(_with_seeds(keyed_texts(docs, id_col, text_col), overlap, item_seeds.select("seed")))
         hits = (
             join_on(_seed_rows(suspects), item_seeds, ["seed"])
             .groupBy("row_key", "item_key")
@@ -114,26 +111,18 @@ def drop_contaminated(
     return without_keys(docs, row_key(docs[id_col], docs[text_col]), leaks)
 
 
-def _with_seeds(texts: DataFrame, overlap: Overlap, bloom_filter: np.ndarray | None = None) -> DataFrame:
-    """The texts that have seeds, with these and their places; given a filter, only the seeds that pass it."""
-    shared_filter = texts.sparkSession.sparkContext.broadcast(bloom_filter)
-
-    def passing(seeds: np.ndarray) -> np.ndarray:
-        blocks = shared_filter.value
-        if blocks is None:
-            return np.arange(len(seeds))
-        found = blocks[seeds & (len(blocks) - 1)]
-        left = np.flatnonzero(found)
-        for shift in _FILTER_SHIFTS:
-            left = left[(found[left] >> ((seeds[left] >> shift) & 63)) & 1 == 1]
-        return left
+def _with_seeds(texts: DataFrame, overlap: Overlap, wanted: DataFrame | None = None) -> DataFrame:
+    """The texts that have seeds, with these and their places; or only with the seeds that may be ``wanted``."""
+    # One false pass among a text's thousands of seeds makes it a suspect, so the filter is kept sparse.
+    blocks = None if wanted is None else texts.sparkSession.sparkContext.broadcast(bloom_filter(wanted, 1))
 
     def add_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             words, found = Words.alphanumeric(batch["text"]), []
             for number, mask in enumerate(overlap.offsets):
                 seeds = words.windows(mask).view(np.int64) ^ number
-                starts, rows, places = words.locate(passing(seeds), mask[-1] + 1)
+                starts = np.arange(len(seeds)) if blocks is None else passing(blocks.value, seeds)
+                starts, rows, places = words.locate(starts, mask[-1] + 1)
                 found.append((rows, seeds[starts], places))
             rows, seeds, places = map(np.concatenate, zip(*found))
             order = np.argsort(rows, kind="stable")
@@ -149,16 +138,6 @@ def _seed_rows(seeded: DataFrame) -> DataFrame:
     return seeded.select("row_key", F.inline("seeds"))
 
 
-def _bloom_filter(item_seeds: DataFrame) -> np.ndarray:
-    """A filter of bounded size that passes all of these seeds and few others, to keep those out of the join."""
-    size = min(max(1 << item_seeds.count().bit_length(), _FEWEST_FILTER_BLOCKS), _MOST_FILTER_BLOCKS)
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(seed, {shift}) & 63))" for shift in _FILTER_SHIFTS)
-    filled = item_seeds.groupBy(F.col("seed").bitwiseAND(size - 1)).agg(F.bit_or(F.expr(bits))).toArrow()
-    blocks = np.zeros(size, np.int64)
-    blocks[filled[0].to_numpy()] = filled[1].to_numpy()
-    return blocks
-
-
 def _verify(hits: DataFrame, overlap: Overlap) -> DataFrame:
     names = ["doc_id", "row_key", "item_id"]
 
