@@ -19,12 +19,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.llm.frames import Keep, keyed_texts, row_key, unused_name, workspace
+from stockflow.llm.bloom import selective_join
+from stockflow.llm.frames import keyed_texts, row_key, unused_name, workspace
 from stockflow.llm.shingles import Similarity, distinct, fewest_differences, profiles, rarity_levels
 from stockflow.llm.words import slices
 from stockflow.operators.graph import connected_components, relabel
 from stockflow.operators.joins import join_on, salted_join, stack
-from stockflow.storage import stage
+from stockflow.storage import Keep, stage
 
 
 def similarity_classes(
@@ -113,7 +114,7 @@ def _classify(sets: DataFrame, groups: DataFrame, texts: DataFrame, similarity:
         join_on(members, groups.where(F.size("frequent") > 0), ["group"], "left_semi").select("set_id"),
     )
     wanted = keep(sets.join(compared.distinct(), "set_id").select("set_id", "group", "first.row_key"))
-    set_texts = keep(texts.join(wanted, "row_key").select("set_id", "text").dropDuplicates(["set_id"]))
+    set_texts = keep(selective_join(texts, wanted, "row_key").select("set_id", "text").dropDuplicates(["set_id"]))
     united = connected_components(_verify(likely, set_texts, similarity))
 
     labelled = relabel(wanted.selectExpr("set_id", "group", "set_id AS label"), "label", united)
