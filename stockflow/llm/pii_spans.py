@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from stockflow.llm.arrays import let, running
 
 _CONTEXT_CHARACTERS = 32
-_MATCHES = "array<struct<start: int, end: int, kind: string, value: string, before: string, after: string>>"
+_TEXT_FIELDS = ("value", "before", "after")
 
 # A quick test of the whole text, by name, without which a pattern cannot match.
 _TRIGGERS: dict[str, Callable[[Column], Column]] = {
@@ -95,53 +95,51 @@ def certain_spans(text: Column) -> Column:
     Matches are leftmost and do not overlap within a kind; one that fails its test is dropped without a retry.
     """
 
-    def of_kind(kind: str, triggers: Column) -> Column:
-        trigger, pattern, is_valid = _CERTAIN[kind]
-        return F.filter(_matches(text, kind, pattern, triggers[trigger]), lambda match: is_valid(match["value"]))
+    def is_valid(match: Column) -> Column:
+        tests = (F.when(match["kind"] == kind, test(match["value"])) for kind, (*_, test) in _CERTAIN.items())
+        return F.coalesce(*tests)
 
-    found = let(_triggers(text, _CERTAIN), lambda triggers: F.concat(*(of_kind(kind, triggers) for kind in _CERTAIN)))
-    return F.transform(found, lambda match: match.dropFields("value", "before", "after"))
+    return F.transform(F.filter(_matches(text, _CERTAIN), is_valid), lambda match: match.dropFields(*_TEXT_FIELDS))
 
 
 def candidate_spans(text: Column) -> Column:
     """``start, end, kind, features`` of everything that might be personal data."""
+    return F.transform(
+        _matches(text, _POSSIBLE), lambda match: match.dropFields(*_TEXT_FIELDS).withField("features", _features(match))
+    )
 
-    def propose(triggers: Column) -> Column:
-        return F.concat(*(_matches(text, kind, pattern, triggers[name]) for kind, (name, pattern) in _POSSIBLE.items()))
 
-    def describe(match: Column) -> Column:
-        return match.dropFields("value", "before", "after").withField("features", _features(match))
-
-    return F.transform(let(_triggers(text, _POSSIBLE), propose), describe)
-
-
-def _triggers(text: Column, formats: dict[str, tuple]) -> Column:
-    return F.struct(*(_TRIGGERS[name](text).alias(name) for name in sorted({entry[0] for entry in formats.values()})))
+def _matches(text: Column, formats: dict[str, tuple]) -> Column:
+    """Offsets and context come from the pieces between the matches, without walking the text again for each."""
 
+    def cut_up(triggered: Column) -> Column:
+        def pieces(kind: str, pattern: str) -> Column:
+            values, gaps = F.regexp_extract_all(text, F.lit(pattern), 0), F.split(text, pattern)
+            return F.struct(F.lit(kind).alias("kind"), values.alias("values"), gaps.alias("gaps"))
 
-def _matches(text: Column, kind: str, pattern: str, is_triggered: Column) -> Column:
-    """Offsets and context come from the pieces between the matches, without walking the text again for each."""
-    nothing = F.array().cast(_MATCHES)
+        tried = (
+            F.when(triggered[trigger] & text.rlike(pattern), pieces(kind, pattern))
+            for kind, (trigger, pattern, *_) in formats.items()
+        )
+        return F.filter(F.array(*tried), lambda found: found.isNotNull())
 
-    def place(values: Column, gaps: Column) -> Column:
+    def place(found: Column) -> Column:
+        values, gaps = found["values"], found["gaps"]
         ends = running(F.transform(values, lambda value, at: F.length(gaps[at]) + F.length(value)), operator.add)
         return F.transform(
             ends,
             lambda end, at: F.struct(
                 (end - F.length(values[at])).alias("start"),
                 end.alias("end"),
-                F.lit(kind).alias("kind"),
+                found["kind"].alias("kind"),
                 values[at].alias("value"),
                 F.right(gaps[at], F.lit(_CONTEXT_CHARACTERS)).alias("before"),
                 F.left(gaps[at + 1], F.lit(2)).alias("after"),
             ),
         )
 
-    def locate(values: Column) -> Column:
-        placed = let(F.split(text, pattern), lambda gaps: place(values, gaps))
-        return F.when(F.size(values) > 0, placed).otherwise(nothing)
-
-    return F.when(is_triggered, let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)).otherwise(nothing)
+    triggers = (_TRIGGERS[name](text).alias(name) for name in sorted({entry[0] for entry in formats.values()}))
+    return F.flatten(F.transform(let(F.struct(*triggers), cut_up), place))
 
 
 def _features(match: Column) -> Column:
