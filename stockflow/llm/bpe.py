@@ -10,14 +10,13 @@ from __future__ import annotations
 import base64
 import heapq
 import json
-from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import count, islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,16 +24,22 @@ from pyspark.sql import types as T
 
 from stockflow.llm.arrays import let
 from stockflow.llm.words import slices
+from stockflow.sizes import estimated_bytes
 
 # The split pattern that goes with the public 50k byte-level rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # While merging, a single byte is the symbol of its own value and a longer piece is this plus its rank.
 _BYTES = 256
-_SYMBOL_BITS = 30
-_NO_MERGE = 1 << 2 * _SYMBOL_BITS
+_FIELD_BITS = 20
+_FIELD = (1 << _FIELD_BITS) - 1
+_NO_MERGE = 1 << 3 * _FIELD_BITS
 # Spark searches a map from its first entry on, so the ranks are dealt over this (prime) number of small maps.
 _BUCKETS = 32_749
+_BLOCK_BYTES = 2 << 20
+_TASK_BYTES = 96 << 20
+# The bytes with which a white-space character can begin.
+_SPACE_LEADS = np.isin(np.arange(_BYTES), list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3"))
 
 
 @dataclass(frozen=True)
@@ -47,6 +52,8 @@ class Vocabulary:
     def __post_init__(self):
         if any(bytes([value]) not in self.ranks for value in range(_BYTES)):
             raise ValueError("A byte-level vocabulary needs a rank for each of the 256 bytes.")
+        if _BYTES + max(self.ranks.values()) >= _FIELD:
+            raise ValueError(f"Ranks from {_FIELD - _BYTES} up are not supported.")
 
     @classmethod
     def from_rank_file(cls, path: str | Path, pattern: str = SPLIT_PATTERN) -> Vocabulary:
@@ -63,15 +70,15 @@ def encode(
     vocabulary: Vocabulary,
     text_col: str = "text",
     keep: Sequence[str] = ("doc_id",),
-    remembered_words: int = 500_000,
+    remembered_bytes: int = 32 << 20,
     longest_folded_word: int = 512,
 ) -> DataFrame:
     """The columns ``keep`` of every row, with its ``token_ids`` and, as little-endian uint32, ``packed_ids``.
 
     Each word is encoded alone: it is one token if the vocabulary has it, and otherwise the pair of
     lowest rank, the leftmost on a tie, is merged until none is left. There are no special tokens.
-    A task starts its numbering anew after ``remembered_words``. The fold is quadratic in a word's length,
-    so words of more than ``longest_folded_word`` bytes get the same merges from a heap. Neither setting
+    A task starts its numbering anew once its words take ``remembered_bytes``. The fold is quadratic in a word's
+    length, so words of more than ``longest_folded_word`` bytes get the same merges from a heap. Neither setting
     changes the ids.
 
     A null or empty text has no tokens. Rows are independent, so null and repeated ids pass through, and
@@ -80,7 +87,9 @@ def encode(
     keep = [name for name in keep if name.lower() not in ("token_ids", "packed_ids")]
     kept = F.struct(*(docs[name] for name in keep), F.lit(True).alias("token_ids"))
     rows = docs.select(kept.alias("kept"), docs[text_col].cast("string").alias("text"))
-    blocks = _number_words(rows, vocabulary, remembered_words, longest_folded_word)
+    # Every task folds the common words again, so small input splits are put together, without a shuffle.
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, min(estimated_bytes(docs) // _TASK_BYTES, 2**30))
+    blocks = _number_words(rows.coalesce(tasks), vocabulary, remembered_bytes, longest_folded_word)
     encoded = _string_together(blocks.withColumn("words", merge_words(F.col("words"), vocabulary)), vocabulary)
     return encoded.select(*(F.col("kept")[name].alias(name) for name in keep), "token_ids", "packed_ids")
 
@@ -96,40 +105,45 @@ def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
 def merge_words(words: Column, vocabulary: Vocabulary) -> Column:
     """Apply the ranked merges to an array of words, each an array of 64-bit symbols.
 
-    A word is held as cells, each a symbol with, in its upper bits, what it would merge into with the one
-    before it. The least cell is thus the next merge. A piece always forms from the same two halves, so
-    tied merges have equal cells, and searching for the least finds the leftmost.
+    A word is held as a cell per symbol, with three bit fields: what the other two would merge into, the symbol
+    before, and the symbol itself. The least cell is thus the next merge. A piece always forms from the same two
+    halves, so tied merges have equal cells, and searching for the least finds the leftmost.
     """
     buckets = [{} for _ in range(_BUCKETS)]
     for piece in vocabulary.ranks:
-        for left, right in ((piece[:cut], piece[cut:]) for cut in range(1, len(piece))):
-            if left in vocabulary.ranks and right in vocabulary.ranks:
-                pair = vocabulary.symbol(left) << _SYMBOL_BITS | vocabulary.symbol(right)
-                buckets[pair % _BUCKETS][pair] = vocabulary.symbol(piece) << _SYMBOL_BITS | vocabulary.symbol(right)
+        for halves in ((piece[:cut], piece[cut:]) for cut in range(1, len(piece))):
+            if halves[0] in vocabulary.ranks and halves[1] in vocabulary.ranks:
+                left, right = map(vocabulary.symbol, halves)
+                pair = left << _FIELD_BITS | right
+                buckets[pair % _BUCKETS][pair] = vocabulary.symbol(piece) << 2 * _FIELD_BITS | pair
 
     def symbol_of(cell: Column) -> Column:
-        return cell.bitwiseAND((1 << _SYMBOL_BITS) - 1)
+        return cell.bitwiseAND(_FIELD)
 
     def fold_all(rank_map: Column) -> Column:
-        def cell(before: Column, symbol: Column) -> Column:
-            pair = F.shiftleft(before, _SYMBOL_BITS).bitwiseOR(symbol)
-            bucket = F.get(rank_map, (pair % _BUCKETS).cast("int"))
-            return F.coalesce(F.try_element_at(bucket, pair), symbol.bitwiseOR(_NO_MERGE))
+        def cell(pair: Column) -> Column:
+            bucket = F.get(rank_map, (pair % F.lit(_BUCKETS).cast("long")).cast("int"))
+            return F.coalesce(F.try_element_at(bucket, pair), pair.bitwiseOR(_NO_MERGE))
 
         def merge(cells: Column, left: Column) -> Column:
-            piece = F.shiftright(F.get(cells, left + 1), _SYMBOL_BITS)
-            before, after = symbol_of(F.get(cells, left - 1)), symbol_of(F.get(cells, left + 2))
-            changed = F.array(cell(before, piece), cell(piece, after))
-            return F.concat(F.slice(cells, 1, left), changed, F.slice(cells, left + 4, F.size(cells)))
+            piece = F.shiftright(F.get(cells, left + 1), 2 * _FIELD_BITS)
+            with_previous = F.get(cells, left).bitwiseAND(_FIELD << _FIELD_BITS).bitwiseOR(piece)
+            with_next = symbol_of(F.get(cells, left + 2)).bitwiseOR(F.shiftleft(piece, _FIELD_BITS))
+            changed = F.transform(F.array(with_previous, with_next), cell)
+            return F.flatten(F.array(F.slice(cells, 1, left), changed, F.slice(cells, left + 4, F.size(cells))))
 
         def step(cells: Column, _: Column) -> Column:
-            # Merging the last two cells leaves a null after them, which the search skips.
+            # Merging the last two cells leaves a null after them, which is never the least.
             left = F.array_position(cells, F.array_min(cells)).cast("int") - 2
             return F.when(F.array_min(cells) < _NO_MERGE, let(left, lambda at: merge(cells, at))).otherwise(cells)
 
         def fold(word: Column) -> Column:
-            cells = F.transform(word, lambda symbol, at: cell(F.get(word, at - 1), symbol))
-            return F.transform(F.array_compact(F.aggregate(word, cells, step)), symbol_of)
+            def pair(symbol: Column, at: Column) -> Column:
+                return F.shiftleft(F.coalesce(F.get(word, at - 1), F.lit(_FIELD)), _FIELD_BITS).bitwiseOR(symbol)
+
+            merges = F.array_repeat(F.lit(0), F.size(word) - 1)
+            merged = F.aggregate(merges, F.transform(F.transform(word, pair), cell), step)
+            return F.transform(F.array_compact(merged), symbol_of)
 
         return F.transform(words, fold)
 
@@ -141,7 +155,7 @@ def _literal(value: list, schema: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), schema)
 
 
-def _number_words(rows: DataFrame, vocabulary: Vocabulary, remembered_words: int, longest_folded: int) -> DataFrame:
+def _number_words(rows: DataFrame, vocabulary: Vocabulary, remembered_bytes: int, longest_folded: int) -> DataFrame:
     """Blocks of ``texts`` as word numbers, each with the new ``words``, which are numbered from ``known``."""
 
     def symbols(word: bytes) -> list[int]:
@@ -150,28 +164,75 @@ def _number_words(rows: DataFrame, vocabulary: Vocabulary, remembered_words: int
         return list(word) if len(word) <= longest_folded else _merge_by_heap(word, vocabulary)
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, numbers = regex.compile(vocabulary.pattern).findall, None
-        for batch in slices(batches, "text"):
-            if numbers is None or len(numbers) > remembered_words:
-                numbers = defaultdict(count().__next__)
-            known = len(numbers)
-            numbered = [
-                np.fromiter(map(numbers.__getitem__, split(text or "", concurrent=False)), np.int32).tobytes()
-                for text in batch["text"].to_pylist()
-            ]
-            words = [symbols(word.encode()) for word in islice(reversed(numbers), len(numbers) - known)][::-1]
-            texts = pa.StructArray.from_arrays([batch["kept"], pa.array(numbered)], ["kept", "numbers"])
+        split, is_usual = regex.compile(vocabulary.pattern).findall, vocabulary.pattern == SPLIT_PATTERN
+        met = pa.chunked_array([], pa.binary())
+        for batch in slices(batches, "text", size=_BLOCK_BYTES):
+            runs, bounds = _runs_of_words(batch["text"], vocabulary.pattern)
+            found, ends = [], [0]
+            for run in runs.dictionary.to_numpy(False):
+                is_one_word = is_usual and run.removeprefix(" ").isalpha()
+                found += [run] if is_one_word else split(run, concurrent=False)
+                ends.append(len(found))
+            met = met if met.nbytes <= remembered_bytes else pa.chunked_array([], pa.binary())
+            known, (numbers, new) = len(met), _numbers(pa.array(found, pa.binary()), met)
+            met, words = pa.chunked_array([*met.chunks, new]), list(map(symbols, new.to_numpy(False)))
+            numbered = _regrouped(pa.ListArray.from_arrays(ends, numbers).take(runs.indices), bounds)
+            texts = pa.StructArray.from_arrays([batch["kept"], _packed(numbered)], ["kept", "numbers"])
             yield pa.record_batch({
                 "texts": pa.ListArray.from_arrays([0, len(texts)], texts),
                 "known": pa.array([known], pa.int32()),
                 "words": pa.array([words], pa.list_(pa.list_(pa.int64()))),
             })
+            pa.default_memory_pool().release_unused()
 
     text = T.StructType().add("kept", rows.schema["kept"].dataType).add("numbers", T.BinaryType())
     block = T.StructType().add("texts", T.ArrayType(text)).add("known", T.IntegerType())
     return rows.mapInArrow(number, block.add("words", T.ArrayType(T.ArrayType(T.LongType()))))
 
 
+def _numbers(words: pa.Array, met: pa.ChunkedArray) -> tuple[np.ndarray, pa.Array]:
+    """Each word's place among those ``met`` and the new ones after them, and the new ones."""
+    encoded = words.dictionary_encode()
+    # Only the block's few words are hashed, not the many that were met.
+    seen_as = pc.index_in(met, encoded.dictionary).fill_null(-1).to_numpy()
+    places, seen = np.full(len(encoded.dictionary), -1, np.int32), np.flatnonzero(seen_as >= 0)
+    places[seen_as[seen]] = seen
+    new = np.flatnonzero(places < 0)
+    places[new] = len(met) + np.arange(len(new))
+    return places[encoded.indices.to_numpy()], encoded.dictionary.take(new)
+
+
+def _runs_of_words(texts: pa.Array, pattern: str) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The texts in runs that the pattern splits the same way alone, and where each text's runs begin.
+
+    Under the usual pattern, a space before anything but white space begins a word, and any other ASCII sign
+    after a letter ends one. Cutting there leaves few distinct runs. With any other pattern, a text is one run.
+    """
+    texts = texts.fill_null("").cast(pa.large_string())
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    data, offsets = texts.buffers()[2][offsets[0] : offsets[-1]], offsets - offsets[0]
+    is_cut = np.zeros(len(data) + 1, bool)
+    if pattern == SPLIT_PATTERN:
+        codes = np.frombuffer(data, np.uint8)
+        is_cut[:-2] = (codes[:-1] == ord(" ")) & ~_SPACE_LEADS[codes[1:]]
+        is_letter = (codes | 0x20) - np.uint8(ord("a")) < 26
+        is_cut[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (codes[1:] < 0x80)
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    runs = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data)
+    return runs.dictionary_encode(), np.searchsorted(cuts, offsets)
+
+
+def _regrouped(lists: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:
+    """The lists from each bound up to the next, joined into one."""
+    return pa.ListArray.from_arrays(lists.offsets.to_numpy()[bounds], lists.values)
+
+
+def _packed(lists: pa.ListArray) -> pa.Array:
+    parts = np.split(lists.values.to_numpy().astype("<u4"), lists.offsets.to_numpy()[1:-1])
+    return pa.array([part.tobytes() for part in parts])
+
+
 def _string_together(blocks: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Replace word numbers by token ids. It runs in the task that numbered the words, on its blocks in order."""
     byte_ids = np.array([vocabulary.ranks[bytes([value])] for value in range(_BYTES)], np.int32)
@@ -186,14 +247,9 @@ def _string_together(blocks: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             tokens = pa.concat_arrays([tokens[: known.as_py()], pa.ListArray.from_arrays(offsets - offsets[0], ids)])
             kept, numbered = texts.values.flatten()
             numbers = [np.frombuffer(text, np.int32) for text in numbered.to_pylist()]
-            in_order = tokens.take(np.concatenate(numbers))
-            ends = in_order.offsets.to_numpy()[np.cumsum([0, *map(len, numbers)])]
-            packed = in_order.values.to_numpy().astype("<u4")
-            yield pa.record_batch({
-                "kept": kept,
-                "token_ids": pa.ListArray.from_arrays(ends, in_order.values),
-                "packed_ids": pa.array([part.tobytes() for part in np.split(packed, ends[1:-1])]),
-            })
+            token_ids = _regrouped(tokens.take(np.concatenate(numbers)), np.cumsum([0, *map(len, numbers)]))
+            yield pa.record_batch({"kept": kept, "token_ids": token_ids, "packed_ids": _packed(token_ids)})
+            pa.default_memory_pool().release_unused()
 
     result = T.StructType([blocks.schema["texts"].dataType.elementType["kept"]])
     result.add("token_ids", T.ArrayType(T.IntegerType())).add("packed_ids", T.BinaryType())

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.storage import literal, scratch, stage
+from stockflow.storage import Keep, literal, scratch, stage
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-Keep = Callable[[DataFrame], DataFrame]
+_WORKSPACE_SETTINGS = {
+    # A stored step is never recomputed, so its shuffle files can go as soon as it is written.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Python workers hold a few batches each, outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -23,16 +26,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def workspace(spark: SparkSession) -> Iterator[Keep]:
     """Give a function that stores an intermediate result on shared storage until the block ends.
 
-    A stored step is never recomputed, so its shuffle files are released as soon as it is written.
+    Within the block, the session is set to use little disk and little memory in Python workers.
     Whatever must outlive the block goes through :func:`stockflow.storage.stage`.
     """
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    before = {key: spark.conf.get(key) for key in _WORKSPACE_SETTINGS}
+    for key, value in _WORKSPACE_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         with scratch() as keep:
             yield keep
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def row_key(identifier: Column, *content: Column) -> Column:

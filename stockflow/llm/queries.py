@@ -10,14 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.llm import bpe, decontamination, jaccard_join, language_id, neighbours, passages, pii, url_filter, warc
-from stockflow.llm.frames import read_table
+from stockflow.llm.frames import read_table, workspace
 from stockflow.llm.language_model import fit_text_model
 from stockflow.llm.pii_examples import planted_examples
 from stockflow.llm.pii_spans import CERTAIN_KINDS
 from stockflow.llm.shingles import Similarity
 from stockflow.llm.url_filter import Rule
 from stockflow.operators.joins import stack
-from stockflow.storage import NewFolder, shared_root
+from stockflow.storage import NewFolder, shared_root, stage
 
 URL_RULES = (
     Rule("allow", "org", "/"),
@@ -104,12 +104,14 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and give its number of tokens and the digests of both forms."""
     vocabulary = multilingual_vocabulary(tokenizer_dir)
-    return bpe.encode(read_table(spark, data_dir, "documents"), vocabulary).select(
+    digests = bpe.encode(read_table(spark, data_dir, "documents"), vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2(bpe.decode("token_ids", vocabulary), 256).alias("decoded_sha256"),
     )
+    with workspace(spark):
+        return stage(digests)
 
 
 def repeated_document_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,8 @@ def assert_round_trip(spark, texts, vocabulary, **options):
     assert [row[2] for row in rows] == [(text or "").encode() for text in texts]
 
 
-def test_odd_texts_match_another_encoder(spark):
+def test_odd_texts_match_another_encoder(spark, monkeypatch):
+    monkeypatch.setattr(bpe, "_BLOCK_BYTES", 500)
     chance = random.Random(1)
     signs = [*" \t\n\r\x0b\x1c\x85\xa0\u2028\u3000\ufeff\x00'.-s1²aaenté中😀\u0301", "'ll", "the", "<|endoftext|>"]
     texts = [
@@ -43,7 +44,7 @@ def test_odd_texts_match_another_encoder(spark):
         ),
         *("".join(chance.choices(signs, k=60)) for _ in range(300)),
     ]
-    assert_round_trip(spark, texts, queries.multilingual_vocabulary(), remembered_words=10)
+    assert_round_trip(spark, texts, queries.multilingual_vocabulary(), remembered_bytes=3000)
 
 
 @pytest.mark.parametrize("longest_folded_word", [0, 512])
