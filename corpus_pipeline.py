@@ -51,9 +51,9 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row's token ids, none for a null text, and the digest of what they decode to."""
+    """Store every row's token ids, none for a null text, and the digest of what they decode to."""
     vocabulary = multilingual_vocabulary()
-    return bpe.encode(docs, vocabulary, keep=["doc_id", "lang", "source"]).select(
+    encoded = bpe.encode(docs, vocabulary, keep=["doc_id", "lang", "source"]).select(
         "doc_id",
         "lang",
         "source",
@@ -61,6 +61,8 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
         "token_ids",
         F.sha2(bpe.decode("token_ids", vocabulary), 256).alias("decoded_sha256"),
     )
+    with workspace(spark):
+        return stage(encoded)
 
 
 STAGES = [
@@ -79,4 +81,4 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     with workspace(spark) as keep:
         for _, apply in earlier:
             docs = keep(apply(spark, docs, sf_dir))
-        return stage(last(spark, docs, sf_dir))
+        return last(spark, docs, sf_dir)
