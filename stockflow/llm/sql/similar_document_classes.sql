@@ -4,8 +4,9 @@ WITH RECURSIVE words AS (
     FROM documents
 ),
 sets AS (
-    SELECT doc_id, list_distinct(
-        [array_to_string(w[n:n + 2], ' ') FOR n IN generate_series(1, greatest(len(w) - 2, sign(len(w))))]) AS shingles
+    SELECT doc_id, list_distinct([
+        concat_ws(' ', run[1], run[2], run[3]) FOR run IN list_zip(w, w[2:], w[3:])[:greatest(len(w) - 2, sign(len(w)))]
+    ]) AS shingles
     FROM words
 ),
 postings AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
