@@ -64,7 +64,7 @@ def rarity_levels(texts: DataFrame, similarity: Similarity, counter_bits: int) -
         return pa.record_batch({"row": pa.array(list(rows), pa.int32()), "counts": pa.array(narrow, pa.binary())})
 
     def unpacked(counts: bytes) -> np.ndarray:
-        return np.frombuffer(counts, f"u{len(counts) // _COUNTERS_PER_ROW}").astype(np.int64)
+        return np.frombuffer(counts, f"u{len(counts) // _COUNTERS_PER_ROW}")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(counters, np.uint32)
@@ -77,25 +77,31 @@ def rarity_levels(texts: DataFrame, similarity: Similarity, counter_bits: int) -
         totals = {}
         for batch in batches:
             for row, counts in zip(batch["row"].to_pylist(), batch["counts"]):
-                totals[row] = totals.get(row, 0) + unpacked(counts.as_py())
+                totals[row] = totals.get(row, 0) + unpacked(counts.as_py()).astype(np.int64)
         yield packed(totals)
 
     schema = "row int, counts binary"
     summed = texts.select("text").mapInArrow(count, schema).repartition("row").mapInArrow(add_up, schema)
-    table = np.zeros((counters // _COUNTERS_PER_ROW, _COUNTERS_PER_ROW), np.int64)
-    for row, counts in summed.collect():
-        table[row] = unpacked(counts)
-    return _grade(table.ravel())
+    filled = {row: unpacked(counts) for row, counts in summed.collect()}
+    narrowest = np.result_type(np.uint8, *{counts.dtype for counts in filled.values()})
+    table = np.zeros((counters // _COUNTERS_PER_ROW, _COUNTERS_PER_ROW), narrowest)
+    for row, counts in filled.items():
+        table[row] = counts
+    return _grade(table).ravel()
 
 
-def _grade(counts: np.ndarray) -> np.ndarray:
-    edges = np.quantile(counts, np.arange(1, _FREQUENT) / _FREQUENT, method="lower")
-    levels = np.searchsorted(edges, counts).astype(np.uint8)
+def _grade(table: np.ndarray) -> np.ndarray:
+    """The level of every counter. Rows are widened one at a time, so no 64-bit copy of the table is made."""
+    edges = np.quantile(table, np.arange(1, _FREQUENT) / _FREQUENT, method="lower").astype(np.int64)
     typical = edges[len(edges) // 2]
     beyond_chance = typical + 4 * np.sqrt(typical) + 16
-    frequent = counts > beyond_chance
-    levels[frequent] = np.minimum(_FREQUENT + 3 * np.log2(counts[frequent] - typical), 255)
-    return levels
+    graded = np.empty(table.shape, np.uint8)
+    for levels, row in zip(graded, table):
+        counts = row.astype(np.int64)
+        levels[:] = np.searchsorted(edges, counts)
+        frequent = counts > beyond_chance
+        levels[frequent] = np.minimum(_FREQUENT + 3 * np.log2(counts[frequent] - typical), 255)
+    return graded
 
 
 def profiles(texts: DataFrame, similarity: Similarity, levels: np.ndarray) -> DataFrame:
