@@ -10,8 +10,9 @@ from __future__ import annotations
 import base64
 import heapq
 import json
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -33,6 +34,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _BYTES = 256
 _FIELD_BITS = 20
 _FIELD = (1 << _FIELD_BITS) - 1
+_PAIR = (1 << 2 * _FIELD_BITS) - 1
 _NO_MERGE = 1 << 3 * _FIELD_BITS
 # Spark searches a map from its first entry on, so the ranks are dealt over this (prime) number of small maps.
 _BUCKETS = 32_749
@@ -96,9 +98,11 @@ def encode(
 
 def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
     """The bytes that the ids stand for. Null gives null; an id that is null or unknown gives U+FFFD."""
-    by_rank = {rank: base64.b64encode(piece).decode() for piece, rank in vocabulary.ranks.items()}
+    by_rank = [None] * (max(vocabulary.ranks.values()) + 1)
+    for piece, rank in vocabulary.ranks.items():
+        by_rank[rank] = base64.b64encode(piece).decode()
     # Pieces are joined as text, which Spark leaves as raw bytes; concatenating binaries one by one is quadratic.
-    pieces = _literal([by_rank.get(rank) for rank in range(max(by_rank) + 1)], "array<binary>").cast("array<string>")
+    pieces = _literal(by_rank, "array<binary>").cast("array<string>")
     return F.array_join(F.transform(token_ids, lambda token: F.get(pieces, token)), "", "�").cast("binary")
 
 
@@ -109,13 +113,6 @@ def merge_words(words: Column, vocabulary: Vocabulary) -> Column:
     before, and the symbol itself. The least cell is thus the next merge. A piece always forms from the same two
     halves, so tied merges have equal cells, and searching for the least finds the leftmost.
     """
-    buckets = [{} for _ in range(_BUCKETS)]
-    for piece in vocabulary.ranks:
-        for halves in ((piece[:cut], piece[cut:]) for cut in range(1, len(piece))):
-            if halves[0] in vocabulary.ranks and halves[1] in vocabulary.ranks:
-                left, right = map(vocabulary.symbol, halves)
-                pair = left << _FIELD_BITS | right
-                buckets[pair % _BUCKETS][pair] = vocabulary.symbol(piece) << 2 * _FIELD_BITS | pair
 
     def symbol_of(cell: Column) -> Column:
         return cell.bitwiseAND(_FIELD)
@@ -147,12 +144,30 @@ def merge_words(words: Column, vocabulary: Vocabulary) -> Column:
 
         return F.transform(words, fold)
 
-    return let(_literal(buckets, "array<map<string, long>>").cast("array<map<long, long>>"), fold_all)
+    buckets = _literal(_merge_buckets(vocabulary), "array<map<string, long>>")
+    return let(buckets.cast("array<map<long, long>>"), fold_all)
 
 
-def _literal(value: list, schema: str) -> Column:
+def _merge_buckets(vocabulary: Vocabulary) -> Iterator[dict[int, int]]:
+    """The small maps from a pair of symbols to its cell, one at a time, so that they are never all in memory."""
+
+    def all_cells() -> Iterator[int]:
+        for piece in vocabulary.ranks:
+            for halves in ((piece[:cut], piece[cut:]) for cut in range(1, len(piece))):
+                if halves[0] in vocabulary.ranks and halves[1] in vocabulary.ranks:
+                    left, right = map(vocabulary.symbol, halves)
+                    yield vocabulary.symbol(piece) << 2 * _FIELD_BITS | left << _FIELD_BITS | right
+
+    cells = np.fromiter(all_cells(), np.int64)
+    cells = cells[np.argsort((cells & _PAIR) % _BUCKETS, kind="stable")]
+    for start, end in pairwise(np.searchsorted((cells & _PAIR) % _BUCKETS, np.arange(_BUCKETS + 1))):
+        yield {cell & _PAIR: cell for cell in cells[start:end].tolist()}
+
+
+def _literal(values: Iterable, schema: str) -> Column:
     """A large constant, sent as one text that the optimizer folds, instead of an expression per element."""
-    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), schema)
+    elements = ",".join(map(json.JSONEncoder(separators=(",", ":")).encode, values))
+    return F.from_json(F.lit(f"[{elements}]"), schema)
 
 
 def _number_words(rows: DataFrame, vocabulary: Vocabulary, remembered_bytes: int, longest_folded: int) -> DataFrame:
