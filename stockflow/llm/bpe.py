@@ -34,10 +34,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _BYTES = 256
 _FIELD_BITS = 20
 _FIELD = (1 << _FIELD_BITS) - 1
-_PAIR = (1 << 2 * _FIELD_BITS) - 1
 _NO_MERGE = 1 << 3 * _FIELD_BITS
 # Spark searches a map from its first entry on, so the ranks are dealt over this (prime) number of small maps.
-_BUCKETS = 32_749
+_BUCKETS = 16_381
 _BLOCK_BYTES = 2 << 20
 _TASK_BYTES = 96 << 20
 # The bytes with which a white-space character can begin.
@@ -120,7 +119,8 @@ def merge_words(words: Column, vocabulary: Vocabulary) -> Column:
     def fold_all(rank_map: Column) -> Column:
         def cell(pair: Column) -> Column:
             bucket = F.get(rank_map, (pair % F.lit(_BUCKETS).cast("long")).cast("int"))
-            return F.coalesce(F.try_element_at(bucket, pair), pair.bitwiseOR(_NO_MERGE))
+            piece = F.shiftleft(F.try_element_at(bucket, pair), 2 * _FIELD_BITS)
+            return F.coalesce(piece, F.lit(_NO_MERGE)).bitwiseOR(pair)
 
         def merge(cells: Column, left: Column) -> Column:
             piece = F.shiftright(F.get(cells, left + 1), 2 * _FIELD_BITS)
@@ -149,19 +149,33 @@ def merge_words(words: Column, vocabulary: Vocabulary) -> Column:
 
 
 def _merge_buckets(vocabulary: Vocabulary) -> Iterator[dict[int, int]]:
-    """The small maps from a pair of symbols to its cell, one at a time, so that they are never all in memory."""
+    """The small maps from a pair of symbols to their piece, one at a time, so that they are never all in memory."""
 
-    def all_cells() -> Iterator[int]:
+    def all_merges() -> Iterator[tuple[int, int]]:
         for piece in vocabulary.ranks:
-            for halves in ((piece[:cut], piece[cut:]) for cut in range(1, len(piece))):
-                if halves[0] in vocabulary.ranks and halves[1] in vocabulary.ranks:
-                    left, right = map(vocabulary.symbol, halves)
-                    yield vocabulary.symbol(piece) << 2 * _FIELD_BITS | left << _FIELD_BITS | right
-
-    cells = np.fromiter(all_cells(), np.int64)
-    cells = cells[np.argsort((cells & _PAIR) % _BUCKETS, kind="stable")]
-    for start, end in pairwise(np.searchsorted((cells & _PAIR) % _BUCKETS, np.arange(_BUCKETS + 1))):
-        yield {cell & _PAIR: cell for cell in cells[start:end].tolist()}
+            if halves := _halves(piece, vocabulary.ranks):
+                left, right = map(vocabulary.symbol, halves)
+                yield left << _FIELD_BITS | right, vocabulary.symbol(piece)
+
+    merges = np.fromiter(all_merges(), (np.int64, 2))
+    merges = merges[np.argsort(merges[:, 0] % _BUCKETS, kind="stable")]
+    for start, end in pairwise(np.searchsorted(merges[:, 0] % _BUCKETS, np.arange(_BUCKETS + 1))):
+        yield dict(merges[start:end].tolist())
+
+
+def _halves(piece: bytes, ranks: Mapping[bytes, int]) -> list[bytes] | None:
+    """The only two pieces that ever merge into this one; None if merging never forms it.
+
+    Wherever a piece forms, its bytes merge in the order in which they would alone, so no other split needs a rank.
+    """
+    parts = [piece[at : at + 1] for at in range(len(piece))]
+    while len(parts) > 2:
+        offers = [ranks.get(left + right, _FIELD) for left, right in pairwise(parts)]
+        if (best := min(offers)) == _FIELD:
+            return None
+        at = offers.index(best)
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    return parts if len(parts) == 2 else None
 
 
 def _literal(values: Iterable, schema: str) -> Column:

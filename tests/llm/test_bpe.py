@@ -56,6 +56,11 @@ def test_ties_and_ranks_in_any_order(spark, longest_folded_word):
     assert_round_trip(spark, texts, bpe.Vocabulary(ranks), longest_folded_word=longest_folded_word)
 
 
+def test_a_piece_that_no_merge_forms_is_a_token_only_as_a_whole_word(spark):
+    vocabulary = bpe.Vocabulary(BYTES | {b"bc": 256, b"ab": 257, b"cd": 258, b"abcd": 259})
+    assert_round_trip(spark, ["abcd", "abcdx", "xabcd", "abxcd"], vocabulary)
+
+
 def test_rows_pass_through_without_a_shuffle(spark):
     vocabulary = bpe.Vocabulary(BYTES | {b"ab": 300})
     docs = documents(spark, [(1, "ab"), (1, "ab"), (None, None)])
