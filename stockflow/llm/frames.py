@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockflow.llm.memory import release_freed_memory
 from stockflow.storage import Keep, literal, scratch, stage
 
 _WORKSPACE_SETTINGS = {
@@ -26,15 +27,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def workspace(spark: SparkSession) -> Iterator[Keep]:
     """Give a function that stores an intermediate result on shared storage until the block ends.
 
-    Within the block, the session is set to use little disk and little memory in Python workers.
-    Whatever must outlive the block goes through :func:`stockflow.storage.stage`.
+    Within the block, the session is set to use little disk and little memory in Python workers, and the memory
+    that planning a step took is released after it. Whatever must outlive the block goes through
+    :func:`stockflow.storage.stage`.
     """
     before = {key: spark.conf.get(key) for key in _WORKSPACE_SETTINGS}
     for key, value in _WORKSPACE_SETTINGS.items():
         spark.conf.set(key, value)
     try:
-        with scratch() as keep:
+        with scratch() as store:
+
+            def keep(rows: DataFrame) -> DataFrame:
+                stored = store(rows)
+                release_freed_memory(spark)
+                return stored
+
+            release_freed_memory(spark)
             yield keep
+            release_freed_memory(spark)
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
