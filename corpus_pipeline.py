@@ -3,6 +3,7 @@
 Every stage is a function of ``(spark, docs, sf_dir)``. Its result is written as Parquet on the shared storage
 and read again as the next stage's ``docs``, so a lost executor never costs more than the stage at hand. All
 stages but the last return the columns of ``documents`` and leave out any others. An empty table stays empty.
+A stage that runs Python workers first has the executors give up the heap that earlier stages took.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from stockflow.llm import bpe, decontamination, jaccard_join, language_id, pii
 from stockflow.llm.frames import read_table, workspace
 from stockflow.llm.language_model import fit_text_model
+from stockflow.llm.memory import shrink_executor_heaps
 from stockflow.llm.pii_examples import planted_examples
 from stockflow.llm.queries import multilingual_vocabulary
 from stockflow.llm.shingles import Similarity
@@ -27,6 +29,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     ``lang`` is the declared language and ``source`` the host; either may be null. The text model is learned
     from the labelled rows of the folder's ``documents``. Repeated rows are judged alike.
     """
+    shrink_executor_heaps(spark)
     model = fit_text_model(read_table(spark, sf_dir, "documents"))
     return language_id.drop_unidentified(docs.select(DOCUMENT_COLUMNS), model, declared_col="lang", host_col="source")
 
@@ -36,11 +39,13 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
     A repeated row stays once, and null or blank texts are nobody's duplicates.
     """
+    shrink_executor_heaps(spark)
     return jaccard_join.drop_near_duplicates(docs.select(DOCUMENT_COLUMNS), Similarity(words=5, percent=80))
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that overlap an item of the folder's ``benchmark``; null texts overlap none."""
+    shrink_executor_heaps(spark)
     return decontamination.drop_contaminated(docs.select(DOCUMENT_COLUMNS), read_table(spark, sf_dir, "benchmark"))
 
 
@@ -52,6 +57,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Store every row's token ids, none for a null text, and the digest of what they decode to."""
+    shrink_executor_heaps(spark)
     vocabulary = multilingual_vocabulary()
     encoded = bpe.encode(docs, vocabulary, keep=["doc_id", "lang", "source"]).select(
         "doc_id",

@@ -6,6 +6,7 @@ import logging
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def release_freed_memory(spark: SparkSession) -> bool:
@@ -28,3 +29,15 @@ def release_freed_memory(spark: SparkSession) -> bool:
         logging.getLogger(__name__).debug("This JVM cannot trim its native heap: %s", error)
         return False
     return True
+
+
+def shrink_executor_heaps(spark: SparkSession) -> None:
+    """Have the executors collect their garbage, so that they give up the heap that finished work made them take.
+
+    A heap seldom shrinks without a full collection, and Python workers need room beside it. Idle executors are
+    dealt tasks in turn, so a task each reaches them all; one that is missed merely stays as large as it was.
+    """
+    # The session's own JVM is listed too; in a local session it is the only one.
+    executors = max(spark._jsc.sc().getExecutorMemoryStatus().size() - 1, 1)
+    collection = F.java_method(F.lit("java.lang.System"), F.lit("gc"))
+    spark.range(executors, numPartitions=executors).select(collection).write.format("noop").mode("append").save()

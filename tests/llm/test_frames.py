@@ -24,3 +24,13 @@ def test_memory_is_released_after_every_stored_step(spark, monkeypatch):
         at_start = len(releases)
         assert keep(keep(spark.range(3))).count() == 3
         assert len(releases) == at_start + 2
+
+
+def test_shrinking_the_heaps_collects_garbage(spark):
+    collectors = spark._jvm.java.lang.management.ManagementFactory.getGarbageCollectorMXBeans()
+    methods = spark._jvm.Class.forName("java.lang.management.GarbageCollectorMXBean").getMethods()
+    count = next(method for method in methods if method.getName() == "getCollectionCount")
+    before = sum(count.invoke(collector, None) for collector in collectors)
+    for _ in range(3):
+        memory.shrink_executor_heaps(spark)
+    assert sum(count.invoke(collector, None) for collector in collectors) >= before + 3
