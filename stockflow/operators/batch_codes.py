@@ -5,14 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockflow.functions.quantities import total
 from stockflow.functions.text import is_blank
 from stockflow.operators.cleaning import all_present
-from stockflow.operators.joins import join_on, stack
+from stockflow.operators.joins import stack
 from stockflow.schemas import BATCH_KEY
+from stockflow.sizes import tasks_for
 from stockflow.storage import stage
 
 _PATTERN = ["sku", "gap", "rest"]
 _NO_GAP = -1
+# Each character of a code gives up to three patterns.
+_CHARACTERS_PER_TASK = 150_000
 
 
 def orphan_batches(inbound_lines: DataFrame, order_lines: DataFrame, return_lines: DataFrame) -> DataFrame:
@@ -33,7 +37,12 @@ def nearest_codes(doubtful: DataFrame, known: DataFrame) -> DataFrame:
     Codes are never compared in pairs. Both sides are spelled out as patterns, a text with at most
     one character left open, and each known pattern keeps only its first code. One equi-join then
     finds every neighbour.
+
+    The patterns are many times larger than the planner expects from the codes. They are therefore
+    never broadcast, and the number of tasks follows the codes' total length.
     """
+    (characters,) = stack(doubtful.select("batch"), known.select("batch")).agg(total(F.length("batch") + 1)).first()
+    tasks = tasks_for(doubtful.sparkSession, characters, _CHARACTERS_PER_TASK)
     code, at = F.col("code"), F.col("at")
     shortened = F.when(at < F.length(code), F.overlay(code, F.lit(""), at + 1, 1))
     same = _pattern(F.lit(_NO_GAP), F.when(at == 0, code), distance=0)
@@ -41,11 +50,13 @@ def nearest_codes(doubtful: DataFrame, known: DataFrame) -> DataFrame:
     one_left_out = _pattern(at, code)
     one_too_many = _pattern(F.lit(_NO_GAP), shortened)
 
-    candidates = _spell_out(known, same, replaced).groupBy(*_PATTERN).agg(F.min("batch").alias("suggestion"))
-    probes = _spell_out(doubtful, same, replaced, one_left_out, one_too_many)
+    candidates = _spell_out(known, tasks, same, replaced).groupBy("pattern").agg(F.min("batch").alias("suggestion"))
+    probes = _spell_out(doubtful, tasks, same, replaced, one_left_out, one_too_many)
     best = F.min(F.when(F.isnotnull("suggestion"), F.struct("distance", "suggestion")))
     return (
-        join_on(probes, candidates, _PATTERN, "left")
+        probes.join(candidates.hint("merge"), "pattern", "left")
+        # A code without a neighbour stays through its one probe at distance 0.
+        .where(F.isnotnull("suggestion") | (F.col("distance") == 0))
         .groupBy(*doubtful.columns)
         .agg(best["suggestion"].alias("suggestion"), best["distance"].alias("distance"))
     )
@@ -55,12 +66,15 @@ def _pattern(gap: Column, rest: Column, distance: int = 1) -> Column:
     return F.struct(gap.alias("gap"), rest.alias("rest"), F.lit(distance).alias("distance"))
 
 
-def _spell_out(codes: DataFrame, *patterns: Column) -> DataFrame:
+def _spell_out(codes: DataFrame, tasks: int, *patterns: Column) -> DataFrame:
     return (
-        codes.withColumn("code", F.upper(F.trim("batch")))
+        codes.repartition(tasks, *BATCH_KEY)
+        .withColumn("code", F.upper(F.trim("batch")))
         .withColumn("at", F.explode(F.sequence(F.lit(0), F.length("code"))))
         .select(*codes.columns, F.inline(F.array(*patterns)))
         .where(F.col("rest").isNotNull())
+        .select(*codes.columns, "distance", F.struct(*_PATTERN).alias("pattern"))
+        .repartition(tasks, "pattern")
     )
 
 

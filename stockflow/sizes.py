@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Session setting: a key or group with more rows than this is divided over several tasks.
@@ -16,6 +18,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, items: int, per_task: int) -> int:
+    """Enough tasks to use every core, and to give each at most about ``per_task`` of the ``items``."""
+    return max(spark.sparkContext.defaultParallelism, ceil(items / per_task))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The planner's estimate, which starts from the sizes of the files read. It runs no job."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
