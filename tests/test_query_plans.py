@@ -69,6 +69,11 @@ def test_a_table_used_twice_is_scanned_once(spark, sample_dir, name, table):
     assert plan(rows).count(f"{table}.parquet") == 1
 
 
+def test_stock_differences_are_explained_without_broadcasting_code_patterns(spark, awkward_dir):
+    text = plan(JOBS["explain_stock_differences"](spark, awkward_dir))
+    assert re.findall(r"(\w+Join) \[[^\]]*\b(?:gap|pattern)#", text) == ["SortMergeJoin"]
+
+
 def test_ranks_are_cut_before_the_shuffle(spark, sample_dir):
     latest = merge.latest_lines(csv_reports.report_lines(Warehouse(spark, sample_dir).table("report_files")))
     for rows in (latest, JOBS["top_return_causes"](spark, sample_dir)):
