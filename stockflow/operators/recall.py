@@ -6,7 +6,7 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.functions.dates import month_start
@@ -17,6 +17,7 @@ from stockflow.operators.graph import connected_components
 from stockflow.operators.joins import join_on, salted_join
 from stockflow.operators.trace import documented_batches, documented_lines, documented_orders, responses_for
 from stockflow.schemas import BATCH_KEY
+from stockflow.sizes import tasks_for
 from stockflow.sources.responses import ADDRESS
 from stockflow.storage import stage
 
@@ -24,6 +25,9 @@ QUALITY_CAUSES = ("tastes off", "bottle leaking")
 
 # 2**14 registers give a standard error below 1 percent.
 _SKETCH_BITS = 14
+_ORDERS_PER_TASK = 100_000
+# Parts are hashed to tasks, so a task's share evens out only if it gets many.
+_PARTS_PER_TASK = 32
 
 
 def complained_batches(
@@ -50,23 +54,36 @@ def recall_list(recalled: DataFrame, order_batches: DataFrame, order_docs: DataF
 
 
 def exposure(order_batches: DataFrame, order_docs: DataFrame) -> DataFrame:
-    """Per batch: the orders, units, recipients and countries that it reached."""
+    """Per batch: the orders, units, recipients and countries that it reached.
+
+    Unnested and grouped, lines take far more memory than their shuffled documents suggest. The number
+    of tasks that hold them therefore follows the number of documents.
+    """
+    tasks = tasks_for(order_batches.sparkSession, order_batches.count(), _ORDERS_PER_TASK)
     contacts = documented_orders(order_docs, ["email", "country"]).withColumn("email", recipient("email"))
-    # Both sides are already partitioned by order, so neither the join nor this grouping shuffles.
+    # An order lies in one part, so this grouping needs no shuffle, and leaves a recipient few rows per batch.
     deliveries = (
         documented_batches(order_batches)
         .join(contacts, "order_no", "left")
-        .select("order_no", "email", "country", F.inline("lines"))
+        .withColumn("part", F.pmod(F.xxhash64("order_no"), F.lit(_PARTS_PER_TASK * tasks)))
+        .repartition(tasks, "part")
+        .select("part", "order_no", "email", "country", F.inline("lines"))
         .where(all_present(BATCH_KEY))
-        .groupBy("order_no", "email", "country", *BATCH_KEY)
-        .agg(F.sum("quantity").alias("quantity"))
+        .groupBy("part", "email", "country", *BATCH_KEY)
+        .agg(F.countDistinct("order_no").alias("orders"), F.sum("quantity").alias("quantity"))
     )
-    return deliveries.groupBy(*BATCH_KEY).agg(
-        F.count("*").alias("orders"),
-        total("quantity").alias("quantity"),
-        F.countDistinct("email").alias("recipients"),
-        F.count_if(F.isnull("email")).alias("unreachable_orders"),
-        F.countDistinct("country").alias("countries"),
+    is_first = F.row_number().over(Window.partitionBy(*BATCH_KEY, "email").orderBy("part", "country")) == 1
+    return (
+        deliveries.repartition(tasks, *BATCH_KEY, "email")
+        .withColumn("is_new_recipient", is_first & F.isnotnull("email"))
+        .groupBy(*BATCH_KEY)
+        .agg(
+            total("orders").alias("orders"),
+            total("quantity").alias("quantity"),
+            F.count_if("is_new_recipient").alias("recipients"),
+            total("orders", F.isnull("email")).alias("unreachable_orders"),
+            F.countDistinct("country").alias("countries"),
+        )
     )
 
 
