@@ -40,6 +40,7 @@ from stockflow.operators.joins import join_on, salted_join, stack
 from stockflow.operators.movements import is_movement
 from stockflow.operators.reconciliation import INTERVAL, in_intervals, interval_differences
 from stockflow.operators.stock import snapshot_date
+from stockflow.operators.stock_history import in_bounded_tasks
 from stockflow.schemas import BATCH_KEY, STOCK_KEY
 from stockflow.storage import stage
 
@@ -119,7 +120,8 @@ def _with_unbatched_lines(cases: DataFrame, lines: DataFrame) -> DataFrame:
 def _with_surplus_rows(cases: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Add the units that exact copies of snapshot rows add to each case's two levels."""
     surplus = (
-        snapshots.groupBy("snapshot_ts", *STOCK_KEY, "qty")
+        in_bounded_tasks(snapshots)
+        .groupBy("snapshot_ts", *STOCK_KEY, "qty")
         .count()
         .where(F.col("count") > 1)
         .groupBy(snapshot_date(), *STOCK_KEY)

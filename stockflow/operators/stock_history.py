@@ -14,8 +14,20 @@ from stockflow.functions.quantities import total
 from stockflow.operators.joins import stack
 from stockflow.operators.stock import daily_levels, dated, with_change
 from stockflow.schemas import STOCK_KEY
+from stockflow.sizes import tasks_for
 
 _MONDAY, _SUNDAY = 0, 6
+_ROWS_PER_TASK = 500_000
+
+
+def in_bounded_tasks(snapshots: DataFrame) -> DataFrame:
+    """Deal snapshot rows over as many tasks as their number calls for, to be grouped by day and batch.
+
+    A row takes about four bytes on disk but a hundred as a group, so a file split can hold more groups than a task.
+    The days of a batch stay together only within each split, so that a much-copied row is not gathered in one task.
+    """
+    tasks = tasks_for(snapshots.sparkSession, snapshots.count(), _ROWS_PER_TASK)
+    return snapshots.repartition(tasks, F.spark_partition_id(), *STOCK_KEY)
 
 
 def snapshot_days(snapshots: DataFrame) -> DataFrame:
@@ -51,7 +63,7 @@ def interval_ends(snapshots: DataFrame) -> DataFrame:
         interval("previous_date", "snapshot_date", nothing, qty),
         interval("snapshot_date", "next_date", qty, nothing),
     )
-    rows = dated(snapshots).join(F.broadcast(snapshot_days(snapshots)), "snapshot_date")
+    rows = dated(in_bounded_tasks(snapshots)).join(F.broadcast(snapshot_days(snapshots)), "snapshot_date")
     return rows.select(*STOCK_KEY, F.inline(both)).dropna(subset=["from_date", "to_date"])
 
 
