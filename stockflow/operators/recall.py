batch_exposure: shuffle the joined lines once, by batch

Symptom: batch_exposure shuffled over three times as many bytes as it read.
Evidence: On 0.06 GB it wrote and read 185 MB; after the join, all lines were dealt by order (58 MB) and then again by batch and recipient (53 MB).
Fix: Deal the lines once, by batch, and count orders and recipients there; only batches too large for one task, told from a sample, are cut into parts whose recipients are shuffled again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 598 -> 488 s, shuffle 2.06 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.74 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 336 -> 235 MB; at 6 GB of input CPU 2026 -> 1688 s, shuffle 12.75 -> 8.12 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 4.45 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 445 -> 537 MB; with hot keys, at 1 GB of input CPU 583 -> 446 s, shuffle 2.06 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.74 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 336 -> 235 MB.

@@ -6,7 +6,7 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.functions.dates import month_start
@@ -17,7 +17,7 @@ from stockflow.operators.graph import connected_components
 from stockflow.operators.joins import join_on, salted_join
 from stockflow.operators.trace import documented_batches, documented_lines, documented_orders, responses_for
 from stockflow.schemas import BATCH_KEY
-from stockflow.sizes import tasks_for
+from stockflow.sizes import max_group_rows, tasks_for
 from stockflow.sources.responses import ADDRESS
 from stockflow.storage import stage
 
@@ -28,6 +28,9 @@ _SKETCH_BITS = 14
 _ORDERS_PER_TASK = 100_000
 # Parts are hashed to tasks, so a task's share evens out only if it gets many.
 _PARTS_PER_TASK = 32
+# A batch beyond these holds under a ten-thousandth of the lines.
+_CUT_BATCHES = 10_000
+_SIGHTINGS_OF_A_LARGE_BATCH = 40
 
 
 def complained_batches(
@@ -57,36 +60,68 @@ def exposure(order_batches: DataFrame, order_docs: DataFrame) -> DataFrame:
     """Per batch: the orders, units, recipients and countries that it reached.
 
     Unnested and grouped, lines take far more memory than their shuffled documents suggest. The number
-    of tasks that hold them therefore follows the number of documents.
+    of tasks that hold them therefore follows the number of documents. Lines are dealt by batch, so that
+    only counts are shuffled after that. A large batch is cut into parts, each of which holds whole orders.
     """
     tasks = tasks_for(order_batches.sparkSession, order_batches.count(), _ORDERS_PER_TASK)
     contacts = documented_orders(order_docs, ["email", "country"]).withColumn("email", recipient("email"))
-    # An order lies in one part, so this grouping needs no shuffle, and leaves a recipient few rows per batch.
-    deliveries = (
+    is_large = F.xxhash64(*BATCH_KEY).isin(_large_batches(order_batches))
+    lines = (
         documented_batches(order_batches)
         .join(contacts, "order_no", "left")
-        .withColumn("part", F.pmod(F.xxhash64("order_no"), F.lit(_PARTS_PER_TASK * tasks)))
-        .repartition(tasks, "part")
-        .select("part", "order_no", "email", "country", F.inline("lines"))
+        .select("order_no", "email", "country", F.inline("lines"))
         .where(all_present(BATCH_KEY))
-        .groupBy("part", "email", "country", *BATCH_KEY)
-        .agg(F.countDistinct("order_no").alias("orders"), F.sum("quantity").alias("quantity"))
+        .withColumn("part", F.pmod(F.xxhash64("order_no"), F.when(is_large, _PARTS_PER_TASK * tasks).otherwise(1)))
+        .repartition(tasks, *BATCH_KEY, "part")
     )
     is_first = F.row_number().over(Window.partitionBy(*BATCH_KEY, "email").orderBy("part", "country")) == 1
     return (
-        deliveries.repartition(tasks, *BATCH_KEY, "email")
+        _exposure_of_parts(lines, is_large)
+        .repartition(tasks, *BATCH_KEY, "email")
         .withColumn("is_new_recipient", is_first & F.isnotnull("email"))
         .groupBy(*BATCH_KEY)
         .agg(
             total("orders").alias("orders"),
             total("quantity").alias("quantity"),
-            F.count_if("is_new_recipient").alias("recipients"),
-            total("orders", F.isnull("email")).alias("unreachable_orders"),
+            (total("recipients") + F.count_if("is_new_recipient")).alias("recipients"),
+            total("unreachable_orders").alias("unreachable_orders"),
             F.countDistinct("country").alias("countries"),
         )
     )
 
 
+def _exposure_of_parts(lines: DataFrame, is_large: Column) -> DataFrame:
+    """The counts per batch, ``part`` and country, which take no shuffle once the lines are dealt by part.
+
+    A recipient can occur in several parts of a large batch. There they are not counted yet, and keep their ``email``.
+    """
+    earlier_order = F.lag("order_no").over(Window.partitionBy(*BATCH_KEY, "part", "email").orderBy("order_no"))
+    is_new_order = ~F.col("order_no").eqNullSafe(F.col("earlier_order"))
+    return (
+        lines.withColumn("earlier_order", earlier_order)
+        .groupBy(*BATCH_KEY, "part", "country", F.when(is_large, F.col("email")).alias("email"))
+        .agg(
+            F.count_if(is_new_order).alias("orders"),
+            F.sum("quantity").alias("quantity"),
+            F.count_if(F.isnull("earlier_order") & F.isnotnull("email") & ~is_large).alias("recipients"),
+            F.count_if(is_new_order & F.isnull("email")).alias("unreachable_orders"),
+        )
+    )
+
+
+def _large_batches(order_batches: DataFrame) -> list[int]:
+    """The hashes of the batches with too many lines for one task, told from a sample of the responses.
+
+    Only the sample is decoded here. It just steers where lines are counted: all of them are.
+    """
+    limit = max_group_rows(order_batches.sparkSession)
+    one_in = max(limit // _SIGHTINGS_OF_A_LARGE_BATCH, 1)
+    sample = order_batches.where(F.xxhash64("response_id") % one_in == 0)
+    sightings = documented_lines(sample).groupBy(F.xxhash64(*BATCH_KEY)).count()
+    large = sightings.where(F.col("count") * one_in > limit).orderBy(F.desc("count"))
+    return [batch_hash for batch_hash, _ in large.take(_CUT_BATCHES)]
+
+
 def recipient_reach(order_lines: DataFrame, order_docs: DataFrame) -> DataFrame:
     """Estimated distinct recipients per SKU and month, and per SKU (month null) from the same sketches."""
     recipients = (

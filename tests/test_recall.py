@@ -3,7 +3,14 @@
 import json
 import re
 
+import pytest
+
+from stockflow.operators import recall
 from stockflow.operators.recall import exposure
+from stockflow.plans.recall import batch_exposure
+from stockflow.sizes import MAX_GROUP_ROWS
+from tests.support.files import batch_doc, order_doc, response
+from tests.support.metrics import shuffled_rows
 from tests.support.tables import bag
 
 
@@ -28,3 +35,46 @@ def test_a_recipient_with_orders_in_many_tasks_and_countries_counts_once(spark):
     docs = responses(spark, ({"ConsumerDetails": {"DeliveryAddress": address}} for address in addresses))
     batches = responses(spark, [{"BatchLines": [line, line]}] * 103)
     assert bag(exposure(batches, docs)) == bag([("007", "A", 103, 412, 2, 28, 3)])
+
+
+def test_after_the_join_orders_cross_one_shuffle(spark):
+    docs = responses(spark, (order_doc("", EmailAddress=f"{n}@example.org", CountryCode="NL") for n in range(500)))
+    reach = exposure(responses(spark, [batch_doc(("007", -1, "A"))] * 500), docs)
+    assert bag(reach) == bag([("007", "A", 500, 500, 500, 0, 1)])
+    assert sum(shuffled_rows(reach)) < 3.1 * 500
+
+
+def test_a_large_batch_of_one_recipient_is_counted_in_many_tasks(spark, configure, monkeypatch):
+    configure({MAX_GROUP_ROWS: "400"})
+    dealt, count = [], recall._exposure_of_parts
+    monkeypatch.setattr(recall, "_ORDERS_PER_TASK", 250)
+    monkeypatch.setattr(recall, "_exposure_of_parts", lambda lines, large: dealt.append(lines) or count(lines, large))
+    docs = responses(spark, [order_doc("", EmailAddress="depot@example.org", CountryCode="NL")] * 2000)
+    batches = responses(spark, [batch_doc(("007", -1, "A"))] * 2000)
+    assert bag(exposure(batches, docs)) == bag([("007", "A", 2000, 2000, 1, 0, 1)])
+    assert max(bag(dealt[0].selectExpr("spark_partition_id()")).values()) < 600
+
+
+@pytest.mark.parametrize("max_group_rows", ["0", "3", "50000"])
+def test_nulls_repeats_and_retries_count_alike_in_whole_and_cut_batches(spark, land, configure, max_group_rows):
+    configure({MAX_GROUP_ROWS: max_group_rows})
+    docs = [
+        response(1, "a", order_doc("a", EmailAddress="old@example.org", CountryCode="FR")),
+        response(2, "a", order_doc("a", EmailAddress="x@example.org", CountryCode="NL")),
+        response(3, "b", order_doc("b", EmailAddress=" X@example.org", CountryCode="")),
+        response(4, "c", order_doc("c", EmailAddress=" ")),
+        response(5, None, order_doc("d", EmailAddress="y@example.org", CountryCode="DE")),
+    ]
+    batches = [
+        response(1, "a", batch_doc(("007", -2, "A"), ("007", None, ""), ("007", 3, "A"), (None, 1, "A"))),
+        response(2, "a", None, status=503),
+        response(3, "b", batch_doc(("007", None, "A"), ("007", 1, None))),
+        response(4, "c", batch_doc(("007", -1, "A"), ("007", -1, "A"))),
+        response(5, "d", batch_doc(("007", -1, "A"))),
+        response(6, "e", batch_doc(("007", -9, "A"))),
+        response(7, "e", batch_doc()),
+        response(8, "f", {"BatchLines": [None]}),
+        response(9, None, batch_doc(("007", -9, "A"))),
+    ]
+    reach = batch_exposure(spark, land(order_docs=docs * 2, order_batches=batches * 2))
+    assert bag(reach) == bag([("007", "A", 4, 8, 1, 2, 2), ("007", "", 1, 0, 1, 0, 1)])
