trace_coverage: shuffle a documented line once instead of three times

Symptom: trace_coverage shuffled about three times as many bytes as it read.
Evidence: On 0.08 GB it wrote 227 MB and read 275 MB; shipped lines were shuffled to be grouped, again to meet the batch lines, and 1,473,614 of them a third time (45 MB) to meet their order.
Fix: Join the lines straight to the batch lines of answered orders, salting copies of one line, and add up the matches there; only unmatched lines are joined again by order, and no broadcast is added.
Effect: at 1 GB of input CPU 556 -> 546 s, shuffle 2.48 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.71 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 554 -> 419 MB; at 6 GB of input CPU 2103 -> 1896 s, shuffle 15.20 -> 9.00 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 4.29 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 688 -> 554 MB; with hot keys, at 1 GB of input CPU 548 -> 530 s, shuffle 2.48 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.71 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 554 -> 419 MB.

@@ -8,14 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.functions.dates import Day, iso_time, month_start
 from stockflow.functions.quantities import or_zero, total
 from stockflow.operators.catalog import listed_only
 from stockflow.operators.cleaning import repeat_rows
-from stockflow.operators.joins import join_on, stack
+from stockflow.operators.joins import join_on, salted_join, stack
 from stockflow.schemas import BATCH_KEY
 from stockflow.sources import responses
 from stockflow.storage import Keep, stage
@@ -184,29 +184,40 @@ def disagreements(order_batches: DataFrame, order_lines: DataFrame) -> DataFrame
 def coverage(
     order_lines: DataFrame, order_docs: DataFrame, order_batches: DataFrame, products: DataFrame
 ) -> DataFrame:
-    """Shipped lines and units per month, SKU and ``outcome``: traced, or the first reason why not."""
+    """Shipped lines and units per month, SKU and ``outcome``: traced, or the first reason why not.
+
+    A line is ``documented`` if its order has both documents and the batch document names it. Such lines
+    are added up at once. Only the others keep their order_no and are joined again, to see what they lack.
+    """
     line_key = ["order_no", *BATCH_KEY]
-    found = F.lit(True)
-    shipped = (
-        order_lines.where(F.col("ship_date").isNotNull())
-        .groupBy(*line_key, month_start("ship_date").alias("month"))
-        .agg(F.count("*").alias("line_count"), total("qty").alias("qty"))
+    found, is_open = F.lit(True), F.isnull("documented")
+    shipped = order_lines.where(F.col("ship_date").isNotNull()).select(
+        *line_key, month_start("ship_date").alias("month"), "qty"
     )
     answered = order_docs.where(responses.is_usable_object()).select(F.col("request_key").alias("order_no"))
-    documents = answered.distinct().withColumn("has_order", found).join(
+    orders = answered.distinct()
+    documents = orders.withColumn("has_order", found).join(
         documented_batches(order_batches).select("order_no", found.alias("has_batches")), "order_no", "left"
     )
-    named = documented_lines(order_batches).select(*line_key).distinct().withColumn("in_document", found)
+    # Unlike distinct, this shares its sort with the join to the orders, and holds the lines in memory only once.
+    copy = F.row_number().over(Window.partitionBy(*line_key).orderBy("order_no"))
+    named = documented_lines(order_batches).select(*line_key, (copy == 1).alias("documented")).where("documented")
+    counted = (
+        salted_join(shipped, orders.join(named, "order_no", "left"), line_key, "left")
+        .withColumns({"order_no": F.when(is_open, F.col("order_no")), "lacks_batch": F.isnull("batch")})
+        .groupBy("order_no", "month", "sku", "lacks_batch", "documented")
+        .agg(F.count("*").alias("line_count"), total("qty").alias("qty"))
+    )
     outcome = (
-        F.when(F.isnull("has_order"), "no_order")
-        .when(F.isnull("has_batches"), "no_batches")
+        F.when(is_open & F.isnull("has_order"), "no_order")
+        .when(is_open & F.isnull("has_batches"), "no_batches")
         .when(F.isnull("product_name"), "unlisted_sku")
-        .when(F.isnull("batch"), "no_batch")
-        .when(F.isnull("in_document"), "not_in_document")
+        .when(F.col("lacks_batch"), "no_batch")
+        .when(is_open, "not_in_document")
         .otherwise("traced")
     )
     return (
-        join_on(join_on(shipped, named, line_key, "left"), documents, ["order_no"], "left")
+        join_on(counted, documents, ["order_no"], "left")
         .join(products, "sku", "left")
         .groupBy("month", "sku", outcome.alias("outcome"))
         .agg(total("line_count").alias("line_count"), total("qty").alias("qty"))
