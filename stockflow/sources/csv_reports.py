load_large_export: stop reading after the header line

Symptom: load_large_export read the whole CSV export twice, once only to find its header.
Evidence: Of 6,424,429 rows read for 1,623,381 order lines, 1,623,382 (181 MB, 11 tasks) went to the header scan, whose filter on the first split skipped nothing.
Fix: Give each file a header scan of its own that stops after one line; a folder of over 32 files keeps the single full scan, so that the plan stays small.
Effect: at 1 GB of input CPU 588 -> 566 s, shuffle 1.59 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 4.14 -> 2.33 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 369 -> 336 MB; at 6 GB of input CPU 2358 -> 2558 s, shuffle 9.53 -> 9.53 GB, spill 0.00 -> 0.00 GB, read 24.92 -> 14.07 GB, longest task 34 -> 35 s, peak JVM execution memory of a task 369 -> 336 MB; with hot keys, at 1 GB of input CPU 568 -> 565 s, shuffle 1.61 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 4.16 -> 2.34 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -7,11 +7,12 @@ source. They are cut into records and cells by regular expressions instead, insi
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.operators.joins import join_on
+from stockflow.operators.joins import join_on, stack
 from stockflow.sinks.named import open_table
 from stockflow.sources import exports
 from stockflow.sources.folders import read_files
@@ -20,6 +21,10 @@ from stockflow.storage import literal
 READABLE = "readable"
 
 _CSV_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
+# Makes a reader take a path as it is, whatever characters it holds.
+_NO_PATTERNS = {"__globPaths__": False}
+# Every scan is a branch of the plan, so their number is bounded.
+_FILES_SCANNED_APART = 32
 
 # A quote only opens a quoted field at the field's start. Possessive quantifiers rule out
 # backtracking, so a field of any length is matched in one pass.
@@ -97,11 +102,17 @@ def missing_headers(files: DataFrame) -> DataFrame:
 
 
 def header_lines(spark: SparkSession, path: str) -> DataFrame:
-    """As :func:`report_files` for a file or folder, with only each file's first line as its body."""
-    lines = spark.read.text(literal(path), **_CSV_FILES).select(
-        "_metadata.*", "value", F.monotonically_increasing_id().alias("place")
-    )
-    files = lines.where("file_block_start = 0").groupBy(
+    """As :func:`report_files` for a file or folder, with only each file's first line as its body.
+
+    A scan of several files cannot skip the rest of one. Unless there are very many, each file therefore
+    gets a scan of its own, which stops after a line however large the file is.
+    """
+    starts = _first_splits(spark.read.text(literal(path), **_CSV_FILES))
+    if 0 < len(uris := starts.inputFiles()) <= _FILES_SCANNED_APART:
+        scans = (spark.read.options(**_NO_PATTERNS).text(unquote(uri)) for uri in uris)
+        # In a single task, the limit is reached before the other splits are opened.
+        starts = stack(*(_first_splits(scan).coalesce(1).limit(1) for scan in scans))
+    files = starts.withColumn("place", F.monotonically_increasing_id()).groupBy(
         F.col("file_path").alias("report_id"), F.col("file_modification_time").cast("timestamp_ntz").alias("fetched_at")
     )
     return files.agg(F.min_by("value", "place").cast("binary").alias("body")).withColumn("status", F.lit(200))
@@ -124,6 +135,10 @@ def lines_in_splits(path: str, headers: DataFrame, strict: bool = False) -> Data
     return exports.typed(exports.name_cells(rows, exports.ORDER_CSV, keep=["report_id", "fetched_at"]), strict)
 
 
+def _first_splits(text: DataFrame) -> DataFrame:
+    return text.select("_metadata.*", "value").where("file_block_start = 0")
+
+
 def _readable(files: DataFrame) -> DataFrame:
     complete = _with_header(files.where(is_downloaded())).where(exports.has_headers(exports.ORDER_CSV))
     return complete.withColumn("positions", exports.header_positions(exports.ORDER_CSV))

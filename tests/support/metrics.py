@@ -20,3 +20,8 @@ def _counted(rows, kind, metric):
 def shuffled_rows(rows):
     """The rows that each shuffle of a collected DataFrame wrote."""
     return _counted(rows, "Exchange", "shuffleRecordsWritten")
+
+
+def scanned_rows(rows):
+    """The rows that each scan of a collected DataFrame read."""
+    return _counted(rows, "Scan", "numOutputRows")

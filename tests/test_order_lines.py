@@ -15,6 +15,7 @@ from stockflow.sources.exports import ORDER_CSV
 from stockflow.storage import shared_root, stage
 from tests.support import by_hand
 from tests.support.files import csv_bytes, grid, order_line, report, response, workbook
+from tests.support.metrics import scanned_rows
 from tests.support.tables import bag, read_table, run_sql
 
 
@@ -220,6 +221,47 @@ def test_a_large_export_is_read_in_splits_with_the_same_rows(spark, configure, o
     assert merged.where("order_no = '00003'").first().qty == 3
 
 
+@pytest.mark.parametrize("count", [1, 3])
+def test_headers_are_found_without_reading_the_rest_of_the_files(spark, configure, tmp_path, count):
+    configure({"spark.sql.files.maxPartitionBytes": "1000"})
+    for number in range(count):
+        (tmp_path / f"{number}.csv").write_text(f"header {number}\n" + "some,line\n" * 1000)
+    headers = csv_reports.header_lines(spark, str(tmp_path))
+    assert sorted(row.body.decode() for row in headers.collect()) == [f"header {number}" for number in range(count)]
+    assert sum(scanned_rows(headers)) == count
+
+
+@pytest.mark.parametrize("empty_files", [1, 50])
+def test_odd_names_and_rows_load_alike_from_few_and_many_files(spark, output, tmp_path, empty_files):
+    # The odd names and damaged files are made up for the test.
+    lone = order_line(order_no=None, qty=None)
+    whole = report("", [order_line(), {}, order_line(batch=None)])["body"]
+    files = {
+        "a b+%20é#.csv": b"\xef\xbb\xbf" + whole,
+        "10:30/[1]{a,b}*\\.csv": whole,
+        "value=1/a.csv": csv_bytes(grid(ORDER_CSV, [order_line(), lone], list(reversed(ORDER_CSV)))),
+        "a.csv": report("", [])["body"],
+        "only a mark.csv": b"\xef\xbb\xbf",
+        "notes.txt": b"no header",
+    } | {f"empty {number}.csv": b"" for number in range(empty_files)}
+    for name, body in files.items():
+        (file := tmp_path / "drop" / name).parent.mkdir(parents=True, exist_ok=True)
+        file.write_bytes(body)
+    loaded = order_lines.load_export(spark, str(tmp_path / "drop"), output, multiline=False)
+    assert bag(loaded) == stored(order_line(qty=3), lone)
+
+
+@pytest.mark.parametrize(("name", "text", "complaint"), [
+    ("a.txt", "", "no CSV file"),
+    ("a.csv", "", "no CSV file"),
+    ("a.csv", "\n" + ",".join(ORDER_CSV.values()), "a.csv lacks the header OrderNummer"),
+])
+def test_an_export_without_a_first_line_is_refused(spark, output, tmp_path, name, text, complaint):
+    (tmp_path / name).write_text(text)
+    with pytest.raises(order_lines.RefusedLoadError, match=complaint):
+        order_lines.load_export(spark, str(tmp_path), output, multiline=False)
+
+
 @pytest.mark.parametrize("multiline", [True, False])
 def test_an_export_without_a_header_is_refused_by_name(spark, output, tmp_path, multiline):
     (tmp_path / "a.csv").write_bytes(csv_bytes(grid(ORDER_CSV, [order_line()], ORDER_LINE[:-1])))
